@@ -83,7 +83,8 @@ rule_outcomes (table_name, rule_name, row_id, value, ok) AS (
         tier IN ('RESIDENTIAL', 'BUSINESS', 'ENTERPRISE')
     FROM accounts
     UNION ALL
-    SELECT 'service_incident', 'valid_incident_id', incident_id, incident_id, incident_id IS NOT NULL
+    SELECT 'service_incident', 'valid_incident_id', incident_id, incident_id,
+        incident_id IS NOT NULL
     FROM incidents
     UNION ALL
     SELECT 'service_incident', 'valid_severity', incident_id, severity,

@@ -25,13 +25,3 @@ def words(*columns: str) -> Column:
     """The distinct lower-case words of the columns, in any script. Numbers are not words."""
     text = F.lower(F.concat_ws(" ", *columns))
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}[\p{L}\p{M}\p{N}_]+"), 0))
-
-
-def character_grams(text: Column, size: Column) -> Column:
-    """The distinct substrings of ``size`` characters.
-
-    A look-ahead finds them in one scan. Calling ``substring`` per position would walk the UTF-8
-    bytes from the start each time, which is quadratic on long texts.
-    """
-    pattern = F.concat(F.lit("(?s)(?=(.{"), size.cast("string"), F.lit("}))"))
-    return F.array_distinct(F.regexp_extract_all(text, pattern, 1))

@@ -33,12 +33,14 @@ from opslake.jobs.setup import (
     import_export_folder,
     semantic_setup,
 )
+from opslake.jobs.upkeep import compact_lake
 
 __all__ = [
     "agent_update_status",
     "append_and_refresh",
     "approve_dispatch",
     "bootstrap_landing",
+    "compact_lake",
     "cutover_validation",
     "deploy_model_catalog",
     "dispatch_audit_trail",

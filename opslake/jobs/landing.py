@@ -12,20 +12,14 @@ from opslake.functions.codes import is_open
 from opslake.functions.times import instant
 from opslake.model import Model
 from opslake.operators.changes import change_feed
+from opslake.operators.joins import lookup
 from opslake.operators.keyed import snapshot_merge
 from opslake.operators.ordering import number_rows
 from opslake.plans.conform import conform, current_versions
 from opslake.plans.edits import expand_status_changes
+from opslake.runtime.scratch import materialize
 from opslake.runtime.threads import for_each
-from opslake.schema import (
-    ENTITIES,
-    INCIDENTS,
-    LONG,
-    ORDERS,
-    STATUS_EDITS,
-    VERSION_ORDER,
-    Entity,
-)
+from opslake.schema import ENTITIES, INCIDENTS, LONG, ORDERS, STATUS_EDITS, VERSION_ORDER, Entity
 from opslake.sources.lake import Lake
 
 # Versions made from status edits name their edit, which is how a retry knows them.
@@ -86,12 +80,18 @@ def incident_change_feed(
     since: datetime = PREVIOUS_REFRESH,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Store how the list of open incidents changed from ``since`` on, for downstream copies."""
+    """Store how the list of open incidents changed from ``since`` on, for downstream copies.
+
+    Only an incident with a version landed since can have changed, so only those are compared.
+    """
     lake = Lake.for_job(spark, source, target)
+    key = INCIDENTS.table.key
+    landed = materialize(lake.seed.read_since(INCIDENTS.log, since).select(*key).distinct())
 
     def open_incidents(log: DataFrame) -> DataFrame:
-        return conform(log, INCIDENTS, as_of).where(is_open() & F.col("incident_id").isNotNull())
+        versions = lookup(log, landed, key, "left_semi")
+        return conform(versions, INCIDENTS, as_of).where(is_open())
 
     old = open_incidents(lake.seed.read_before(INCIDENTS.log, since))
     new = open_incidents(lake.seed.read(INCIDENTS.log))
-    return lake.save("open_incident_changes", change_feed(old, new, INCIDENTS.table.key))
+    return lake.save("open_incident_changes", change_feed(old, new, key))

@@ -107,7 +107,8 @@ def incremental_board_refresh(
 
     touched = materialize(board.touched_incidents(model, changed))
     old_rows = lookup(lake.read(BOARD), touched, BOARD.key, "left_semi", match_nulls=True)
-    new_rows = materialize(board.board_for(model, touched))
+    with board.narrowed_to(model, touched) as part:
+        new_rows = materialize(board.dispatch_board(part))
     publishing.patch_board(lake, new_rows, touched, namespace)
     return copies_changed(old_rows, new_rows)
 

@@ -5,7 +5,8 @@ WITH counts (check_name, tolerance, checked, bad) AS (
     UNION ALL
     SELECT 'pk_uniqueness', 0, count(*), count(*) FILTER (holders > 1)
     FROM (
-        SELECT count(*) AS holders FROM bridge_incident_technician GROUP BY incident_id, technician_id
+        SELECT count(*) AS holders FROM bridge_incident_technician
+        GROUP BY incident_id, technician_id
     )
     UNION ALL
     SELECT 'fk_orphan_rate', 0.01, count(*), count(*) FILTER (account_id IS NULL)

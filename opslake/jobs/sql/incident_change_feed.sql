@@ -9,7 +9,8 @@ earlier AS (
 later AS (
     FROM incidents WHERE incident_id IS NOT NULL AND status IN (FROM open_statuses)
 )
-SELECT if(incident_id IN (SELECT incident_id FROM earlier), 'update_after', 'insert') AS change_type, *
+SELECT if(incident_id IN (SELECT incident_id FROM earlier), 'update_after', 'insert')
+    AS change_type, *
 FROM (FROM later EXCEPT FROM earlier)
 UNION ALL
 SELECT if(incident_id IN (SELECT incident_id FROM later), 'update_before', 'delete'), *

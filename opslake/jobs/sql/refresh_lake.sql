@@ -1,6 +1,7 @@
 SELECT count(*) AS total_open_incidents,
     count(*) FILTER (severity = 'P1') AS open_p1_incidents,
-    (SELECT count(*) FILTER (status = 'PROVISIONING') FROM service_orders) AS orders_in_provisioning,
+    (SELECT count(*) FILTER (status = 'PROVISIONING') FROM service_orders)
+        AS orders_in_provisioning,
     (SELECT count(*) FILTER (status = 'AVAILABLE') FROM technicians) AS available_technicians,
     (SELECT count(*) FROM board) AS board_rows
 FROM incidents

@@ -13,15 +13,18 @@ WITH versions AS (
     FROM exported
 ),
 newest AS (
-    SELECT DISTINCT ON (entity, id) * FROM versions ORDER BY updated_at DESC, file_id DESC, place DESC
+    SELECT DISTINCT ON (entity, id) * FROM versions
+    ORDER BY updated_at DESC, file_id DESC, place DESC
 ),
 unresolved AS (
     FROM newest WHERE entity = 'service_incidents' AND status IN (FROM open_statuses)
 )
 SELECT (SELECT count(*) FROM unresolved) AS total_open_incidents,
     (SELECT count(*) FROM unresolved WHERE severity = 'P1') AS open_p1_incidents,
-    count(*) FILTER (entity = 'service_orders' AND status = 'PROVISIONING') AS orders_in_provisioning,
-    count(*) FILTER (entity = 'field_technicians' AND status = 'AVAILABLE') AS available_technicians,
+    count(*) FILTER (entity = 'service_orders' AND status = 'PROVISIONING')
+        AS orders_in_provisioning,
+    count(*) FILTER (entity = 'field_technicians' AND status = 'AVAILABLE')
+        AS available_technicians,
     (
         SELECT count(*)
         FROM newest LEFT JOIN active ON id = incident_id

@@ -37,7 +37,9 @@ def predict_severity(incidents: DataFrame, cutoff: date) -> DataFrame:
         new = learner.fit(training).transform(new)
         best = F.get(severities, F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))
-    return new.select("incident_id", best.alias("predicted_severity"), confidence.alias("confidence"))
+    return new.select(
+        "incident_id", best.alias("predicted_severity"), confidence.alias("confidence")
+    )
 
 
 def predict_resolution_hours(incidents: DataFrame, cutoff: date) -> DataFrame:

@@ -22,7 +22,7 @@ NO_THEME = 0
 VOCABULARY_SIZE = 4096
 TELLING_WORDS = 5
 
-# A word recurs if this share of the incidents has it. Rarer words name places; commoner say nothing.
+# The share of incidents that have a recurring word. Rarer words name places, commoner say nothing.
 MIN_WORD_SHARE = 0.005
 MAX_WORD_SHARE = 0.8
 
@@ -63,9 +63,9 @@ def incident_themes(incidents: DataFrame, max_themes: int = 48) -> DataFrame:
 def _vocabulary(texts: DataFrame) -> tuple[list[str], np.ndarray]:
     """The recurring words, and the inverse document frequency of each."""
     total = texts.count()
-    spread = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    uses = texts.select(F.explode(F.array_distinct("words")).alias("word"))
     fewest, most = max(2, MIN_WORD_SHARE * total), MAX_WORD_SHARE * total
-    recurring = spread.where(F.col("count").between(fewest, most))
+    recurring = uses.groupBy("word").count().where(F.col("count").between(fewest, most))
     top = recurring.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()
     return [word for word, _ in top], np.log([total / count for _, count in top])
 
@@ -73,9 +73,9 @@ def _vocabulary(texts: DataFrame) -> tuple[list[str], np.ndarray]:
 def _vectorizer(vocabulary: list[str], rarity: np.ndarray) -> PipelineModel:
     return PipelineModel(
         [
-            CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts"),
-            ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="counts", outputCol="idf"),
-            Normalizer(inputCol="idf", outputCol="features"),
+            CountVectorizerModel.from_vocabulary(vocabulary, "words", "tf"),
+            ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="tf", outputCol="tf_idf"),
+            Normalizer(inputCol="tf_idf", outputCol="features"),
         ]
     )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,13 +33,15 @@ _ENTITY_OF = {entity.table: entity for entity in ENTITIES}
 class Model:
     """Current accounts, incidents, orders and technicians, and the state kept beside them.
 
-    A table is looked up when it is first used, so a plan needs only the tables that it reads.
+    ``read`` gives the rows of a table. For an entity it may give the landing log instead, known by
+    its ``seq`` column, and the current rows are then worked out from that. A table is read when
+    it is first used, so a plan needs only the tables that it names.
     """
 
     def __init__(self, read: Reader, as_of: datetime = AS_OF):
         self.as_of = naive_utc(as_of)
-        self._read = read
-        self._tables: dict[TableSpec, DataFrame] = {}
+        self._read = cache(read)
+        self._current: dict[TableSpec, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, source: str, as_of: datetime = AS_OF) -> Model:
@@ -48,32 +51,33 @@ class Model:
     @classmethod
     def from_lake(cls, lake: Lake, as_of: datetime = AS_OF) -> Model:
         """Entities as published by the last refresh or, if there was none, from their logs."""
-        logs = cls.from_logs(lake.read, as_of)
 
         def read(spec: TableSpec) -> DataFrame:
-            return lake.read(spec) if spec in _ENTITY_OF and lake.has(spec) else logs.table(spec)
+            unpublished = spec in _ENTITY_OF and not lake.has(spec)
+            return lake.read(_ENTITY_OF[spec].log if unpublished else spec)
 
         return cls(read, as_of)
 
     @classmethod
-    def from_logs(cls, read_stored: Reader, as_of: datetime = AS_OF) -> Model:
-        """Entities worked out from their landing logs, and all other tables as stored."""
+    def from_logs(cls, read: Reader, as_of: datetime = AS_OF) -> Model:
+        """Entities from their landing logs, whatever has been published."""
+        return cls(lambda spec: read(_ENTITY_OF[spec].log if spec in _ENTITY_OF else spec), as_of)
 
-        def read(spec: TableSpec) -> DataFrame:
-            entity = _ENTITY_OF.get(spec)
-            return conform(read_stored(entity.log), entity, as_of) if entity else read_stored(spec)
-
-        return cls(read, as_of)
+    def stored(self, spec: TableSpec) -> DataFrame:
+        """The rows behind a table. They may hold superseded versions, but are cheap to scan."""
+        return self._read(spec)
 
     def table(self, spec: TableSpec) -> DataFrame:
-        """Any table of the model's folder, by its declaration."""
-        if spec not in self._tables:
-            self._tables[spec] = self._read(spec)
-        return self._tables[spec]
+        """A table's current rows."""
+        if spec not in self._current:
+            rows, entity = self.stored(spec), _ENTITY_OF.get(spec)
+            is_log = entity is not None and "seq" in rows.columns
+            self._current[spec] = conform(rows, entity, self.as_of) if is_log else rows
+        return self._current[spec]
 
     def with_tables(self, tables: Mapping[TableSpec, DataFrame]) -> Model:
-        """This model with some tables swapped for others."""
-        return Model(lambda spec: tables[spec] if spec in tables else self.table(spec), self.as_of)
+        """This model with the stored rows of some tables swapped for others."""
+        return Model(lambda spec: tables[spec] if spec in tables else self.stored(spec), self.as_of)
 
     @property
     def accounts(self) -> DataFrame:

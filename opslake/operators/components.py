@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
     links = materialize(links.where(F.col("node") != F.col("neighbour")).distinct())
     while not _all_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = materialize(_small_star(_large_star(links), links))
     return links.withColumnRenamed("neighbour", "component")
 
 
@@ -39,11 +39,11 @@ def _large_star(links: DataFrame) -> DataFrame:
     return moved.select("node", F.coalesce("least", "neighbour").alias("neighbour"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, stored: DataFrame) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
     to_least = F.col("neighbour") == F.col("least")
     tied = F.when(to_least, F.col("node")).otherwise(F.col("neighbour"))
-    moved = lookup(links, _least_neighbours(links), ["node"], "inner")
+    moved = lookup(links, _least_neighbours(links), ["node"], "inner", drawn_from=stored)
     return moved.select(tied.alias("node"), F.col("least").alias("neighbour")).distinct()
 
 

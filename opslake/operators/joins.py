@@ -14,13 +14,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opslake.operators.skew import hot_key_test
 from opslake.runtime.session import fits_broadcast
 
-MAX_HOT_KEYS = 2000
-
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. Columns that a part lacks are null."""
@@ -71,12 +70,16 @@ def lookup(
     how: str = "left",
     *,
     match_nulls: bool = False,
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which keys may repeat without bound, to ``index``.
 
     ``index`` must hold one row per key, or a small fixed number. That bounds what is broadcast.
+    If ``rows`` are dear to compute, name the stored rows they are ``drawn_from``, and the keys
+    are counted there instead.
     """
-    hot = None if fits_broadcast(index) or fits_broadcast(rows) else _hot_key_test(rows, keys)
+    counted = rows if drawn_from is None else drawn_from
+    hot = None if fits_broadcast(counted) or fits_broadcast(index) else hot_key_test(counted, keys)
     if hot is None:
         return join_on(rows, index, keys, how, match_nulls=match_nulls)
     shuffled = join_on(rows.where(~hot), index.where(~hot), keys, how, match_nulls=match_nulls)
@@ -85,29 +88,23 @@ def lookup(
     return shuffled.unionByName(in_place)
 
 
-def fan_out(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each parent once per child, and once with nulls if it has none. Parents are unique by key."""
-    children = children.dropna(subset=list(keys))
-    hot = None if fits_broadcast(children) else _hot_key_test(children, keys)
+def fan_out(
+    parents: DataFrame,
+    children: DataFrame,
+    keys: Sequence[str],
+    *,
+    child_keys: DataFrame | None = None,
+) -> DataFrame:
+    """Each parent once per child, and once with nulls if it has none. Parents are unique by key.
+
+    If ``children`` are dear to compute, ``child_keys`` may name stored rows with exactly their
+    keys, which are then counted instead.
+    """
+    counted = (children if child_keys is None else child_keys).dropna(subset=list(keys))
+    hot = None if fits_broadcast(counted) else hot_key_test(counted, keys)
     if hot is None:
         return join_on(parents, children, keys, "left")
     shuffled = join_on(parents.where(~hot), children.where(~hot), keys, "left")
     # A hot key has children by definition, so an inner join loses no parent.
     in_place = join_on(children.where(hot), F.broadcast(parents.where(hot)), keys)
     return shuffled.unionByName(in_place)
-
-
-def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys that would fill over half a shuffle partition, or None without any.
-
-    Fewer than n keys can each hold more than 1/n of the rows, so fewer than ``MAX_HOT_KEYS``
-    values are collected however large the table is.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = min(2 * partitions, MAX_HOT_KEYS)
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    # As an array, a composite or null key is one comparable value.
-    whole_key = F.array(*(F.col(key).cast("string") for key in keys))
-    hot = counts.where(F.col("_rows") > total / shares).select(whole_key).collect()
-    return whole_key.isin([F.lit(key).cast("array<string>") for (key,) in hot]) if hot else None

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from opslake.operators.joins import join_on
+from opslake.operators.skew import hot_key_test
 from opslake.runtime.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -57,34 +58,37 @@ def number_rows(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> Da
 
 
 def running_max(
-    rows: DataFrame, keys: Sequence[str], order: Order, value: str, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    value: str,
+    *,
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add column ``name``: the greatest ``value`` in the row's group up to the row itself."""
-    sliced = ordered_slices(rows, [*keys, *order])
+    """``rows`` with ``value`` raised to the greatest in their group up to and including the row.
+
+    Only hot groups are sliced. They are looked for in ``drawn_from``, if that is given.
+    """
+
+    def so_far(*part: str) -> Column:
+        window = Window.partitionBy(*part).orderBy(*order)
+        return F.max(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    hot = hot_key_test(rows if drawn_from is None else drawn_from, keys)
+    if hot is None:
+        return rows.withColumn(value, so_far(*keys))
+
+    sliced = ordered_slices(rows.where(hot), [*keys, *order])
     part = [*keys, "_slice"]
     carried = (
-        mark_split_groups(sliced, keys)
-        .where("_split")
-        .groupBy(*part)
+        sliced.groupBy(*part)
         .agg(F.max(value).alias("_greatest"))
         .select(*part, F.max("_greatest").over(_earlier_slices(keys)).alias("_carried"))
     )
-    so_far = Window.partitionBy(*part).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-    # At most two split groups touch a slice, which bounds the broadcast.
-    linked = join_on(sliced, F.broadcast(carried), part, "left", match_nulls=True)
-    greatest = F.greatest("_carried", F.max(value).over(so_far))
-    return linked.select(*rows.columns, greatest.alias(name))
-
-
-def mark_split_groups(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``_split`` to :func:`ordered_slices`: the row's group may lie in several slices.
-
-    Such a group comes first in some slice, so at most one key per slice is broadcast.
-    """
-    firsts = sliced.groupBy("_slice").agg(F.min_by(F.struct(*keys), "_row").alias("key"))
-    split = firsts.select("key.*", F.lit(True).alias("_split")).distinct()
-    marked = join_on(sliced, F.broadcast(split), keys, "left", match_nulls=True)
-    return marked.withColumn("_split", F.col("_split").isNotNull())
+    # There is one carried value per slice and hot key, which bounds the broadcast.
+    linked = join_on(sliced, F.broadcast(carried), part, match_nulls=True)
+    raised = linked.withColumn(value, F.greatest("_carried", so_far(*part))).select(*rows.columns)
+    return rows.where(~hot).withColumn(value, so_far(*keys)).unionByName(raised)
 
 
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:

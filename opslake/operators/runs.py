@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from opslake.operators.joins import join_on
-from opslake.operators.ordering import mark_split_groups, ordered_slices
+from opslake.operators.joins import join_on, union_all
+from opslake.operators.ordering import ordered_slices
+from opslake.operators.skew import hot_key_test
+from opslake.runtime.scratch import materialize
 
 
 def collapse_runs(
@@ -16,64 +18,73 @@ def collapse_runs(
 ) -> DataFrame:
     """One row per longest run of equal ``value`` in each group; null is a value like any other.
 
-    ``run`` numbers a group's runs from 1 and ``length`` counts a run's rows. ``starts`` is the
-    first ``order`` column of the run's first row, and ``ends`` is where the next run starts.
-
-    Runs are found within slices of the sort order. Only those at the edge of a slice can go on in
-    the next one, and there are a handful of those per slice, so they are stitched separately.
+    ``run`` numbers a group's runs from 1 and ``length`` counts a run's distinct rows. ``starts``
+    is the first ``order`` column of the run's first row, and ``ends`` is where the next starts.
     """
-    sliced = mark_split_groups(ordered_slices(rows, [*keys, *order]), keys)
-    at_edge = F.col("_split") & ((F.col("_piece") == 1) | F.col("_last"))
-    edges = _pieces(sliced.where("_split"), keys, order[0], value).where(at_edge)
-    edges = _number_edges(edges, keys, value)
-    stitched = edges.groupBy(*keys, "run", value).agg(
-        F.min_by("starts", "_row").alias("starts"),
-        F.max_by("ends", "_row").alias("ends"),
-        F.sum("length").alias("length"),
-    )
+    order = [*order, value]
+    rows = rows.select(*keys, *order)
+    hot = hot_key_test(rows, keys)
+    ordinary = rows if hot is None else rows.where(~hot)
+    place = F.dense_rank().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
+    parts = [_runs_within(ordinary.withColumn("_row", place), keys, order, value)]
+    if hot is not None:
+        parts += _runs_across_slices(rows.where(hot).distinct(), keys, order, value)
+    return union_all(part.select(*keys, "run", value, "starts", "ends", "length") for part in parts)
 
-    part = [*keys, "_slice"]
-    shifts = edges.where(F.col("_piece") == 1).select(*part, (F.col("run") - 1).alias("_shift"))
-    whole = _pieces(sliced, keys, order[0], value).where(~at_edge)
-    # At most two split groups touch a slice, which bounds the broadcast.
-    whole = join_on(whole, F.broadcast(shifts), part, "left", match_nulls=True)
-    whole = whole.withColumn("run", F.col("_piece") + F.coalesce("_shift", F.lit(0)))
-    return whole.select(*stitched.columns).unionByName(stitched)
-
-
-def _differs_from_previous(value: str, window: WindowSpec) -> Column:
-    is_first = F.lag("_row").over(window).isNull()
-    return is_first | ~F.col(value).eqNullSafe(F.lag(value).over(window))
-
-
-def _pieces(sliced: DataFrame, keys: Sequence[str], start: str, value: str) -> DataFrame:
-    """The runs as each slice sees them, numbered by ``_piece`` within group and slice."""
-    part = Window.partitionBy(*keys, "_slice")
-    in_order = part.orderBy("_row")
-    firsts = sliced.withColumns(
-        {"_begins": _differs_from_previous(value, in_order), "_end": F.max("_row").over(part) + 1}
-    ).where("_begins")
+
+def _differs_from_previous(value: str, in_order: WindowSpec) -> Column:
+    is_first = F.lag("_row").over(in_order).isNull()
+    return is_first | ~F.col(value).eqNullSafe(F.lag(value).over(in_order))
+
+
+def _runs_within(
+    rows: DataFrame, part: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
+    """The runs within each ``part``, in which ``_row`` rises by one from distinct row to row."""
+    in_order = Window.partitionBy(*part).orderBy(*order)
+    whole_part = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marks = {
+        "_begins": _differs_from_previous(value, in_order),
+        "_beyond": F.max("_row").over(whole_part) + 1,
+    }
     next_first = F.lead("_row").over(in_order)
-    return firsts.withColumns(
-        {
-            "_piece": F.row_number().over(in_order).cast("bigint"),
-            "_last": next_first.isNull(),
-            "starts": F.col(start),
-            "ends": F.lead(start).over(in_order),
-            "length": F.coalesce(next_first, "_end") - F.col("_row"),
-        }
-    )
+    described = {
+        "run": F.row_number().over(in_order).cast("bigint"),
+        "starts": F.col(order[0]),
+        "ends": F.lead(order[0]).over(in_order),
+        "length": F.coalesce(next_first, "_beyond") - F.col("_row"),
+        "_last": next_first.isNull(),
+    }
+    return rows.withColumns(marks).where("_begins").withColumns(described)
+
+
+def _runs_across_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+) -> list[DataFrame]:
+    """The runs of a few huge groups: those inside a slice, and those stitched from its edges.
 
+    Only a slice's first and last piece of a run can go on in another slice. That is two rows per
+    slice and hot key, which bounds both the window over them and their broadcast.
+    """
+    part = [*keys, "_slice"]
+    pieces = _runs_within(ordered_slices(rows, [*keys, *order]), part, order, value)
+    pieces = pieces.withColumnRenamed("run", "_piece")
+    piece = F.col("_piece")
+    at_edge = (piece == 1) | F.col("_last")
 
-def _number_edges(edges: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Give each slice's first and last piece the number of the run that it belongs to."""
     in_order = Window.partitionBy(*keys).orderBy("_row")
-    runs_since_previous_edge = F.when(F.col("_piece") > 1, F.col("_piece") - 1).otherwise(
-        _differs_from_previous(value, in_order).cast("bigint")
+    begins_run = _differs_from_previous(value, in_order).cast("bigint")
+    steps = pieces.where(at_edge).withColumn(
+        "_new_runs", F.when(piece == 1, begins_run).otherwise(piece - 1)
     )
-    return edges.withColumn("_step", runs_since_previous_edge).withColumns(
-        {
-            "run": F.sum("_step").over(in_order),
-            "ends": F.when(F.col("_last"), F.lead("starts").over(in_order)).otherwise(F.col("ends")),
-        }
+    ends = F.when(F.col("_last"), F.lead("starts").over(in_order)).otherwise(F.col("ends"))
+    edges = materialize(steps.withColumns({"run": F.sum("_new_runs").over(in_order), "ends": ends}))
+    stitched = edges.groupBy(*keys, "run", value).agg(
+        F.min_by("starts", "_row").alias("starts"),
+        F.max_by("ends", "_row").alias("ends"),
+        F.sum("length").alias("length"),
     )
+
+    shifts = edges.where(piece == 1).select(*part, (F.col("run") - 1).alias("_shift"))
+    inside = join_on(pieces.where(~at_edge), F.broadcast(shifts), part, match_nulls=True)
+    return [inside.withColumn("run", piece + F.col("_shift")), stitched]

@@ -1,8 +1,8 @@
-"""Match many keywords against many texts without trying every pair.
+"""Match keywords against whole texts, literally, however many there are of each.
 
-A text can hold a keyword only if it holds each of the keyword's character n-grams. Every keyword
-is therefore tried only on the texts that have its rarest n-gram, which an equi-join finds. The
-final test is a literal match on the whole text, so the result is exact.
+A short list of keywords is tried on each text where it lies, with no shuffle. A long one goes
+through an n-gram index instead: a text can hold a keyword only if it holds each of the keyword's
+n-grams, so a keyword is tried only on the texts that an equi-join on its rarest one finds.
 """
 
 from __future__ import annotations
@@ -11,42 +11,80 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslake.functions.text import character_grams
 from opslake.operators.joins import join_on, lookup
 from opslake.runtime.scratch import materialize
 
-GRAM_SIZE = 3
+# About where trying every keyword on a text costs as much as indexing it.
+MAX_LISTED_KEYWORDS = 256
+
+# A keyword is looked up by n-grams of the greatest of these sizes, in bytes, that fits into it.
+GRAM_SIZES = (1, 2, 4, 8)
 
 
 def match_keywords(
-    texts: DataFrame, key: str, columns: Sequence[str], keywords: DataFrame
+    texts: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    keywords: DataFrame,
+    max_listed: int = MAX_LISTED_KEYWORDS,
 ) -> DataFrame:
-    """Each row of ``texts`` once per ``keyword`` that occurs in one of its ``columns``.
+    """Each row of ``texts`` once per ``keyword`` in one of its ``columns``, and once for ''.
 
-    ``texts`` has one row per ``key`` and is read twice, so it should be cheap to read.
-    ``keywords`` has a column ``keyword`` of distinct non-empty values. Case matters.
+    ``texts`` has one row per ``key``, and ``keywords`` a column ``keyword``. Case matters.
     """
-    size = F.least(F.length("keyword"), F.lit(GRAM_SIZE))
-    wanted = keywords.select(
-        "keyword", F.explode(character_grams(F.col("keyword"), size)).alias("gram")
-    )
-    wanted = materialize(wanted.where(F.contains("keyword", "gram")))
+    keywords = keywords.select("keyword").where(F.col("keyword") != "").distinct()
+    listed = [keyword for (keyword,) in keywords.limit(max_listed + 1).collect()]
+    if len(listed) > max_listed:
+        texts = materialize(texts)
+        matches = _match_by_index(texts, key, columns, keywords)
+        return matches.unionByName(texts.withColumn("keyword", F.lit("")))
+    found = F.filter(F.lit(listed).cast("array<string>"), lambda word: _occurs(word, columns))
+    return texts.withColumn("keyword", F.explode(F.array_append(found, "")))
+
 
-    text = F.concat_ws(" ", *columns)
-    grams = F.concat(*(character_grams(text, F.lit(size)) for size in range(1, GRAM_SIZE + 1)))
-    postings = texts.select(key, F.explode(grams).alias("gram"))
-    postings = materialize(lookup(postings, wanted.select("gram").distinct(), ["gram"], "inner"))
+def _occurs(keyword: Column, columns: Sequence[str]) -> Column:
+    return reduce(operator.or_, (F.contains(column, keyword) for column in columns))
+
+
+def _match_by_index(
+    texts: DataFrame, key: str, columns: Sequence[str], keywords: DataFrame
+) -> DataFrame:
+    keyword = F.col("keyword")
+    fitting = F.filter(F.lit(list(GRAM_SIZES)), lambda size: size <= F.octet_length(keyword))
+    sized = keywords.withColumn("size", F.array_max(fitting))
+    wanted = materialize(_with_grams(sized, keyword).distinct())
+    sizes = [size for (size,) in wanted.select("size").distinct().collect()]
 
-    spread = postings.groupBy("gram").agg(F.count("*").alias("texts"))
+    sized = texts.withColumn("size", F.explode(F.lit(sizes)))
+    postings = _with_grams(sized, F.concat_ws(" ", *columns)).select(key, "gram")
+    spread = (
+        lookup(postings, materialize(wanted.select("gram").distinct()), ["gram"], "left_semi")
+        .groupBy("gram")
+        .agg(F.count("*").alias("places"))
+    )
     # A gram that no text has gets a null count, which sorts first and leaves nothing to try.
     rarest = (
         lookup(wanted, spread, ["gram"])
-        .groupBy("keyword")
-        .agg(F.min(F.struct("texts", "gram"))["gram"].alias("gram"))
+        .groupBy(keyword)
+        .agg(F.min(F.struct("places", "gram"))["gram"].alias("gram"))
+    )
+    candidates = postings.join(materialize(rarest), "gram").select(key, keyword).distinct()
+    return join_on(texts, candidates, [key], match_nulls=True).where(_occurs(keyword, columns))
+
+
+def _with_grams(rows: DataFrame, text: Column) -> DataFrame:
+    """Each row once per ``gram`` of ``size`` bytes in its text.
+
+    Bytes can be cut at any offset at once. Finding the n-th character means walking the text from
+    its start, which is quadratic on long ones.
+    """
+    last = F.length("_bytes") - F.col("size") + 1
+    return (
+        rows.withColumn("_bytes", text.cast("binary"))
+        .withColumn("_start", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
+        .withColumn("gram", F.substring("_bytes", "_start", "size"))
+        .drop("_bytes", "_start")
     )
-    candidates = postings.join(rarest, "gram").select(key, "keyword")
-    occurs = reduce(operator.or_, (F.contains(column, "keyword") for column in columns))
-    return join_on(texts, candidates, [key], match_nulls=True).where(occurs)

@@ -1,4 +1,4 @@
 """The business logic, as functions from DataFrames or a model to DataFrames.
 
-Nothing here knows a path or stores a result, so reports, jobs and streams share these functions.
+Nothing here knows a path or changes a table, so reports, jobs and streams share these functions.
 """

@@ -80,15 +80,13 @@ def new_entries(audit: DataFrame, entries: DataFrame) -> DataFrame:
 
 def assignment_coverage(bridge: DataFrame, audit: DataFrame) -> DataFrame:
     """Per author, how many confirmed assignments have an audit entry and how many lack one."""
-    confirmed = (
-        bridge.where(F.col("assignment_status") == "CONFIRMED")
-        .select("assigned_by", "incident_id", "technician_id")
-        .distinct()
-        .select("assigned_by", _assignment_text().alias("query_text"))
+    confirmed = bridge.where(F.col("assignment_status") == "CONFIRMED").select(
+        "assigned_by", "incident_id", "technician_id", _assignment_text().alias("query_text")
     )
     logged = audit.where(F.col("tool_name") == ASSIGN_TOOL).select("query_text").distinct()
+    logged = logged.withColumn("logged", F.lit(True))
     return (
-        lookup(confirmed, logged.withColumn("logged", F.lit(True)), ["query_text"])
+        lookup(confirmed.distinct(), logged, ["query_text"], drawn_from=confirmed)
         .groupBy("assigned_by")
         .agg(F.count("*").alias("confirmed"), F.count("logged").alias("audited"))
         .withColumn("unaudited", F.col("confirmed") - F.col("audited"))

@@ -6,14 +6,20 @@ once for each. Count incidents in the metrics, never on the board.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions.codes import is_active_assignment
 from opslake.model import Model
-from opslake.operators.joins import fan_out, join_on, lookup, union_all
+from opslake.operators.joins import fan_out, lookup, union_all
 from opslake.plans.overlay import mirrored
-from opslake.schema import BOARD, BRIDGE, INCIDENTS, MIRROR
+from opslake.runtime.scratch import materialized
+from opslake.schema import ACCOUNTS, BOARD, BRIDGE, INCIDENTS, MIRROR, TECHNICIANS, TableSpec
+
+_ACCOUNT = "customer_account_id"
 
 
 def active_assignments(bridge: DataFrame, technicians: DataFrame) -> DataFrame:
@@ -33,11 +39,21 @@ def board_rows(incidents: DataFrame, model: Model) -> DataFrame:
         "technician_id", F.when(F.col("known"), F.col("technician_id"))
     )
     accounts = model.accounts.selectExpr(
-        "account_id AS customer_account_id", "account_name", "tier AS account_tier"
+        f"account_id AS {_ACCOUNT}", "account_name", "tier AS account_tier"
     )
+    active = model.bridge.where(is_active_assignment())
+    assigned = fan_out(incidents, assignments, ["incident_id"], child_keys=active)
     # Accounts come last, because the joins before them all share the incidents' partitioning.
-    assigned = fan_out(incidents, assignments, ["incident_id"])
-    rows = lookup(assigned, accounts, ["customer_account_id"], "inner")
+    # The null-safe join gets shuffles of its own, so adaptive execution can still split an
+    # account that is hot only through one incident's many assignments.
+    rows = lookup(
+        assigned.dropna(subset=_ACCOUNT),
+        accounts.dropna(subset=_ACCOUNT),
+        [_ACCOUNT],
+        "inner",
+        match_nulls=True,
+        drawn_from=model.stored(INCIDENTS.table),
+    )
     return rows.withColumnRenamed("status", "incident_status").select(*BOARD.columns)
 
 
@@ -46,32 +62,49 @@ def dispatch_board(model: Model) -> DataFrame:
     return board_rows(mirrored(model), model)
 
 
-def board_for(model: Model, incident_ids: DataFrame) -> DataFrame:
-    """The part of :func:`dispatch_board` that belongs to the distinct ``incident_ids``."""
-    key = ["incident_id"]
-    narrowed = {
-        INCIDENTS.table: join_on(model.incidents, incident_ids, key, match_nulls=True),
-        MIRROR: model.mirror.join(incident_ids, key, "left_semi"),
-        BRIDGE: lookup(model.bridge.where(is_active_assignment()), incident_ids, key, "left_semi"),
-    }
-    return dispatch_board(model.with_tables(narrowed))
+@contextmanager
+def narrowed_to(model: Model, incident_ids: DataFrame) -> Iterator[Model]:
+    """The part of ``model`` that the board rows of ``incident_ids`` are made from.
+
+    All five inputs are cut down as they are scanned, before any is reduced to its current rows.
+    """
+
+    def matching(spec: TableSpec, wanted: DataFrame) -> DataFrame:
+        stored, keys = model.stored(spec), wanted.columns
+        return lookup(stored, wanted.distinct(), keys, "left_semi", match_nulls=True)
+
+    spark = incident_ids.sparkSession
+    part = model.with_tables(
+        {spec: matching(spec, incident_ids) for spec in (INCIDENTS.table, MIRROR, BRIDGE)}
+    )
+    with (
+        materialized(spark, part.incidents.drop("description")) as incidents,
+        materialized(spark, part.bridge.where(is_active_assignment())) as bridge,
+    ):
+        owners = incidents.selectExpr(f"{_ACCOUNT} AS account_id")
+        yield part.with_tables(
+            {
+                INCIDENTS.table: incidents,
+                BRIDGE: bridge,
+                ACCOUNTS.table: matching(ACCOUNTS.table, owners),
+                TECHNICIANS.table: matching(TECHNICIANS.table, bridge.select("technician_id")),
+            }
+        )
 
 
 def touched_incidents(model: Model, changed: Model) -> DataFrame:
     """The distinct ids of the incidents whose board rows may differ because of ``changed``.
 
     ``model`` is the state afterwards. ``changed`` holds, for each of the board's five inputs, the
-    rows that were added, altered or removed; only their keys are used.
+    rows that were added, altered or removed. Only key columns are scanned and no log is reduced
+    to its current rows: a superseded version at worst names an incident too many.
     """
-    accounts = changed.accounts.selectExpr("account_id AS customer_account_id").distinct()
-    technicians = changed.technicians.select("technician_id").distinct()
-    owners = model.incidents.select("incident_id", "customer_account_id")
-    crews = model.bridge.where(is_active_assignment()).select("incident_id", "technician_id")
+    accounts = changed.stored(ACCOUNTS.table).selectExpr(f"account_id AS {_ACCOUNT}").distinct()
+    technicians = changed.stored(TECHNICIANS.table).select("technician_id").distinct()
+    active = model.bridge.where(is_active_assignment())
     touched = (
-        changed.incidents,
-        changed.mirror,
-        changed.bridge,
-        lookup(owners, accounts, ["customer_account_id"], "inner"),
-        lookup(crews, technicians, ["technician_id"], "inner"),
+        *(changed.stored(spec) for spec in (INCIDENTS.table, MIRROR, BRIDGE)),
+        lookup(model.stored(INCIDENTS.table), accounts, [_ACCOUNT], "left_semi"),
+        lookup(active, technicians, ["technician_id"], "left_semi"),
     )
     return union_all(rows.select("incident_id") for rows in touched).distinct()

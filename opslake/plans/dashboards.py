@@ -32,8 +32,8 @@ def severity_totals(by_market: DataFrame) -> DataFrame:
 def market_severity_matrix(by_market: DataFrame) -> DataFrame:
     """A row per named market and a column per valid severity, filled with zeros."""
     cells = [
-        total(F.when(F.col("severity") == severity, F.col("open_incidents"))).alias(severity.lower())
-        for severity in SEVERITIES
+        total(F.when(F.col("severity") == code, F.col("open_incidents"))).alias(code.lower())
+        for code in SEVERITIES
     ]
     return by_market.where(is_filled("market")).groupBy("market").agg(*cells)
 

@@ -19,14 +19,9 @@ REQUEST_ORDER = ("requested_at", "request_id")
 DEFAULT_DISPATCH_NOTE = "Agent dispatch approved — %s assigned"
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, with its ids stripped of outer spaces."""
-    return _stripped(requests).distinct()
-
-
-def lookup_incidents(model: Model, rows: DataFrame) -> DataFrame:
-    """``rows`` with the incident that ``incident_id`` names, open or not; all null if unknown."""
-    incidents = live(model).selectExpr(
+def incident_details(model: Model) -> DataFrame:
+    """What an approver needs to know of each incident, open or not."""
+    return live(model).selectExpr(
         "incident_id",
         "title",
         "severity",
@@ -34,25 +29,29 @@ def lookup_incidents(model: Model, rows: DataFrame) -> DataFrame:
         "market AS incident_market",
         "service_type",
     )
-    return _described(rows, incidents, "incident_id")
 
 
-def lookup_technicians(model: Model, rows: DataFrame) -> DataFrame:
-    """``rows`` with the technician that ``technician_id`` names; all null if unknown."""
-    technicians = model.technicians.selectExpr(
+def technician_details(model: Model) -> DataFrame:
+    """What an approver needs to know of each technician."""
+    return model.technicians.selectExpr(
         "technician_id",
         "technician_name",
         "market AS technician_market",
         "skill_level",
         "status AS technician_status",
     )
-    return _described(rows, technicians, "technician_id")
+
+
+def named_in(requests: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """The rows of ``details`` whose ``key`` some request names."""
+    return details.join(requests.select(F.trim(key).alias(key)).distinct(), key)
 
 
 def dispatch_context(model: Model, requests: DataFrame) -> DataFrame:
-    """The incident and the technician behind each request."""
-    ids = distinct_requests(requests.select("request_id", *BRIDGE.key))
-    return lookup_technicians(model, lookup_incidents(model, ids))
+    """The incident and the technician behind each request; all null, id too, where unknown."""
+    ids = requests.select("request_id", *BRIDGE.key)
+    matched = _with_parties(ids, incident_details(model), technician_details(model))
+    return matched.select("request_id", "incident.*", "technician.*")
 
 
 def validate_dispatch(model: Model, requests: DataFrame) -> DataFrame:
@@ -60,12 +59,9 @@ def validate_dispatch(model: Model, requests: DataFrame) -> DataFrame:
 
     A busy technician or a closed incident does not stop a dispatch; another market does.
     """
-    requests = distinct_requests(requests)
-    incidents = model.incidents.select("incident_id", F.struct("market").alias("incident"))
-    technicians = model.technicians.select(
-        "technician_id", F.struct("market", "status").alias("technician")
-    )
-    matched = lookup(lookup(requests, incidents, ["incident_id"]), technicians, ["technician_id"])
+    incidents = model.incidents.select("incident_id", "market")
+    technicians = model.technicians.select("technician_id", "market", "status")
+    matched = _with_parties(requests, incidents, technicians)
     verdict = (
         F.when(~_names_both(), "missing_id")
         .when(F.col("incident").isNull(), "unknown_incident")
@@ -110,7 +106,7 @@ def dispatched_rows(approved: DataFrame) -> DataFrame:
 
 
 def _stripped(requests: DataFrame) -> DataFrame:
-    return requests.withColumns({key: F.trim(key) for key in BRIDGE.key if key in requests.columns})
+    return requests.withColumns({key: F.trim(key) for key in BRIDGE.key})
 
 
 def _names_both() -> Column:
@@ -126,7 +122,11 @@ def _assignments(requests: DataFrame, status: str, default_author: str) -> DataF
     )
 
 
-def _described(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
-    matched = lookup(rows, details.withColumn("_found", F.lit(True)), [key])
-    matched = matched.withColumn(key, F.when(F.col("_found"), F.col(key)))
-    return matched.select(*rows.drop(key).columns, *details.columns)
+def _with_parties(requests: DataFrame, incidents: DataFrame, technicians: DataFrame) -> DataFrame:
+    """Each request once, with structs ``incident`` and ``technician`` that are null if unknown."""
+    stripped = _stripped(requests)
+    matched = stripped.distinct()
+    for party, rows in {"incident": incidents, "technician": technicians}.items():
+        index = rows.select(f"{party}_id", F.struct("*").alias(party))
+        matched = lookup(matched, index, [f"{party}_id"], drawn_from=stripped)
+    return matched

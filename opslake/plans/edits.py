@@ -92,7 +92,7 @@ def expand_status_changes(incidents: DataFrame, edits: DataFrame) -> DataFrame:
     changeable = incidents.where(F.col("status").isin(*UNDISPATCHED_STATUSES))
     unchanged = changeable.drop("status", "ops_notes", "resolved_at", "updated_at")
     changes = accepted_edits(edits).drop("edited_by").distinct()
-    versions = lookup(changes, unchanged, ["incident_id"], "inner").withColumns(
+    versions = lookup(changes, unchanged, ["incident_id"], "inner", drawn_from=edits).withColumns(
         {
             "assigned_technician_id": F.coalesce("assigned_technician_id", "technician_id"),
             "resolved_at": F.lit(None).cast(INCIDENTS.table.types["resolved_at"]),

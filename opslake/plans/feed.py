@@ -17,7 +17,7 @@ BURST_GAP = timedelta(hours=1)
 
 
 def daily_rule_counts(log: DataFrame, allowance: timedelta) -> DataFrame:
-    """Per landing day: all versions, those that break each rule, and those over ``allowance`` late."""
+    """Per landing day: all versions, those that break each rule, and those that came late."""
     breaks = {rule.column: ~obeys(rule) for rule in INCIDENTS.rules}
     late = F.col("landed_at") > F.col("updated_at") + F.lit(allowance)
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from opslake.functions.codes import is_open, is_p1
 from opslake.functions.times import instant
+from opslake.model import Model
 from opslake.operators.keyed import latest_by_key
 from opslake.operators.ordering import running_max
 from opslake.operators.runs import collapse_runs
@@ -18,8 +19,7 @@ from opslake.schema import INCIDENTS, VERSION_ORDER
 
 def status_history(log: DataFrame) -> DataFrame:
     """One row per spell that an incident spent in one status, numbered from 1."""
-    versions = _dated_versions(log).select("incident_id", *VERSION_ORDER, "status").distinct()
-    return collapse_runs(versions, ["incident_id"], VERSION_ORDER, "status").selectExpr(
+    return collapse_runs(_dated_versions(log), ["incident_id"], VERSION_ORDER, "status").selectExpr(
         "incident_id",
         "run AS spell",
         "status",
@@ -68,7 +68,7 @@ def daily_open_backlog(log: DataFrame, first_day: date, last_day: date) -> DataF
     )
 
 
-def repeat_incident_rate(incidents: DataFrame, days: int = 7) -> DataFrame:
+def repeat_incident_rate(model: Model, days: int = 7) -> DataFrame:
     """Per market and service, the share of incidents that follow a repair within ``days`` days.
 
     The repair must be of an earlier incident with the same account and service. Each repair puts
@@ -80,7 +80,7 @@ def repeat_incident_rate(incidents: DataFrame, days: int = 7) -> DataFrame:
     comparable = F.concat(*line).isNotNull() & opened.isNotNull() & resolved.isNotNull()
     watch_from = F.greatest(resolved, opened + F.lit(timedelta(microseconds=1)))
     kinds = F.when(comparable, F.lit([True, False])).otherwise(F.lit([True]))
-    events = incidents.select("*", F.explode(kinds).alias("is_opening")).select(
+    events = model.incidents.select("*", F.explode(kinds).alias("is_opening")).select(
         *line,
         "market",
         "incident_id",
@@ -88,13 +88,15 @@ def repeat_incident_rate(incidents: DataFrame, days: int = 7) -> DataFrame:
         F.when(F.col("is_opening"), opened).otherwise(watch_from).alias("at"),
         F.when(~F.col("is_opening"), resolved + F.lit(timedelta(days=days))).alias("watch_to"),
     )
-    swept = running_max(events, line, ["at", "is_opening", "incident_id"], "watch_to", "watched_to")
+    order = ["at", "is_opening", "incident_id"]
+    stored = clean(model.stored(INCIDENTS.table), INCIDENTS)
+    swept = running_max(events, line, order, "watch_to", drawn_from=stored)
     return (
         swept.where("is_opening")
         .groupBy("market", "service_type")
         .agg(
             F.count("*").alias("incident_count"),
-            F.count_if(F.col("at") <= F.col("watched_to")).alias("repeat_count"),
+            F.count_if(F.col("at") <= F.col("watch_to")).alias("repeat_count"),
         )
         .withColumn("repeat_rate", F.col("repeat_count") / F.col("incident_count"))
     )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.clock import REFRESH_INTERVAL
@@ -15,7 +15,16 @@ from opslake.model import Model
 from opslake.operators import checks
 from opslake.operators.joins import lookup, union_all
 from opslake.plans.edits import EDIT_ORDER, accepted_edits
-from opslake.schema import BRIDGE, ENTITIES, FOREIGN_KEYS, ORDER_ACCOUNT, ForeignKey, TableSpec
+from opslake.schema import (
+    BRIDGE,
+    ENTITIES,
+    FOREIGN_KEYS,
+    ORDER_ACCOUNT,
+    Entity,
+    ForeignKey,
+    Rule,
+    TableSpec,
+)
 
 # What sign-off tolerates, in percent.
 MAX_ROW_COUNT_GAP_PCT = 0.1
@@ -26,40 +35,31 @@ MIN_HEALTHY_ROWS = 5
 
 def expectations_report(model: Model) -> DataFrame:
     """How many current rows pass and fail each quality rule."""
-    return union_all(
-        checks.count_outcomes(
-            model.table(entity.table), {rule.name: obeys(rule) for rule in entity.rules}, "rule_name"
-        ).transform(_labelled, table_name=entity.table.name)
-        for entity in ENTITIES
-    )
+
+    def count(rows: DataFrame, entity: Entity) -> DataFrame:
+        rules = {rule.name: obeys(rule) for rule in entity.rules}
+        return checks.count_outcomes(rows, rules, "rule_name")
+
+    return _per_entity(model, count)
 
 
 def rule_violations(model: Model) -> DataFrame:
     """Each current row once per rule that it fails, with its id and the offending value."""
-    listings = []
-    for entity in ENTITIES:
-        findings = [
-            F.when(
-                ~obeys(rule),
-                F.struct(F.lit(rule.name).alias("rule_name"), F.col(rule.column).alias("value")),
-            )
-            for rule in entity.rules
-        ]
-        rows = model.table(entity.table).select(
-            F.col(*entity.table.key).alias("row_id"), F.inline(F.array_compact(F.array(*findings)))
-        )
-        listings.append(_labelled(rows, table_name=entity.table.name))
-    return union_all(listings)
+
+    def finding(rule: Rule) -> Column:
+        fault = F.struct(F.lit(rule.name).alias("rule_name"), F.col(rule.column).alias("value"))
+        return F.when(~obeys(rule), fault)
+
+    def violations(rows: DataFrame, entity: Entity) -> DataFrame:
+        findings = F.array_compact(F.array(*map(finding, entity.rules)))
+        return rows.select(F.col(*entity.table.key).alias("row_id"), F.inline(findings))
+
+    return _per_entity(model, violations)
 
 
 def required_columns(model: Model) -> DataFrame:
     """The nulls in each column that the model declares as required."""
-    return union_all(
-        checks.null_counts(model.table(entity.table), entity.required).transform(
-            _labelled, table_name=entity.table.name
-        )
-        for entity in ENTITIES
-    )
+    return _per_entity(model, lambda rows, entity: checks.null_counts(rows, entity.required))
 
 
 def key_uniqueness(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
@@ -127,7 +127,7 @@ def writeback_roundtrip(
         .when(edited_at >= instant(as_of - allowance), "pending")
         .otherwise("overdue")
     )
-    return lookup(edits.distinct(), per_incident, ["incident_id"], "inner").select(
+    return lookup(edits.distinct(), per_incident, ["incident_id"], drawn_from=edits).select(
         "edit_id",
         "incident_id",
         outcome.alias("outcome"),
@@ -153,6 +153,13 @@ def cutover_report(
     )
 
 
+def _per_entity(model: Model, check: Callable[[DataFrame, Entity], DataFrame]) -> DataFrame:
+    return union_all(
+        _labelled(check(model.table(entity.table), entity), table_name=entity.table.name)
+        for entity in ENTITIES
+    )
+
+
 def _incidents_missing_edits(edits: DataFrame, writeback: DataFrame, due: datetime) -> DataFrame:
     last = accepted_edits(edits).groupBy("incident_id").agg(F.max("edited_at").alias("edited_at"))
     behind = F.col("updated_at").isNull() | (F.col("updated_at") < F.col("edited_at"))

@@ -12,8 +12,9 @@ from opslake.functions.codes import has_codes, is_open, is_p1
 from opslake.functions.times import instant, whole_hours
 from opslake.model import Model
 from opslake.operators.joins import lookup, union_all
+from opslake.plans.conform import clean
 from opslake.plans.overlay import live, mirrored
-from opslake.schema import UNFINISHED_ORDER_STATUSES
+from opslake.schema import INCIDENTS, TECHNICIANS, UNFINISHED_ORDER_STATUSES
 
 
 def month_resolution_time(model: Model, service_type: str | None = None) -> DataFrame:
@@ -33,7 +34,8 @@ def open_incidents_for_tier(model: Model, tier: str, market: str | None) -> Data
     shown = ["incident_id", "title", "severity", "status", "opened_at", "account_id"]
     incidents = _by_account(mirrored(model).where(is_open() & has_codes(market=market)))
     accounts = model.accounts.where(has_codes(tier=tier)).select("account_id", "account_name")
-    matched = lookup(incidents.select(*shown), accounts, ["account_id"], "inner")
+    stored = _by_account(model.stored(INCIDENTS.table))
+    matched = lookup(incidents, accounts, ["account_id"], "inner", drawn_from=stored)
     return matched.select(*shown, "account_name")
 
 
@@ -77,14 +79,15 @@ def order_backlog_ranking(orders: DataFrame, status: str, service_type: str | No
 
 
 def technicians_matching(
-    technicians: DataFrame, status: str, skill: str | None = None, market: str | None = None
+    model: Model, status: str, skill: str | None = None, market: str | None = None
 ) -> DataFrame:
     """Technicians of one status and exact skill, with their number in the market and overall."""
-    matching = technicians.where(has_codes(status=status, skill_level=skill, market=market))
+    matching = model.technicians.where(has_codes(status=status, skill_level=skill, market=market))
     matching = matching.select("technician_id", "technician_name", "market")
     per_market = matching.groupBy("market").agg(F.count("*").alias("market_total"))
     overall = per_market.agg(F.sum("market_total")).scalar()
-    counted = lookup(matching, per_market, ["market"], "inner", match_nulls=True)
+    stored = clean(model.stored(TECHNICIANS.table), TECHNICIANS)
+    counted = lookup(matching, per_market, ["market"], match_nulls=True, drawn_from=stored)
     return counted.select(*matching.columns, "market_total", overall.alias("overall_total"))
 
 

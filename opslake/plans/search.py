@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions import codes
-from opslake.functions.text import is_filled, or_default
+from opslake.functions.text import or_default
 from opslake.model import Model
 from opslake.operators.joins import lookup
 from opslake.operators.ordering import top_per_group
 from opslake.operators.substrings import match_keywords
 from opslake.plans.overlay import live
-from opslake.runtime.scratch import materialize
 
 _ANY = ""
 _ARGUMENTS = ["asked_market", "asked_severity", "keyword"]
@@ -34,7 +33,10 @@ def search_incidents(model: Model, calls: DataFrame, limit: int = 25) -> DataFra
         F.upper(or_default("severity", _ANY)).alias("asked_severity"),
         F.lower(or_default("keyword", _ANY)).alias("keyword"),
     )
-    hits = _keyword_hits(model, asked.select("keyword").where(is_filled("keyword")).distinct())
+    texts = {"title_text": F.lower("title"), "description_text": F.lower("description")}
+    searched = live(model).where(codes.is_open()).withColumns(texts).select(*_SHOWN, *texts)
+    hits = match_keywords(searched, "incident_id", list(texts), asked).drop(*texts)
+
     urgency = codes.most_urgent_first()
     shortlist = top_per_group(hits, ["keyword", "market", "severity"], urgency, limit)
     offered = shortlist.withColumn("asked_market", _found_by("market"))
@@ -43,15 +45,6 @@ def search_incidents(model: Model, calls: DataFrame, limit: int = 25) -> DataFra
     return lookup(asked, answers, _ARGUMENTS, "inner").select("call_id", "position", *_SHOWN)
 
 
-def _keyword_hits(model: Model, keywords: DataFrame) -> DataFrame:
-    """Each open incident once per keyword that it holds, and once for searches without any."""
-    texts = {"title_text": F.lower("title"), "description_text": F.lower("description")}
-    open_incidents = live(model).where(codes.is_open()).withColumns(texts)
-    searched = materialize(open_incidents.select(*_SHOWN, *texts))
-    matches = match_keywords(searched, "incident_id", list(texts), keywords)
-    return matches.unionByName(searched.withColumn("keyword", F.lit(_ANY))).drop(*texts)
-
-
 def _found_by(code: str) -> Column:
     """One row per argument that finds an incident: its own code, and none at all."""
     return F.explode(F.array_distinct(F.array(or_default(code, _ANY), F.lit(_ANY))))

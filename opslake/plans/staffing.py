@@ -15,9 +15,11 @@ from opslake.model import Model
 from opslake.operators.components import connected_components
 from opslake.operators.joins import lookup, without_keys
 from opslake.operators.ordering import number_rows, top_per_group
+from opslake.plans.conform import clean
 from opslake.plans.overlay import live
+from opslake.runtime.scratch import materialize
 from opslake.runtime.threads import together
-from opslake.schema import UNDISPATCHED_STATUSES
+from opslake.schema import INCIDENTS, UNDISPATCHED_STATUSES
 
 
 def best_available(technicians: DataFrame, limit: int) -> DataFrame:
@@ -55,7 +57,9 @@ def recommend_for_incidents(
     suggestion = ["technician_id", "technician_name", "skill_level"]
     best = best_available(technicians, limit).select("market", *suggestion)
     incidents = live(model).where(codes.is_open()).select("incident_id", "market", "severity")
-    return lookup(incidents, best, ["market"]).select(*incidents.columns, *suggestion)
+    stored = clean(model.stored(INCIDENTS.table), INCIDENTS)
+    suggested = lookup(incidents, best, ["market"], drawn_from=stored)
+    return suggested.select(*incidents.columns, *suggestion)
 
 
 def allocate_technicians(model: Model) -> DataFrame:
@@ -85,10 +89,11 @@ def assignment_groups(bridge: DataFrame) -> DataFrame:
     Each incident's crew is linked to its least member rather than in pairs, so the graph has no
     more edges than the bridge has rows. That member also counts the incident for the group.
     """
-    pairs = bridge.where(codes.is_active_assignment()).select("incident_id", "technician_id")
-    pairs = pairs.distinct()
+    active = bridge.where(codes.is_active_assignment()).select("incident_id", "technician_id")
+    pairs = active.distinct()
     leads = pairs.groupBy("incident_id").agg(F.min("technician_id").alias("lead"))
-    links = lookup(pairs, leads, ["incident_id"], "inner").select("technician_id", "lead")
+    led = lookup(pairs, leads, ["incident_id"], "inner", drawn_from=active)
+    links = materialize(led.select("technician_id", "lead"))
     components = connected_components(links).withColumnRenamed("node", "technician_id")
 
     members = (
@@ -100,5 +105,6 @@ def assignment_groups(bridge: DataFrame) -> DataFrame:
     sizes = members.groupBy("group_id").agg(
         F.count("*").alias("group_technicians"), F.sum("incidents_led").alias("group_incidents")
     )
-    grouped = lookup(members.select("technician_id", "group_id"), sizes, ["group_id"], "inner")
+    linked = components.withColumnRenamed("component", "group_id")
+    grouped = lookup(members, sizes, ["group_id"], "inner", drawn_from=linked)
     return grouped.select("technician_id", *sizes.columns)

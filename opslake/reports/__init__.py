@@ -1,4 +1,4 @@
-"""Entry points that only read. Each takes a session and a ``source`` folder and returns a DataFrame.
+"""Entry points that only read. Each makes a DataFrame from a session and a ``source`` folder.
 
 The source holds landing logs and state tables, or is a lake that a refresh has published to. On a
 lake the reports read the published tables and skip the work of finding each id's newest version.

@@ -50,7 +50,7 @@ def ops_mirror(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) ->
 def effective_incident_state(
     spark: SparkSession, source: str, *, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """The status and notes that operators see for each incident, and the layer behind the status."""
+    """The status and notes that operators see for each incident, and whose status it is."""
     incidents = overlay.live(Model.open(spark, source, as_of))
     return incidents.select("incident_id", "status", "ops_notes", "status_source")
 

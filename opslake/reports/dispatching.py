@@ -30,15 +30,15 @@ def lookup_dispatch_context(
 def lookup_incidents(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The incidents that dispatch requests name, open or not, once each."""
     model = Model.open(spark, source, as_of)
-    ids = dispatch.distinct_requests(model.table(DISPATCH_REQUESTS).select("incident_id"))
-    return dispatch.lookup_incidents(model, ids).dropna(subset="incident_id")
+    details = dispatch.incident_details(model)
+    return dispatch.named_in(model.table(DISPATCH_REQUESTS), details, "incident_id")
 
 
 def lookup_technicians(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The technicians that dispatch requests name, once each."""
     model = Model.open(spark, source, as_of)
-    ids = dispatch.distinct_requests(model.table(DISPATCH_REQUESTS).select("technician_id"))
-    return dispatch.lookup_technicians(model, ids).dropna(subset="technician_id")
+    details = dispatch.technician_details(model)
+    return dispatch.named_in(model.table(DISPATCH_REQUESTS), details, "technician_id")
 
 
 def recommend_for_incidents(

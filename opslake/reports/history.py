@@ -30,7 +30,7 @@ def repeat_incident_rate(
     spark: SparkSession, source: str, *, as_of: datetime = AS_OF, days: int = 7
 ) -> DataFrame:
     """How often a customer's service fails again within ``days`` days of a repair."""
-    return history.repeat_incident_rate(Model.open(spark, source, as_of).incidents, days)
+    return history.repeat_incident_rate(Model.open(spark, source, as_of), days)
 
 
 def resolution_time_percentiles(

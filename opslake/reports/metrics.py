@@ -93,7 +93,7 @@ def sql_query(
     parameters: Mapping[str, Any] | None = None,
     max_rows: int | None = None,
 ) -> DataFrame:
-    """Run an analyst's query with ``:name`` parameters over the tables, the board and the metrics."""
+    """Run an analyst's query with ``:name`` parameters over the tables, board and metrics."""
     lake = Lake.open(spark, source)
     return semantic.run_sql(lake, Model.from_lake(lake, as_of), text, parameters, max_rows)
 

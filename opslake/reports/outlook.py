@@ -42,8 +42,9 @@ def forecast_daily_incidents(
     days just past, so it can be judged against the actual counts beside it.
     """
     start = start or days_before(as_of, days)
+    history_start = start - timedelta(days=history_days)
     incidents = Model.open(spark, source, as_of).incidents
-    return forecast.forecast_daily_incidents(incidents, start - timedelta(history_days), start, days)
+    return forecast.forecast_daily_incidents(incidents, history_start, start, days)
 
 
 def incident_themes(

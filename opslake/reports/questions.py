@@ -73,8 +73,7 @@ def technicians_matching(
     market: str | None = None,
 ) -> DataFrame:
     """The technicians of one status and exact skill, with how many there are."""
-    technicians = Model.open(spark, source, as_of).technicians
-    return questions.technicians_matching(technicians, status, skill, market)
+    return questions.technicians_matching(Model.open(spark, source, as_of), status, skill, market)
 
 
 def dispatched_with_technicians(

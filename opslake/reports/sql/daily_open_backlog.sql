@@ -1,8 +1,10 @@
 WITH days AS (
-    SELECT unnest(generate_series(DATE '2025-01-01', DATE '2025-04-23', INTERVAL 1 DAY))::DATE AS day
+    SELECT unnest(generate_series(DATE '2025-01-01', DATE '2025-04-23', INTERVAL 1 DAY))::DATE
+        AS day
 ),
 states AS (
-    SELECT upper(market) AS market, upper(severity) AS severity, upper(status) AS status, updated_at,
+    SELECT upper(market) AS market, upper(severity) AS severity, upper(status)
+        AS status, updated_at,
         lead(updated_at, 1, TIMESTAMP '9999-01-01')
             OVER (PARTITION BY incident_id ORDER BY updated_at, seq) AS replaced_at
     FROM raw_service_incidents

@@ -4,7 +4,8 @@ WITH filled AS (
     FROM accounts
     UNION ALL BY NAME
     SELECT 'service_incident' AS table_name, count(*) AS row_count, count(COLUMNS(
-        ['incident_id', 'customer_account_id', 'market', 'severity', 'status', 'title', 'opened_at']))
+        ['incident_id', 'customer_account_id', 'market', 'severity', 'status', 'title',
+        'opened_at']))
     FROM incidents
     UNION ALL BY NAME
     SELECT 'service_order' AS table_name, count(*) AS row_count,

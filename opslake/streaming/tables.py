@@ -102,8 +102,8 @@ def stream_kpi_refresh(
     def update_board(model: Model, changed: DataFrame) -> None:
         if lake.has(BOARD):
             ids = changed.select("incident_id")
-            rows = board.board_for(model.with_tables({INCIDENTS.table: changed}), ids)
-            publishing.patch_board(lake, rows, ids, namespace)
+            with board.narrowed_to(model.with_tables({INCIDENTS.table: changed}), ids) as part:
+                publishing.patch_board(lake, board.dispatch_board(part), ids, namespace)
         else:
             publishing.rebuild_board(lake, model, namespace)
 
