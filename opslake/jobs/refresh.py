@@ -19,7 +19,17 @@ from opslake.plans import board, metrics
 from opslake.plans.conform import ops_mirror
 from opslake.runtime.scratch import materialize, materialized
 from opslake.runtime.threads import for_each, together
-from opslake.schema import ACCOUNTS, BOARD, ENTITIES, INCIDENTS, MIRROR, TECHNICIANS, Entity
+from opslake.schema import (
+    ACCOUNTS,
+    BOARD,
+    ENTITIES,
+    INCIDENTS,
+    MIRROR,
+    STATE_TABLES,
+    TECHNICIANS,
+    Entity,
+    TableSpec,
+)
 from opslake.sources.lake import Lake
 from opslake.sources.store import Store, store_or_stand_in
 
@@ -68,11 +78,12 @@ def refresh_dispatch_board(
 ) -> DataFrame:
     """Refresh what dispatchers use: three entities, the incident replica and the board.
 
-    Unlike :func:`refresh_lake` this leaves the mirror as operators edited it. SQL users read the
+    Unlike :func:`refresh_lake` this keeps what operators edited in the mirror. SQL users read the
     board as ``dispatch_board``, and see the old one until the new one is complete.
     """
     lake = Lake.for_job(spark, source, target)
     publishing.publish_entities(lake.seed, lake, [ACCOUNTS, INCIDENTS, TECHNICIANS], as_of)
+    publishing.update_derived_mirror(lake, lake.read(INCIDENTS.table))
     model = Model.from_lake(lake, as_of)
     store = store_or_stand_in(store, lake)
     together(
@@ -98,11 +109,14 @@ def incremental_board_refresh(
     stood then. Returns each board row whose number of copies changed, with ``copies_change``.
     """
     lake = Lake.for_job(spark, source, target)
-    inputs = lake.seed
-    model = Model.from_logs(inputs.read, as_of)
-    changed = Model.from_logs(lambda spec: inputs.read_since(spec, since), as_of)
+
+    def home(spec: TableSpec) -> Lake:
+        return lake if spec in STATE_TABLES else lake.seed
+
+    model = Model.from_logs(lambda spec: home(spec).read(spec), as_of)
+    changed = Model.from_logs(lambda spec: home(spec).read_since(spec, since), as_of)
     if not lake.has(BOARD):
-        earlier = Model.from_logs(lambda spec: inputs.read_before(spec, since), as_of)
+        earlier = Model.from_logs(lambda spec: home(spec).read_before(spec, since), as_of)
         lake.replace(BOARD, board.dispatch_board(earlier))
 
     touched = materialize(board.touched_incidents(model, changed))

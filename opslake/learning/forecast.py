@@ -16,7 +16,9 @@ from opslake.runtime.scratch import materialize
 # A market's own weekday pattern outweighs the shared one beyond this many incidents per weekday.
 PATTERN_PRIOR = 500
 
-# A day more than this many standard deviations above the fit is a storm, and counts only that far.
+# A day above this multiple of a first fit, by more than chance explains, is a storm. Storms
+# cannot be foreseen, so the final fit leaves them out.
+STORM_FACTOR = 1.25
 STORM_DEVIATIONS = 3
 
 
@@ -25,15 +27,11 @@ def forecast_daily_incidents(
 ) -> DataFrame:
     """Per market, ``days`` days of forecasts from the history before them, beside the actuals."""
     series = materialize(_daily_series(incidents, history_start, forecast_start, days))
-    overall = series.agg(F.avg("observed")).scalar()
-    shared = series.groupBy("weekday").agg(F.avg("observed").alias("mean"))
-    shared = shared.select("weekday", (F.col("mean") / overall).alias("shared_pattern"))
-
-    first_fit = _fit(series.join(shared, "weekday"))
-    ceiling = F.col("fit") + STORM_DEVIATIONS * F.sqrt(F.col("fit") + 1)
-    calmed = F.when(F.col("observed").isNotNull(), F.least("observed", ceiling))
+    ceiling = STORM_FACTOR * F.col("fit") + STORM_DEVIATIONS * F.sqrt(F.col("fit") + 1)
+    unless_storm = F.when(F.col("observed") <= ceiling, F.col("observed"))
+    calm = _fit(series).withColumn("observed", unless_storm).select(*series.columns)
     return (
-        _fit(first_fit.withColumn("observed", calmed))
+        _fit(materialize(calm))
         .where(F.col("day") >= F.lit(forecast_start))
         .select("market", "day", "actual_count", F.col("fit").alias("forecast_count"))
     )
@@ -70,6 +68,10 @@ def _daily_series(
 
 def _fit(series: DataFrame) -> DataFrame:
     """Set ``fit`` for every day from the ``observed`` ones."""
+    overall = series.agg(F.avg("observed")).scalar()
+    shared = series.groupBy("weekday").agg(F.avg("observed").alias("mean"))
+    shared = shared.select("weekday", F.try_divide("mean", overall).alias("shared_pattern"))
+
     market, weekday = Window.partitionBy("market"), Window.partitionBy("market", "weekday")
     seen = F.sum("observed").over(weekday) + PATTERN_PRIOR * F.col("shared_pattern")
     expected = F.count("observed").over(weekday) * F.col("mean") + PATTERN_PRIOR
@@ -77,7 +79,8 @@ def _fit(series: DataFrame) -> DataFrame:
     slope = F.regr_slope(adjusted, "elapsed").over(market)
     trend = F.regr_intercept(adjusted, "elapsed").over(market) + slope * F.col("elapsed")
     return (
-        series.withColumn("mean", F.avg("observed").over(market))
+        series.join(shared, "weekday")
+        .withColumn("mean", F.avg("observed").over(market))
         .withColumn("pattern", F.coalesce(seen / expected, F.lit(1.0)))
         .withColumn("fit", F.greatest(F.coalesce(trend, "mean"), F.lit(0.0)) * F.col("pattern"))
     )

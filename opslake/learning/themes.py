@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions.text import words
@@ -45,21 +45,29 @@ def incident_themes(incidents: DataFrame, max_themes: int = 48) -> DataFrame:
     if not vocabulary:
         return _describe(texts.withColumn("cluster", F.lit(None).cast("int")), [], [])
 
-    has_words = F.exists("words", lambda word: word.isin(vocabulary))
-    vectorizer = _vectorizer(vocabulary, rarity)
     wording = F.array_sort(F.filter("words", lambda word: word.isin(vocabulary)))
-    wordings = texts.where(has_words).groupBy(wording.alias("words")).count()
-    # Sorted, the same wordings start k-means from the same centres in every run.
-    wordings = materialize(wordings.sortWithinPartitions("words"))
-    k_means = KMeans(k=max_themes, weightCol="count", maxIter=10, seed=1)
-    clusters = k_means.fit(vectorizer.transform(wordings))
+    vectorizer = _vectorizer(vocabulary, rarity)
+    clusters = _cluster(texts.groupBy(wording.alias("words")).count(), vectorizer, max_themes)
 
     assigned = clusters.transform(vectorizer.transform(texts))
-    cluster = F.when(has_words, F.col("prediction")).alias("cluster")
+    cluster = F.when(F.size(wording) > 0, F.col("prediction")).alias("cluster")
     assigned = materialize(assigned.select("incident_id", "title", cluster))
     return _describe(assigned, clusters.clusterCenters(), vocabulary)
 
 
+def _cluster(wordings: DataFrame, vectorizer: PipelineModel, most: int) -> KMeansModel:
+    """Fit k-means to the distinct wordings, each weighted by its ``count`` of incidents."""
+    # Sorted, the same wordings start k-means from the same centres in every run.
+    wordings = materialize(wordings.sortWithinPartitions("words"))
+    # Spark's k-means fails unless it draws k different points to start from. Where there are few,
+    # k is lowered and more draws are made.
+    plenty = 10 * most
+    points = wordings.select(F.array_distinct("words")).distinct().limit(plenty).count()
+    draws = 2 if points == plenty else 8
+    k_means = KMeans(k=min(most, points), initSteps=draws, weightCol="count", maxIter=10, seed=1)
+    return k_means.fit(vectorizer.transform(wordings))
+
+
 def _vocabulary(texts: DataFrame) -> tuple[list[str], np.ndarray]:
     """The recurring words, and the inverse document frequency of each."""
     total = texts.count()
@@ -101,7 +109,7 @@ def _unite(centres: list[np.ndarray], sizes: dict[int, int]) -> list[list[int]]:
 def _describe(assigned: DataFrame, centres: list[np.ndarray], vocabulary: list[str]) -> DataFrame:
     """Swap each incident's ``cluster`` for its theme."""
 
-    def theme(number: int, telling: list[str], size: int):
+    def theme(number: int, telling: list[str], size: int) -> Column:
         return F.struct(
             F.lit(number).alias("theme_id"),
             F.lit(", ".join(telling)).alias("theme_words"),

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from opslake.functions.times import instant
 from opslake.model import Model
@@ -16,6 +17,7 @@ from opslake.plans.conform import current_versions, ops_mirror
 from opslake.runtime.scratch import materialized
 from opslake.runtime.threads import for_each
 from opslake.schema import (
+    BATCH_AUTHOR,
     BOARD,
     ENTITIES,
     INCIDENTS,
@@ -68,6 +70,19 @@ def newer_versions(lake: Lake, entity: Entity, versions: DataFrame, as_of: datet
     return drop_stale(newest, lake.read(entity.published), entity.table.key, VERSION_ORDER)
 
 
+def update_derived_mirror(lake: Lake, incidents: DataFrame) -> None:
+    """Keep the mirror rows that a refresh of this lake derived in step with ``incidents``.
+
+    Left behind they would hide the feed's newer status. Rows that anybody edited stay as they are.
+    """
+    if lake.owns(MIRROR):
+        row = F.struct(*MIRROR.columns)
+        derived = lake.read(MIRROR).where(F.col("updated_by") == BATCH_AUTHOR)
+        stored = derived.select("incident_id", row.alias("stored"))
+        compared = ops_mirror(incidents).join(stored, "incident_id")
+        lake.upsert(MIRROR, compared.where(row != F.col("stored")))
+
+
 def rebuild_board(lake: Lake, model: Model, namespace: str | None = None) -> DataFrame:
     """Store the whole dispatch board, then switch its view over; return the stored rows."""
     stored = lake.replace(BOARD, board.dispatch_board(model))

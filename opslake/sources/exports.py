@@ -15,6 +15,9 @@ from opslake.sources.rows import text_record, typed_fields
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A field that the records of every entity have.
+_SEAL_FIELD = "updated_at"
+
 
 def read_json_array(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Files that each hold one JSON array, as rows. The schema is inferred unless given."""
@@ -56,7 +59,7 @@ def unreadable_files(export_files: DataFrame) -> DataFrame:
         .when(F.col("body").isNull(), "no_body")
         .when(F.col("records").isNull(), "not_an_array_of_objects")
     )
-    parsed = _with_records(export_files, "struct<updated_at: string>")
+    parsed = _with_records(export_files, f"struct<{_SEAL_FIELD}: string>")
     return parsed.select("file_id", "entity", reason.alias("reason")).dropna(subset="reason")
 
 
@@ -65,7 +68,10 @@ def schema_drift(export_files: DataFrame) -> DataFrame:
     records = _with_records(export_files, "map<string, variant>").select(
         "entity", "file_id", F.explode("records").alias("record")
     )
-    fields = records.select("entity", "file_id", F.explode("record").alias("field_name", "value"))
+    fields = records.select("*", F.posexplode("record").alias("place", "field_name", "value"))
+    # Where an object names a field twice, the last value counts, as it does when landing.
+    later_names = F.slice(F.map_keys("record"), F.col("place") + 2, F.size("record"))
+    fields = fields.where(~F.array_contains(later_names, F.col("field_name")))
     declared = [f"{entity.feed}/{name}" for entity in ENTITIES for name in entity.table.columns]
     return (
         fields.where(F.col("value").isNotNull() & ~F.is_variant_null("value"))
@@ -79,12 +85,15 @@ def _with_records(export_files: DataFrame, record_type: str) -> DataFrame:
     """Add ``records``, which is null unless the body is one complete array of objects.
 
     Spark's parser takes a lone object for an array and ignores whatever follows the first value.
-    Parsed as the first element of an outer array, with an empty second one, both are caught.
+    Both are caught by parsing the body as the first element of an outer array, whose second and
+    last element is a seal that the body cannot have forged.
     """
-    wrapped = F.concat(F.lit("["), "body", F.lit(",[]]"))
+    seal = F.xxhash64("body").cast("string")
+    wrapped = F.concat(F.lit("["), "body", F.lit(f',[{{"{_SEAL_FIELD}":"'), seal, F.lit('"}]]'))
     parsed = F.from_json(wrapped, f"array<array<{record_type}>>", _STRICT_JSON)
-    records, closing = F.get("_parsed", 0), F.get("_parsed", 1)
-    complete = (F.size("_parsed") == 2) & (F.size(closing) == 0) & F.forall(records, F.isnotnull)
+    records, closing = F.get("_parsed", 0), F.get(F.get("_parsed", 1), 0)
+    sealed = (F.size("_parsed") == 2) & (closing[_SEAL_FIELD].cast("string") == seal)
+    complete = sealed & F.forall(records, F.isnotnull)
     # Made by a generator, the parse is not repeated in every filter that mentions its result.
     once = export_files.withColumn("_parsed", F.explode_outer(F.array(parsed)))
     return once.withColumn("records", F.when(complete, records)).drop("_parsed")

@@ -70,7 +70,9 @@ class JdbcStore:
 
     def has(self, spec: TableSpec) -> bool:
         """Whether the table exists."""
-        return self._exists(spec.name)
+        with self._connection() as connection:
+            schema = connection.getSchema()
+            return connection.getMetaData().getTables(None, schema, spec.name, None).next()
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's rows, fetched in ranges of its key. Each action fetches them anew."""
@@ -91,7 +93,7 @@ class JdbcStore:
         table, key = _quote(spec.name), _quote(*spec.key)
         with self._staged(spec, rows) as staging:
             taken = f"SELECT 1 FROM {table} WHERE {table}.{key} = {staging}.{key}"
-            self._execute(f"{_insert_from(staging, spec)} AND NOT EXISTS ({taken})")
+            self._execute(f"{_insert_from(staging, spec)} WHERE NOT EXISTS ({taken})")
 
     def upsert(self, spec: TableSpec, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Insert or overwrite ``rows``, and delete the other keys that are ``removed``."""
@@ -103,9 +105,8 @@ class JdbcStore:
             )
 
     def _create(self, spec: TableSpec) -> None:
-        """Spark picks the column types that suit the database; the key is added afterwards."""
         table, key = _quote(spec.name), _quote(*spec.key)
-        self._load(spec.name, spec, empty_table(self.spark, spec))
+        self._create_like(spec.name, spec, empty_table(self.spark, spec))
         self._execute(
             f"ALTER TABLE {table} ALTER COLUMN {key} SET NOT NULL",
             f"ALTER TABLE {table} ADD PRIMARY KEY ({key})",
@@ -120,19 +121,21 @@ class JdbcStore:
         parts = [align_to_schema(rows, spec.types).withColumn("live", F.lit(1))]
         if removed is not None:
             parts.append(removed.select(*spec.key, F.lit(0).alias("live")))
-        staging = f"staging_{uuid.uuid4().hex}"
+        staged = union_all(parts).repartition(self.connections, *spec.key)
+        staging = self._create_like(f"staging_{uuid.uuid4().hex}", spec, staged)
         try:
-            self._load(staging, spec, union_all(parts))
-            yield _quote(staging)
+            self._execute(f'ALTER TABLE {staging} ADD "row_no" BIGINT GENERATED ALWAYS AS IDENTITY')
+            staged.write.jdbc(self.url, staging, "append", self.properties)
+            yield staging
         finally:
-            if self._exists(staging):
-                self._execute(f"DROP TABLE {_quote(staging)}")
+            self._execute(f"DROP TABLE {staging}")
 
-    def _load(self, name: str, spec: TableSpec, rows: DataFrame) -> None:
+    def _create_like(self, name: str, spec: TableSpec, rows: DataFrame) -> str:
+        """An empty table for ``rows``, in the types that Spark picks for this database."""
         (key,) = spec.key
         options = {"createTableColumnTypes": f"{key} {KEY_TYPE}", **self.properties}
-        writer = rows.repartition(self.connections, key).write
-        writer.jdbc(self.url, _quote(name), properties=options)
+        rows.limit(0).write.jdbc(self.url, _quote(name), properties=options)
+        return _quote(name)
 
     def _key_ranges(self, spec: TableSpec) -> list[str] | None:
         """Conditions that cut the table into equal parts, found by walking its key's index."""
@@ -148,11 +151,6 @@ class JdbcStore:
         between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
         return [f"{key} < {cuts[0]}", *between, f"{key} >= {cuts[-1]}"]
 
-    def _exists(self, name: str) -> bool:
-        with self._connection() as connection:
-            tables = connection.getMetaData().getTables(None, connection.getSchema(), name, None)
-            return tables.next()
-
     def _execute(self, *statements: str) -> None:
         """Run the statements as one transaction."""
         with self._connection() as connection:
@@ -175,11 +173,16 @@ class JdbcStore:
 
 
 def _insert_from(staging: str, spec: TableSpec) -> str:
+    """Each key's first arrival only, since a task that Spark retries stages its rows again."""
     columns = ", ".join(map(_quote, spec.columns))
-    return (
-        f"INSERT INTO {_quote(spec.name)} ({columns}) "
-        f'SELECT {columns} FROM {staging} WHERE "live" = 1'
-    )
+    return f"""
+        INSERT INTO {_quote(spec.name)} ({columns})
+        SELECT {columns}
+        FROM {staging} JOIN (
+            SELECT MIN("row_no") AS "first_no" FROM {staging}
+            WHERE "live" = 1 GROUP BY {_quote(*spec.key)}
+        ) AS "firsts" ON "row_no" = "first_no"
+    """
 
 
 def _first_value(connection: Any, query: str) -> str | None:

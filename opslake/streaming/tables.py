@@ -141,6 +141,7 @@ def _merge_incidents(
         newer = publishing.newer_versions(lake, INCIDENTS, versions, as_of)
         with materialized(lake.spark, newer) as changed:
             lake.upsert(INCIDENTS.published, changed)
+            publishing.update_derived_mirror(lake, changed)
             if propagate:
                 propagate(changed)
 

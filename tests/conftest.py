@@ -3,21 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from opslake.runtime.session import build_session, configured
 from tests import odd_tables, small_carrier
-from tests.support import write_tables
-
-# Small tables then take the routes of large ones. The time zone has daylight saving.
-AS_ON_A_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "4",
-    "spark.sql.session.timeZone": "America/New_York",
-}
+from tests.support import AS_ON_A_CLUSTER, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +44,27 @@ def cluster(spark):
         yield spark
 
 
+@pytest.fixture(scope="session")
+def side_by_side(request, spark):
+    """Check all selected cases of a test with a ``name`` parameter at once, each in a new session.
+
+    One tiny query keeps one core busy at most. The test then only collects its case's outcome.
+    """
+
+    def run(test: Callable, check: Callable, settings: dict | None = None) -> dict[str, Future]:
+        def in_new_session(name: str) -> None:
+            session = spark.newSession()
+            with configured(session, settings or {}):
+                check(session, name)
+
+        cases = [item for item in request.session.items if item.function is test]
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            names = (case.callspec.params["name"] for case in cases)
+            return {name: pool.submit(in_new_session, name) for name in names}
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""

@@ -1,18 +1,36 @@
 """Every entry point that has a cross-check statement returns exactly that statement's rows."""
 
+import re
+from functools import partial
+
 import pytest
 
 from opslake import crosscheck
 from opslake.cli import COMMANDS
-from tests.support import assert_matches_sql
+from tests.support import AS_ON_A_CLUSTER, assert_matches_sql, physical_plan
+
+
+def check(source: str, spark, name: str) -> None:
+    result = COMMANDS[name](spark, source)
+    assert_matches_sql(result, name, source)
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", physical_plan(result))
+
+
+@pytest.fixture(scope="module")
+def on_sample(side_by_side, data_dir):
+    return side_by_side(test_sample_tables, partial(check, str(data_dir / "sf0.001")))
+
+
+@pytest.fixture(scope="module")
+def on_odd(side_by_side, odd):
+    return side_by_side(test_odd_tables_as_on_a_cluster, partial(check, odd), AS_ON_A_CLUSTER)
 
 
 @pytest.mark.parametrize("name", crosscheck.names())
-def test_on_the_sample_tables(spark, data_dir, name):
-    source = str(data_dir / "sf0.001")
-    assert_matches_sql(COMMANDS[name](spark, source), name, source)
+def test_sample_tables(on_sample, name):
+    on_sample[name].result()
 
 
 @pytest.mark.parametrize("name", crosscheck.names())
-def test_on_odd_tables_by_the_routes_of_large_ones(cluster, odd, name):
-    assert_matches_sql(COMMANDS[name](cluster, odd), name, odd)
+def test_odd_tables_as_on_a_cluster(on_odd, name):
+    on_odd[name].result()

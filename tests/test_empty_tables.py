@@ -1,5 +1,7 @@
 """On tables without rows, summaries are zeros and everything else is empty."""
 
+from functools import partial
+
 import pytest
 
 from opslake.cli import COMMANDS
@@ -27,14 +29,8 @@ FIXED_ROW_COUNTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), {spec: [] for spec in odd_tables.tables()})
-
-
-@pytest.mark.parametrize("name", [name for name in COMMANDS if name != "sql_query"])
-def test_empty_tables(spark, empty, name):
-    result = COMMANDS[name](spark, empty)
+def check(source: str, spark, name: str) -> None:
+    result = COMMANDS[name](spark, source)
     rows = result.collect()
     assert len(rows) == FIXED_ROW_COUNTS.get(name, 0)
     for column, kind in result.dtypes:
@@ -42,3 +38,15 @@ def test_empty_tables(spark, empty, name):
             assert all(row[column] == 0 for row in rows)
         elif column == "passed":
             assert all(row.passed is True for row in rows)
+
+
+@pytest.fixture(scope="module")
+def outcomes(side_by_side, tmp_path_factory):
+    tables = {spec: [] for spec in odd_tables.tables()}
+    source = write_tables(tmp_path_factory.mktemp("empty"), tables)
+    return side_by_side(test_empty_tables, partial(check, source))
+
+
+@pytest.mark.parametrize("name", [name for name in COMMANDS if name != "sql_query"])
+def test_empty_tables(outcomes, name):
+    outcomes[name].result()

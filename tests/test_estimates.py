@@ -33,7 +33,8 @@ def hours_of(row) -> float | None:
 
 
 def new_ones(incidents: list) -> list:
-    return [r for r in incidents if r.incident_id is not None and r.opened_at and r.opened_at >= APRIL]
+    named = [row for row in incidents if row.incident_id is not None]
+    return [row for row in named if row.opened_at and row.opened_at >= APRIL]
 
 
 def test_percentiles_of_small_groups_are_exact(cluster, odd):
@@ -41,10 +42,10 @@ def test_percentiles_of_small_groups_are_exact(cluster, odd):
     for row in reports.conform_incidents(cluster, odd).collect():
         if hours_of(row) is not None:
             groups[row.market, row.severity].append(hours_of(row))
-    expected = [
-        (*group, len(hours), *(sorted(hours)[math.ceil(q * len(hours)) - 1] for q in (0.5, 0.9, 0.99)))
-        for group, hours in groups.items()
-    ]
+    expected = []
+    for group, hours in groups.items():
+        ranks = [math.ceil(share * len(hours)) for share in (0.5, 0.9, 0.99)]
+        expected.append((*group, len(hours), *(sorted(hours)[rank - 1] for rank in ranks)))
     assert bag(reports.resolution_time_percentiles(cluster, odd)) == bag(expected)
 
 
@@ -158,4 +159,12 @@ def test_themes_have_telling_words_and_leave_wordless_incidents_apart(spark, del
     titles = ["Fiber cut"] * 3 + ["MODEM réboot 7"] * 2 + [None, "", "42", "unheard"]
     source = deliver({INCIDENTS.log: [incident(str(n), title=t) for n, t in enumerate(titles)]})
     themes = reports.incident_themes(spark, source)["theme_id", "theme_words", "theme_incidents"]
-    assert bag(themes.distinct()) == bag([(1, "cut, fiber", 3), (2, "modem, réboot", 2), (0, "", 4)])
+    assert bag(themes.distinct()) == bag(
+        [(1, "cut, fiber", 3), (2, "modem, réboot", 2), (0, "", 4)]
+    )
+
+
+@pytest.mark.parametrize(("titles", "themes"), [(["Cut", "Cut", None], 2), (["Cut", "Cut"], 1)])
+def test_themes_of_all_but_identical_incidents(spark, deliver, titles, themes):
+    source = deliver({INCIDENTS.log: [incident(str(n), title=t) for n, t in enumerate(titles)]})
+    assert reports.incident_themes(spark, source).select("theme_id").distinct().count() == themes

@@ -103,6 +103,16 @@ def test_readers_keep_the_old_board_until_the_new_one_is_complete(spark, deliver
     assert bag(replica(lake, INCIDENTS.table)) == bag(lake.read(INCIDENTS.table))
 
 
+def test_a_board_refresh_keeps_edited_mirror_rows_and_updates_derived_ones(spark, deliver, lake):
+    source = deliver({**small_carrier.tables(), STATUS_EDITS: [edit(1, "INC-9001", "EDITED")]})
+    jobs.medallion_refresh(spark, source, lake.root)
+    jobs.agent_update_status(spark, source, lake.root)
+    closed = [incident(name, status="CLOSED") for name in ("INC-9001", "INC-9002")]
+    board = jobs.refresh_dispatch_board(spark, deliver({INCIDENTS.log: closed}), lake.root)
+    shown = dict(board.select("incident_id", "incident_status").collect())
+    assert (shown["INC-9001"], shown["INC-9002"]) == ("EDITED", "CLOSED")
+
+
 def test_setup_replaces_an_earlier_lake_and_publishes_everything(spark, carrier, odd, lake):
     jobs.refresh_lake(spark, carrier, lake.root)
     summary = jobs.semantic_setup(spark, odd, lake.root, namespace="operations")
@@ -137,7 +147,7 @@ def test_landed_batches_move_the_headline_figures(spark, carrier, target):
     lake = Lake.for_job(spark, carrier, target)
 
     def land(batch: dict) -> list:
-        tables = {entity: rows_to_table(spark, rows, entity.table) for entity, rows in batch.items()}
+        tables = {entity: rows_to_table(spark, batch[entity], entity.table) for entity in batch}
         figures = {row.metric: row[1:] for row in append_batch(lake, tables, NOON).collect()}
         return [figures[name] for name in reports.executive_summary(spark, carrier).columns]
 
@@ -264,9 +274,8 @@ def test_the_dispatch_trail_has_each_tool_call_once(cluster, odd, lake):
             False: [],
         }[asked.approved]
         user = "ops_console" if asked.requested_by is None else asked.requested_by
-        expected += [
-            (number, tool, "incident_triage", user, text, asked.requested_at) for tool, text in calls
-        ]
+        for tool, text in calls:
+            expected.append((number, tool, "incident_triage", user, text, asked.requested_at))
 
     first = bag(jobs.dispatch_audit_trail(cluster, odd, lake.root))
     entries = jobs.dispatch_audit_trail(cluster, odd, lake.root)

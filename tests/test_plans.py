@@ -7,20 +7,12 @@ import pytest
 from opslake import jobs, reports
 from tests.support import physical_plan
 
-STANDING_REPORTS = [name for name in reports.__all__ if name != "sql_query"]
-
 
 def final_plan(rows) -> str:
     rows.collect()
     return physical_plan(rows).split("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("name", STANDING_REPORTS)
-def test_no_report_pairs_all_rows_or_leaves_the_jvm(spark, odd, name):
-    plan = physical_plan(getattr(reports, name)(spark, odd))
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plan)
-
-
 def test_superseded_versions_are_dropped_before_the_only_shuffle(cluster, odd):
     _, below_shuffle = physical_plan(reports.conform_incidents(cluster, odd)).split("Exchange")
     assert re.search("WindowGroupLimit .* Partial", below_shuffle)

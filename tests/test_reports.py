@@ -207,9 +207,8 @@ def test_keywords_are_literal_and_skills_may_be_lower_case(spark, deliver):
         }
     )
     assert in_position_order(jobs.search_incidents(spark, source), "incident_id") == ["percent"]
-    assert bag(jobs.recommend_technicians(spark, source)["call_id", "position", "technician_id"]) == (
-        bag([(2, 1, "TECH-202"), (2, 2, "TECH-203"), (3, 1, "TECH-402")])
-    )
+    offers = jobs.recommend_technicians(spark, source)["call_id", "position", "technician_id"]
+    assert bag(offers) == bag([(2, 1, "TECH-202"), (2, 2, "TECH-203"), (3, 1, "TECH-402")])
 
 
 def test_suggestions_can_be_longer_and_demand_a_skill(spark, carrier):
@@ -242,7 +241,7 @@ def test_sql_reads_tables_board_and_metrics_together(spark, carrier):
 
 
 def test_sql_parameters_are_only_values(spark, carrier):
-    assert reports.sql_open_count(spark, carrier, market="dallas").collect() == [("DALLAS", "P1", 1)]
+    assert reports.sql_open_count(spark, carrier, market="dallas").first() == ("DALLAS", "P1", 1)
     # A made-up injection attempt.
     assert reports.sql_open_count(spark, carrier, market="x' OR '1'='1").first().open_count == 0
 

@@ -19,8 +19,8 @@ def database(spark):
 
 
 @pytest.fixture(params=["database", "lake"])
-def store(request, spark, target):
-    return request.getfixturevalue("database") if request.param == "database" else Lake(spark, target)
+def store(request, spark, target, database):
+    return database if request.param == "database" else Lake(spark, target)
 
 
 @pytest.fixture
@@ -69,6 +69,11 @@ def test_a_sync_that_the_database_refuses_changes_nothing(spark, database, mirro
     assert statuses(database) == {"a": "OPEN"}
 
 
+def test_rows_staged_twice_by_a_retried_task_arrive_once(database, mirror):
+    rows = mirror(a="OPEN", b="CLOSED")
+    assert bag(database.replace(MIRROR, rows.union(rows))) == bag(rows)
+
+
 def test_a_backfill_yields_to_a_row_that_the_console_wrote_meanwhile(database, mirror):
     database.replace(MIRROR, mirror(a="DISPATCHED"))
     database.append(MIRROR, mirror(a="OPEN", b="OPEN"))
