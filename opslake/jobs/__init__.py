@@ -16,6 +16,7 @@ from opslake.jobs.edits import agent_update_status, update_assigned_technicians,
 from opslake.jobs.landing import feed_status_changes, incident_change_feed, snapshot_merge_export
 from opslake.jobs.refresh import (
     append_and_refresh,
+    append_batch,
     incremental_board_refresh,
     medallion_refresh,
     refresh_dispatch_board,
@@ -38,6 +39,7 @@ from opslake.jobs.upkeep import compact_lake
 __all__ = [
     "agent_update_status",
     "append_and_refresh",
+    "append_batch",
     "approve_dispatch",
     "bootstrap_landing",
     "compact_lake",

@@ -22,6 +22,7 @@ from opslake.runtime.threads import for_each, together
 from opslake.schema import (
     ACCOUNTS,
     BOARD,
+    BRIDGE,
     ENTITIES,
     INCIDENTS,
     MIRROR,
@@ -128,18 +129,25 @@ def incremental_board_refresh(
 
 
 def append_batch(
-    lake: Lake,
-    batch: Mapping[Entity, DataFrame],
-    as_of: datetime,
+    spark: SparkSession,
+    source: str | Mapping[Entity, DataFrame],
+    target: str,
+    *,
+    as_of: datetime = AS_OF,
     store: Store | None = None,
     namespace: str | None = None,
 ) -> DataFrame:
-    """Append new versions to the lake's landing logs and carry them through to the board.
+    """Append a batch of new versions to the target's landing logs and carry it on to the board.
 
-    The tables are first refreshed from what had landed, so that the returned headline figures,
-    before and after, differ by the batch alone. The batch itself is then merged in by key.
+    The batch is a folder with any of the four logs, or a DataFrame per entity. The tables are
+    first refreshed from what had landed, so that the returned headline figures, before and after,
+    differ by the batch alone. The batch itself is then merged in by key.
     """
-    spark = lake.spark
+    lake, batch = Lake(spark, target), source
+    if not isinstance(source, Mapping):
+        folder = Lake.open(spark, source)
+        batch = {entity: folder.read(entity.log) for entity in ENTITIES if folder.has(entity.log)}
+    for_each(spark, lake.create, [entity.log for entity in ENTITIES])
     publishing.publish_entities(lake, lake, ENTITIES, as_of)
     lake.replace(MIRROR, ops_mirror(lake.read(INCIDENTS.table)))
     before = metrics.executive_summary(Model.from_lake(lake, as_of))
@@ -173,13 +181,22 @@ def append_and_refresh(
 ) -> DataFrame:
     """Take what landed in the source from ``since`` on into the target; see :func:`append_batch`.
 
-    A target without landing logs first gets the earlier rows.
+    A new target first gets the source's earlier rows and its assignments. Records that the target
+    holds already are not appended again.
     """
     lake = Lake.for_job(spark, source, target)
-    missing = [entity.log for entity in ENTITIES if not lake.owns(entity.log)]
-    for_each(spark, lambda log: lake.replace(log, lake.seed.read_before(log, since)), missing)
-    batch = {entity: lake.seed.read_since(entity.log, since) for entity in ENTITIES}
-    return append_batch(lake, batch, as_of, store, namespace)
+
+    def new_versions(entity: Entity) -> DataFrame:
+        versions = lake.seed.read_since(entity.log, since)
+        if lake.owns(entity.log):
+            taken = lake.read_since(entity.log, since).where(F.col("file_id").isNull())
+            return lookup(versions, taken.select("seq").distinct(), ["seq"], "left_anti")
+        lake.replace(entity.log, lake.seed.read_before(entity.log, since))
+        return versions
+
+    lake.create(BRIDGE)
+    batch = dict(zip(ENTITIES, for_each(spark, new_versions, ENTITIES)))
+    return append_batch(spark, batch, lake.root, as_of=as_of, store=store, namespace=namespace)
 
 
 def _refresh_consumers(

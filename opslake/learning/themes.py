@@ -10,7 +10,12 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import (
+    CountVectorizerModel,
+    ElementwiseProduct,
+    Normalizer,
+    StopWordsRemover,
+)
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +78,9 @@ def _vocabulary(texts: DataFrame) -> tuple[list[str], np.ndarray]:
     total = texts.count()
     uses = texts.select(F.explode(F.array_distinct("words")).alias("word"))
     fewest, most = max(2, MIN_WORD_SHARE * total), MAX_WORD_SHARE * total
-    recurring = uses.groupBy("word").count().where(F.col("count").between(fewest, most))
+    is_filler = F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))
+    spread = uses.groupBy("word").count()
+    recurring = spread.where(F.col("count").between(fewest, most) & ~is_filler)
     top = recurring.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()
     return [word for word, _ in top], np.log([total / count for _, count in top])
 

@@ -45,10 +45,10 @@ def daily_open_backlog(log: DataFrame, first_day: date, last_day: date) -> DataF
     by_market = Window.partitionBy("market").orderBy("day")
 
     spans = states.withColumn("until", F.coalesce(F.lead("day").over(by_incident), F.lit(end)))
-    both_ends = F.create_map("day", F.lit(1), "until", F.lit(-1))
+    both_ends = F.stack(F.lit(2), "day", F.lit(1), "until", F.lit(-1))
     steps = (
         spans.where(is_open())
-        .select("market", "severity", F.explode(both_ends).alias("day", "step"))
+        .select("market", "severity", both_ends.alias("day", "step"))
         .groupBy("market", "day")
         .agg(
             F.sum("step").alias("step"),

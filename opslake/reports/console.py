@@ -8,12 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslake import semantic
 from opslake.clock import AS_OF
 from opslake.model import Model
 from opslake.plans import lists
-from opslake.reports.current import dispatch_board
-from opslake.schema import INCIDENTS, MIRROR, OPEN_STATUSES, TRIAGE_AGENT
+from opslake.schema import INCIDENTS, MIRROR, OPEN_STATUSES, TECHNICIANS, TRIAGE_AGENT
 from opslake.sources.lake import Lake
+from opslake.sources.rows import empty_table
 
 
 def triage_queue(
@@ -53,7 +54,11 @@ def recent_board_rows(
     spark: SparkSession, source: str, *, as_of: datetime = AS_OF, limit: int = 20
 ) -> DataFrame:
     """The newest open rows of the dispatch board."""
-    return lists.recent_board_rows(dispatch_board(spark, source, as_of=as_of), limit)
+    lake = Lake.open(spark, source)
+    # No technician is shown, so a board that has to be worked out can do without them.
+    nobody = {TECHNICIANS.table: empty_table(spark, TECHNICIANS.table)}
+    model = Model.from_lake(lake, as_of).with_tables(nobody)
+    return lists.recent_board_rows(semantic.current_board(lake, model), limit)
 
 
 def recent_feed_incidents(

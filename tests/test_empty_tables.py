@@ -8,6 +8,7 @@ from opslake.cli import COMMANDS
 from tests import odd_tables
 from tests.support import write_tables
 
+NEED_ARGUMENTS = ("append_batch", "sql_query")
 FIXED_ROW_COUNTS = {
     "affected_accounts_estimate": 1,
     "append_and_refresh": 4,
@@ -47,6 +48,6 @@ def outcomes(side_by_side, tmp_path_factory):
     return side_by_side(test_empty_tables, partial(check, source))
 
 
-@pytest.mark.parametrize("name", [name for name in COMMANDS if name != "sql_query"])
+@pytest.mark.parametrize("name", [name for name in COMMANDS if name not in NEED_ARGUMENTS])
 def test_empty_tables(outcomes, name):
     outcomes[name].result()

@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 
 from opslake import Lake, jobs, reports
-from opslake.jobs.refresh import append_batch
 from opslake.schema import (
     ACCOUNTS,
     AUDIT,
@@ -143,17 +142,19 @@ def test_deployed_tables_are_replaced_by_name_and_exported(spark, carrier, odd,
     assert_matches_sql(exported, "conform_incidents", odd)
 
 
-def test_landed_batches_move_the_headline_figures(spark, carrier, target):
-    lake = Lake.for_job(spark, carrier, target)
-
-    def land(batch: dict) -> list:
-        tables = {entity: rows_to_table(spark, batch[entity], entity.table) for entity in batch}
-        figures = {row.metric: row[1:] for row in append_batch(lake, tables, NOON).collect()}
+def test_landed_batches_move_the_headline_figures(spark, carrier, lake):
+    def land(batch: str | dict) -> list:
+        if isinstance(batch, dict):
+            batch = {entity: rows_to_table(spark, batch[entity], entity.table) for entity in batch}
+        rows = jobs.append_batch(spark, batch, lake.root, as_of=NOON).collect()
+        figures = {row.metric: row[1:] for row in rows}
         return [figures[name] for name in reports.executive_summary(spark, carrier).columns]
 
+    assert land(carrier) == [(0, 5), (0, 2), (0, 3), (0, 5)]
+    order_files = lake.layout(ORDERS.log)
     outage = {INCIDENTS: [incident("INC-L1", updated_at=NOON)], ORDERS: []}
     assert land(outage) == [(5, 6), (2, 3), (3, 3), (5, 5)]
-    assert not lake.owns(ORDERS.log)
+    assert lake.layout(ORDERS.log) == order_files
 
     mixed = {
         INCIDENTS: [
@@ -168,7 +169,15 @@ def test_landed_batches_move_the_headline_figures(spark, carrier, target):
     escalated = "incident_id = 'INC-9004'"
     assert lake.read(BOARD).where(escalated).first()[2:4] == ("P2", "IN_PROGRESS")
     assert replica(lake, MIRROR).where(escalated).first().status == "IN_PROGRESS"
-    assert bag(replica(lake, INCIDENTS.table)) == bag(reports.conform_incidents(spark, target))
+    assert bag(replica(lake, INCIDENTS.table)) == bag(reports.conform_incidents(spark, lake.root))
+
+
+def test_a_stopped_append_lands_each_record_once(spark, odd, lake):
+    with stopped_at(BOARD.name):
+        jobs.append_and_refresh(spark, odd, lake.root)
+    jobs.append_and_refresh(spark, odd, lake.root)
+    assert bag(lake.read(INCIDENTS.log)) == bag(Lake(spark, odd).read(INCIDENTS.log))
+    assert lake.read(BOARD).count() == reports.dispatch_board(spark, odd).count()
 
 
 def test_an_incremental_refresh_rewrites_only_touched_incidents(spark, deliver, lake):

@@ -1,6 +1,6 @@
 """Reports against results worked out by hand, first for a clean carrier and then rule by rule."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -183,6 +183,18 @@ def test_mttr_counts_whole_hours_from_midnight_thirty_days_back(spark, deliver):
     assert hours == {"CUT": 1, "NEGATIVE": -1, "FIRST": 3}
 
 
+def test_the_backlog_carries_over_quiet_days_and_is_empty_on_new_year_s_day(spark, deliver):
+    versions = [
+        incident("I", updated_at=datetime(2025, 12, 30)),
+        incident("I", status="CLOSED", updated_at=at("01-03 00:00")),
+    ]
+    source = deliver({INCIDENTS.log: versions})
+    assert bag(reports.daily_open_backlog(spark, source, as_of=NOON)) == bag(
+        [(date(2026, 1, day), "DALLAS", 1, 1) for day in (1, 2)]
+    )
+    assert reports.daily_open_backlog(spark, source, as_of=at("01-01 12:00")).collect() == []
+
+
 def test_an_order_is_on_track_by_its_date_alone(spark, deliver):
     orders = [
         order("today", "PENDING", promised_date=NOON.date()),
