@@ -61,8 +61,8 @@ def feed_status_changes(
     """
     lake = Lake.for_job(spark, source, target)
     edits, log = lake.seed.read(STATUS_EDITS), lake.read(_LOG_WITH_EDITS)
-    versions = expand_status_changes(Model.from_lake(lake, as_of).incidents, edits)
-    unlanded = versions.join(log.dropna(subset="edit_id"), "edit_id", "left_anti")
+    versions = expand_status_changes(Model.from_lake(lake, as_of), edits)
+    unlanded = versions.join(log.where(F.col("edit_id").isNotNull()), "edit_id", "left_anti")
     numbered = number_rows(unlanded, ["edit_id"])
     if not numbered.isEmpty():
         last_seq = F.coalesce(log.agg(F.max("seq")).scalar(), F.lit(0))
@@ -86,12 +86,10 @@ def incident_change_feed(
     """
     lake = Lake.for_job(spark, source, target)
     key = INCIDENTS.table.key
-    landed = materialize(lake.seed.read_since(INCIDENTS.log, since).select(*key).distinct())
-
-    def open_incidents(log: DataFrame) -> DataFrame:
-        versions = lookup(log, landed, key, "left_semi")
-        return conform(versions, INCIDENTS, as_of).where(is_open())
-
-    old = open_incidents(lake.seed.read_before(INCIDENTS.log, since))
-    new = open_incidents(lake.seed.read(INCIDENTS.log))
+    later = lake.seed.read_since(INCIDENTS.log, since)
+    ids = materialize(later.select(*key).dropna().distinct())
+    history = lookup(lake.seed.read_before(INCIDENTS.log, since), ids, key, "left_semi")
+    earlier = materialize(current_versions(history, INCIDENTS, as_of))
+    old = earlier.where(is_open())
+    new = conform(earlier.unionByName(later), INCIDENTS, as_of).dropna(subset=key).where(is_open())
     return lake.save("open_incident_changes", change_feed(old, new, key))

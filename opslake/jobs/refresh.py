@@ -17,7 +17,7 @@ from opslake.operators.joins import lookup
 from opslake.operators.keyed import align_to_schema
 from opslake.plans import board, metrics
 from opslake.plans.conform import ops_mirror
-from opslake.runtime.scratch import materialize, materialized
+from opslake.runtime.scratch import materialize
 from opslake.runtime.threads import for_each, together
 from opslake.schema import (
     ACCOUNTS,
@@ -122,7 +122,7 @@ def incremental_board_refresh(
 
     touched = materialize(board.touched_incidents(model, changed))
     old_rows = lookup(lake.read(BOARD), touched, BOARD.key, "left_semi", match_nulls=True)
-    with board.narrowed_to(model, touched) as part:
+    with board.inputs_for(model, touched) as part:
         new_rows = materialize(board.dispatch_board(part))
     publishing.patch_board(lake, new_rows, touched, namespace)
     return copies_changed(old_rows, new_rows)
@@ -158,10 +158,9 @@ def append_batch(
         if versions.isEmpty():
             return
         lake.append(entity.log, versions)
-        with materialized(spark, publishing.newer_versions(lake, entity, versions, as_of)) as newer:
-            lake.upsert(entity.published, newer)
+        with publishing.merge_versions(lake, entity, versions, as_of) as changed:
             if entity is INCIDENTS:
-                lake.upsert(MIRROR, ops_mirror(newer))
+                lake.upsert(MIRROR, ops_mirror(changed))
 
     for_each(spark, land, batch)
     model = Model.from_lake(lake, as_of)

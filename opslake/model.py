@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opslake.clock import AS_OF
 from opslake.functions.times import naive_utc
+from opslake.operators import joins
 from opslake.plans.conform import conform
 from opslake.schema import (
     ACCOUNTS,
@@ -79,6 +80,12 @@ class Model:
         """This model with the stored rows of some tables swapped for others."""
         return Model(lambda spec: tables[spec] if spec in tables else self.stored(spec), self.as_of)
 
+    def narrowed_for(self, batch: DataFrame, *specs: TableSpec) -> Model:
+        """This model for looking up the keys in ``batch``; the named tables may lack all others."""
+        return self.with_tables(
+            {spec: joins.narrowed_for(batch, self.stored(spec), spec.key) for spec in specs}
+        )
+
     @property
     def accounts(self) -> DataFrame:
         return self.table(ACCOUNTS.table)

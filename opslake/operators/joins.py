@@ -42,25 +42,33 @@ def join_on(
     return left.join(right.withColumnsRenamed(other), same_key, how).drop(*other.values())
 
 
-def flag_matches(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str, *, match_nulls: bool = False
+def narrowed_for(
+    batch: DataFrame, table: DataFrame, keys: Sequence[str], *, match_nulls: bool = False
 ) -> DataFrame:
+    """``table``, or just its rows with a key in ``batch`` if those keys can be broadcast.
+
+    Spark cannot broadcast the kept side of an outer or anti join, so a small batch would shuffle
+    the whole of a large table. This filters the table as it is scanned.
+    """
+    wanted = batch.select(*keys)
+    if fits_broadcast(table) or not fits_broadcast(wanted):
+        return table
+    return join_on(table, F.broadcast(wanted.distinct()), keys, "semi", match_nulls=match_nulls)
+
+
+def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add column ``name`` to ``rows`` (one per key): whether the key occurs in ``others``."""
     present = others.select(*keys).distinct().withColumn(name, F.lit(True))
-    marked = join_on(rows, present, keys, "left", match_nulls=match_nulls)
+    marked = join_on(rows, present, keys, "left")
     return marked.select(*rows.columns, F.col(name).isNotNull().alias(name))
 
 
 def without_keys(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], *, match_nulls: bool = False
 ) -> DataFrame:
-    """The rows whose key does not occur in ``others``, for ``rows`` with one row per key.
-
-    This is an outer join because Spark would push an anti join below the deduplication that made
-    ``rows``, and then shuffle every version of a hot key to one task.
-    """
-    marked = flag_matches(rows, others, keys, "_taken", match_nulls=match_nulls)
-    return marked.where(~F.col("_taken")).drop("_taken")
+    """Those of ``rows`` (one per key) whose key does not occur in ``others``."""
+    taken = narrowed_for(rows, others.select(*keys), keys, match_nulls=match_nulls).distinct()
+    return join_on(rows, taken, keys, "left_anti", match_nulls=match_nulls).select(*rows.columns)
 
 
 def lookup(
@@ -78,8 +86,10 @@ def lookup(
     If ``rows`` are dear to compute, name the stored rows they are ``drawn_from``, and the keys
     are counted there instead.
     """
+    if fits_broadcast(index):
+        return join_on(rows, index, keys, how, match_nulls=match_nulls)
     counted = rows if drawn_from is None else drawn_from
-    hot = None if fits_broadcast(counted) or fits_broadcast(index) else hot_key_test(counted, keys)
+    hot = None if fits_broadcast(counted) else hot_key_test(counted, keys)
     if hot is None:
         return join_on(rows, index, keys, how, match_nulls=match_nulls)
     shuffled = join_on(rows.where(~hot), index.where(~hot), keys, how, match_nulls=match_nulls)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslake.operators.joins import join_on, without_keys
+from opslake.operators.joins import join_on, narrowed_for, without_keys
 from opslake.operators.ordering import top_per_group
 
 
@@ -50,6 +50,7 @@ def drop_stale(
     An update that is stored already is kept, so a retried batch selects the same rows again.
     """
     versions = stored.select(*keys, F.struct(*order).alias("_stored"))
+    versions = narrowed_for(updates, versions, keys, match_nulls=True)
     compared = join_on(updates, versions, keys, "left", match_nulls=True)
     is_fresh = F.col("_stored").isNull() | (F.struct(*order) >= F.col("_stored"))
     return compared.where(is_fresh).drop("_stored")

@@ -14,8 +14,14 @@ from opslake.runtime.session import estimated_bytes
 
 MAX_HOT_KEYS = 2000
 
-# Keys are counted in about this much data, however large the table is.
-PROBE_BYTES = 16 << 20
+# Frequencies are estimated from about this much stored data, however large the table is.
+PROBE_BYTES = 2 << 20
+
+
+def probe(rows: DataFrame) -> DataFrame:
+    """A random part of ``rows`` to estimate frequencies from. It must never feed a result."""
+    size = estimated_bytes(rows)
+    return rows.sample(PROBE_BYTES / size, seed=1) if size > PROBE_BYTES else rows
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -26,17 +32,11 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = min(2 * partitions, MAX_HOT_KEYS)
-    probe = rows.select(*keys)
-    size = estimated_bytes(probe)
-    if size > PROBE_BYTES:
-        probe = probe.sample(PROBE_BYTES / size, seed=1)
-
-    counts = probe.groupingSets([list(keys), []], *keys).agg(
-        F.count("*").alias("rows"), (F.grouping_id() > 0).alias("is_total")
-    )
+    groups = probe(rows.select(*keys)).groupingSets([list(keys), []], *keys)
+    counts = groups.agg(F.count("*").alias("rows"), (F.grouping_id() > 0).alias("is_total"))
     largest = counts.orderBy(F.desc("rows"), F.desc("is_total")).limit(shares).collect()
     hot = [key[: len(keys)] for key in largest[1:] if key.rows * shares > largest[0].rows]
-    return _is_among(keys, hot, dict(probe.dtypes)) if hot else None
+    return _is_among(keys, hot, dict(rows.dtypes)) if hot else None
 
 
 def _is_among(keys: Sequence[str], values: list[tuple], types: dict[str, str]) -> Column:

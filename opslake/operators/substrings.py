@@ -1,8 +1,8 @@
 """Match keywords against whole texts, literally, however many there are of each.
 
-A short list of keywords is tried on each text where it lies, with no shuffle. A long one goes
-through an n-gram index instead: a text can hold a keyword only if it holds each of the keyword's
-n-grams, so a keyword is tried only on the texts that an equi-join on its rarest one finds.
+Keywords are grouped by length. A small group is tried on each text where it lies, with no shuffle.
+A large one goes through an n-gram index: a text can hold a keyword only if it holds each of the
+keyword's n-grams, so a keyword is tried only on the texts that an equi-join on a rare one finds.
 """
 
 from __future__ import annotations
@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.operators.joins import join_on, lookup
+from opslake.operators.ordering import top_per_group
+from opslake.operators.skew import probe
 from opslake.runtime.scratch import materialize
 
-# About where trying every keyword on a text costs as much as indexing it.
+# About where trying every keyword of a group on a text costs as much as indexing the text.
 MAX_LISTED_KEYWORDS = 256
 
-# A keyword is looked up by n-grams of the greatest of these sizes, in bytes, that fits into it.
+# A keyword's group is the greatest of these n-gram sizes, in bytes, that fits into it.
 GRAM_SIZES = (1, 2, 4, 8)
 
 
@@ -35,44 +37,45 @@ def match_keywords(
 
     ``texts`` has one row per ``key``, and ``keywords`` a column ``keyword``. Case matters.
     """
-    keywords = keywords.select("keyword").where(F.col("keyword") != "").distinct()
-    listed = [keyword for (keyword,) in keywords.limit(max_listed + 1).collect()]
-    if len(listed) > max_listed:
-        texts = materialize(texts)
-        matches = _match_by_index(texts, key, columns, keywords)
-        return matches.unionByName(texts.withColumn("keyword", F.lit("")))
-    found = F.filter(F.lit(listed).cast("array<string>"), lambda word: _occurs(word, columns))
-    return texts.withColumn("keyword", F.explode(F.array_append(found, "")))
+    fitting = F.filter(F.lit(list(GRAM_SIZES)), lambda size: size <= F.octet_length("keyword"))
+    sized = keywords.select("keyword", F.array_max(fitting).alias("size")).dropna().distinct()
+    firsts = top_per_group(sized, ["size"], ["keyword"], max_listed + 1).collect()
+    large = sorted({row.size for row in firsts if row.position > max_listed})
+    listed = F.lit([row.keyword for row in firsts if row.size not in large]).cast("array<string>")
+
+    found = F.explode(F.array_append(F.filter(listed, lambda word: _occurs(word, columns)), ""))
+    if not large:
+        return texts.withColumn("keyword", found)
+    texts = materialize(texts)
+    candidates = _candidates(texts, key, columns, sized.where(F.col("size").isin(large)), large)
+    tried = join_on(texts, candidates, [key], match_nulls=True)
+    matches = tried.where(_occurs(F.col("keyword"), columns))
+    return matches.unionByName(texts.withColumn("keyword", found))
 
 
 def _occurs(keyword: Column, columns: Sequence[str]) -> Column:
     return reduce(operator.or_, (F.contains(column, keyword) for column in columns))
 
 
-def _match_by_index(
-    texts: DataFrame, key: str, columns: Sequence[str], keywords: DataFrame
+def _candidates(
+    texts: DataFrame, key: str, columns: Sequence[str], keywords: DataFrame, sizes: list[int]
 ) -> DataFrame:
-    keyword = F.col("keyword")
-    fitting = F.filter(F.lit(list(GRAM_SIZES)), lambda size: size <= F.octet_length(keyword))
-    sized = keywords.withColumn("size", F.array_max(fitting))
-    wanted = materialize(_with_grams(sized, keyword).distinct())
-    sizes = [size for (size,) in wanted.select("size").distinct().collect()]
-
-    sized = texts.withColumn("size", F.explode(F.lit(sizes)))
-    postings = _with_grams(sized, F.concat_ws(" ", *columns)).select(key, "gram")
-    spread = (
-        lookup(postings, materialize(wanted.select("gram").distinct()), ["gram"], "left_semi")
-        .groupBy("gram")
-        .agg(F.count("*").alias("places"))
-    )
-    # A gram that no text has gets a null count, which sorts first and leaves nothing to try.
+    """The pairs of text and keyword in which the text has the keyword's rarest n-gram.
+
+    Any n-gram of a keyword finds all its matches, so a probe is enough to tell which is rarest.
+    """
+
+    def grams_of(rows: DataFrame) -> DataFrame:
+        sized = rows.withColumn("size", F.explode(F.lit(sizes)))
+        return _with_grams(sized, F.concat_ws(" ", *columns)).select(key, "gram")
+
+    spread = grams_of(probe(texts)).groupBy("gram").agg(F.count("*").alias("places"))
     rarest = (
-        lookup(wanted, spread, ["gram"])
-        .groupBy(keyword)
+        lookup(materialize(_with_grams(keywords, F.col("keyword"))), spread, ["gram"])
+        .groupBy("keyword")
         .agg(F.min(F.struct("places", "gram"))["gram"].alias("gram"))
     )
-    candidates = postings.join(materialize(rarest), "gram").select(key, keyword).distinct()
-    return join_on(texts, candidates, [key], match_nulls=True).where(_occurs(keyword, columns))
+    return grams_of(texts).join(materialize(rarest), "gram").select(key, "keyword").distinct()
 
 
 def _with_grams(rows: DataFrame, text: Column) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions.text import empty_to_null, or_default
-from opslake.operators.joins import lookup
-from opslake.schema import CONSOLE_USER, TRIAGE_AGENT
+from opslake.operators.joins import lookup, without_keys
+from opslake.schema import AUDIT, CONSOLE_USER, TRIAGE_AGENT
 
 # The agent's tools, as the calls and the audit log name them.
 SEARCH_TOOL = "search_incidents"
@@ -75,7 +75,7 @@ def dispatch_entries(accepted: DataFrame) -> DataFrame:
 
 def new_entries(audit: DataFrame, entries: DataFrame) -> DataFrame:
     """The entries that the log does not hold yet."""
-    return entries.join(audit.select("audit_id"), "audit_id", "left_anti")
+    return without_keys(entries, audit, AUDIT.key)
 
 
 def assignment_coverage(bridge: DataFrame, audit: DataFrame) -> DataFrame:

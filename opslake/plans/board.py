@@ -63,7 +63,7 @@ def dispatch_board(model: Model) -> DataFrame:
 
 
 @contextmanager
-def narrowed_to(model: Model, incident_ids: DataFrame) -> Iterator[Model]:
+def inputs_for(model: Model, incident_ids: DataFrame) -> Iterator[Model]:
     """The part of ``model`` that the board rows of ``incident_ids`` are made from.
 
     All five inputs are cut down as they are scanned, before any is reduced to its current rows.

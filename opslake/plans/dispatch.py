@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from opslake.functions.codes import is_available
 from opslake.functions.text import empty_to_null, is_filled, or_default
 from opslake.model import Model
-from opslake.operators.joins import fan_out, lookup, without_keys
+from opslake.operators.joins import fan_out, lookup, narrowed_for, without_keys
 from opslake.operators.keyed import earliest_by_key, latest_by_key
 from opslake.plans.overlay import live
-from opslake.schema import BRIDGE, CONSOLE_USER, TRIAGE_AGENT
+from opslake.schema import (
+    BRIDGE,
+    CONSOLE_USER,
+    INCIDENTS,
+    MIRROR,
+    TECHNICIANS,
+    TRIAGE_AGENT,
+    WRITEBACK,
+)
 
 REQUEST_ORDER = ("requested_at", "request_id")
 
@@ -49,7 +57,8 @@ def named_in(requests: DataFrame, details: DataFrame, key: str) -> DataFrame:
 
 def dispatch_context(model: Model, requests: DataFrame) -> DataFrame:
     """The incident and the technician behind each request; all null, id too, where unknown."""
-    ids = requests.select("request_id", *BRIDGE.key)
+    ids = _stripped(requests).select("request_id", *BRIDGE.key)
+    model = model.narrowed_for(ids, INCIDENTS.table, MIRROR, WRITEBACK, TECHNICIANS.table)
     matched = _with_parties(ids, incident_details(model), technician_details(model))
     return matched.select("request_id", "incident.*", "technician.*")
 
@@ -59,6 +68,8 @@ def validate_dispatch(model: Model, requests: DataFrame) -> DataFrame:
 
     A busy technician or a closed incident does not stop a dispatch; another market does.
     """
+    requests = _stripped(requests)
+    model = model.narrowed_for(requests, INCIDENTS.table, TECHNICIANS.table)
     incidents = model.incidents.select("incident_id", "market")
     technicians = model.technicians.select("technician_id", "market", "status")
     matched = _with_parties(requests, incidents, technicians)
@@ -90,7 +101,8 @@ def confirmed_rows(bridge: DataFrame, approved: DataFrame) -> DataFrame:
     """The bridge rows of the approved pairs once confirmed: as many as before, at least one."""
     last_asked = latest_by_key(approved, BRIDGE.key, REQUEST_ORDER)
     confirmed = _assignments(last_asked, "CONFIRMED", CONSOLE_USER)
-    return fan_out(confirmed, bridge.select(*BRIDGE.key), BRIDGE.key)
+    held = narrowed_for(approved, bridge.select(*BRIDGE.key), BRIDGE.key)
+    return fan_out(confirmed, held, BRIDGE.key)
 
 
 def dispatched_rows(approved: DataFrame) -> DataFrame:
@@ -124,9 +136,8 @@ def _assignments(requests: DataFrame, status: str, default_author: str) -> DataF
 
 def _with_parties(requests: DataFrame, incidents: DataFrame, technicians: DataFrame) -> DataFrame:
     """Each request once, with structs ``incident`` and ``technician`` that are null if unknown."""
-    stripped = _stripped(requests)
-    matched = stripped.distinct()
+    matched = requests.distinct()
     for party, rows in {"incident": incidents, "technician": technicians}.items():
         index = rows.select(f"{party}_id", F.struct("*").alias(party))
-        matched = lookup(matched, index, [f"{party}_id"], drawn_from=stripped)
+        matched = lookup(matched, index, [f"{party}_id"], drawn_from=requests)
     return matched

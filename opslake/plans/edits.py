@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions.text import is_filled, or_default
-from opslake.operators.joins import lookup
+from opslake.model import Model
+from opslake.operators.joins import lookup, narrowed_for
 from opslake.operators.keyed import latest_by_key, updated_rows
 from opslake.schema import CONSOLE_USER, INCIDENTS, TRIAGE_AGENT, UNDISPATCHED_STATUSES
 
@@ -59,7 +60,7 @@ def agent_status_rows(mirror: DataFrame, edits: DataFrame) -> DataFrame:
     )
     stored = mirror.selectExpr("incident_id", "assigned_technician_id", "ops_notes", "true AS held")
     return (
-        per_incident.join(stored, "incident_id", "left")
+        per_incident.join(narrowed_for(edits, stored, ["incident_id"]), "incident_id", "left")
         .where(F.col("held") | F.col("new_notes").isNotNull())
         .select(
             "incident_id",
@@ -84,12 +85,13 @@ def reassigned_rows(mirror: DataFrame, edits: DataFrame) -> DataFrame:
     return updated_rows(mirror, updates, ["incident_id"])
 
 
-def expand_status_changes(incidents: DataFrame, edits: DataFrame) -> DataFrame:
+def expand_status_changes(model: Model, edits: DataFrame) -> DataFrame:
     """A whole new version per edit of an incident that has not been dispatched yet.
 
     Every edit is judged against the state before the batch. A technician already assigned stays.
     """
-    changeable = incidents.where(F.col("status").isin(*UNDISPATCHED_STATUSES))
+    edited = model.narrowed_for(edits, INCIDENTS.table).incidents
+    changeable = edited.where(F.col("status").isin(*UNDISPATCHED_STATUSES))
     unchanged = changeable.drop("status", "ops_notes", "resolved_at", "updated_at")
     changes = accepted_edits(edits).drop("edited_by").distinct()
     versions = lookup(changes, unchanged, ["incident_id"], "inner", drawn_from=edits).withColumns(

@@ -175,7 +175,7 @@ def _sign_off(name: str, counts: DataFrame, tolerance_pct: float = 0.0) -> DataF
 
 
 def _values(model: Model, key: ForeignKey) -> DataFrame:
-    child, parent = model.table(key.child), model.table(key.parent)
+    child, parent = model.table(key.child), model.stored(key.parent)
     return checks.foreign_key_values(child, key.column, parent, *key.parent.key)
 
 

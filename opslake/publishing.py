@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -62,12 +63,19 @@ def publish_entities(
     for_each(lake.spark, publish, entities)
 
 
-def newer_versions(lake: Lake, entity: Entity, versions: DataFrame, as_of: datetime) -> DataFrame:
-    """The rows that newly landed ``versions`` put into the published table."""
+@contextmanager
+def merge_versions(
+    lake: Lake, entity: Entity, versions: DataFrame, as_of: datetime
+) -> Iterator[DataFrame]:
+    """Merge newly landed ``versions`` into the published table, and lend out the rows that won."""
     newest = current_versions(versions, entity, as_of)
     if not lake.has(entity.published):
-        return newest
-    return drop_stale(newest, lake.read(entity.published), entity.table.key, VERSION_ORDER)
+        yield lake.replace(entity.published, newest)
+        return
+    fresh = drop_stale(newest, lake.read(entity.published), entity.table.key, VERSION_ORDER)
+    with materialized(lake.spark, fresh) as changed:
+        lake.upsert(entity.published, changed)
+        yield changed
 
 
 def update_derived_mirror(lake: Lake, incidents: DataFrame) -> None:

@@ -15,8 +15,8 @@ from opslake.schema import BRIDGE, DISPATCH_REQUESTS
 def validate_dispatch(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """A verdict for each dispatch request, and a warning where the technician is not available."""
     model = Model.open(spark, source, as_of)
-    verdicts = dispatch.validate_dispatch(model, model.table(DISPATCH_REQUESTS))
-    return verdicts.select("request_id", *BRIDGE.key, "verdict", "warning")
+    requests = model.table(DISPATCH_REQUESTS).select("request_id", *BRIDGE.key)
+    return dispatch.validate_dispatch(model, requests)
 
 
 def lookup_dispatch_context(

@@ -13,7 +13,6 @@ from opslake import publishing
 from opslake.clock import AS_OF
 from opslake.model import Model
 from opslake.plans import board, edits, metrics
-from opslake.runtime.scratch import materialized
 from opslake.runtime.threads import together
 from opslake.schema import (
     ACCOUNTS,
@@ -102,7 +101,7 @@ def stream_kpi_refresh(
     def update_board(model: Model, changed: DataFrame) -> None:
         if lake.has(BOARD):
             ids = changed.select("incident_id")
-            with board.narrowed_to(model.with_tables({INCIDENTS.table: changed}), ids) as part:
+            with board.inputs_for(model.with_tables({INCIDENTS.table: changed}), ids) as part:
                 publishing.patch_board(lake, board.dispatch_board(part), ids, namespace)
         else:
             publishing.rebuild_board(lake, model, namespace)
@@ -138,9 +137,7 @@ def _merge_incidents(
     """The published table is its own state: a batch is compared with its version columns only."""
 
     def on_batch(versions: DataFrame, _batch_id: int) -> None:
-        newer = publishing.newer_versions(lake, INCIDENTS, versions, as_of)
-        with materialized(lake.spark, newer) as changed:
-            lake.upsert(INCIDENTS.published, changed)
+        with publishing.merge_versions(lake, INCIDENTS, versions, as_of) as changed:
             publishing.update_derived_mirror(lake, changed)
             if propagate:
                 propagate(changed)

@@ -5,7 +5,10 @@ import re
 import pytest
 
 from opslake import jobs, reports
-from tests.support import physical_plan
+from opslake.runtime.session import configured
+from tests.support import assert_matches_sql, physical_plan
+
+INCIDENT_LOG_SCAN = r"FileScan parquet \[incident_id[^\]]*seq"
 
 
 def final_plan(rows) -> str:
@@ -33,8 +36,16 @@ def test_long_texts_are_not_read_unless_needed(cluster, odd, report):
     [reports.ops_dashboard, reports.analytics_dashboard, reports.affected_accounts_estimate],
 )
 def test_panels_share_one_scan_of_the_incident_log(cluster, odd, report):
-    scans = re.findall(r"FileScan parquet \[incident_id[^\]]*seq", final_plan(report(cluster, odd)))
-    assert len(scans) == 1
+    assert len(re.findall(INCIDENT_LOG_SCAN, final_plan(report(cluster, odd)))) == 1
+
+
+def test_a_small_batch_filters_a_large_log_before_any_shuffle(spark, data_dir):
+    source = data_dir / "sf0.1"
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        verdicts = reports.validate_dispatch(spark, str(source))
+        assert_matches_sql(verdicts, "validate_dispatch", source)
+    above_the_scan = re.split(INCIDENT_LOG_SCAN, final_plan(verdicts))[0]
+    assert "LeftSemi" in above_the_scan.split("Exchange")[-1]
 
 
 def test_short_lists_are_taken_without_a_full_sort(cluster, odd):
