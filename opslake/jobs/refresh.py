@@ -21,6 +21,7 @@ from opslake.runtime.scratch import materialize
 from opslake.runtime.threads import for_each, together
 from opslake.schema import (
     ACCOUNTS,
+    AUDIT,
     BOARD,
     BRIDGE,
     ENTITIES,
@@ -28,6 +29,7 @@ from opslake.schema import (
     MIRROR,
     STATE_TABLES,
     TECHNICIANS,
+    WRITEBACK,
     Entity,
     TableSpec,
 )
@@ -58,9 +60,11 @@ def refresh_lake(
 ) -> DataFrame:
     """The full refresh: all table layers, then both replicas, the board and the metric views.
 
-    Returns one row with the four headline figures and the size of the board.
+    The first one also takes over the source's bridge, writeback and audit log, so that the target
+    holds the whole model. Returns one row with the headline figures and the size of the board.
     """
     lake = Lake.for_job(spark, source, target)
+    for_each(spark, lake.create, [BRIDGE, WRITEBACK, AUDIT])
     publishing.build_layers(lake.seed, lake, as_of)
     model = Model.from_lake(lake, as_of)
     _refresh_consumers(lake, model, store, namespace)

@@ -21,6 +21,7 @@ from opslake.schema import (
     INCIDENTS,
     MODEL_TABLES,
     STATE_TABLES,
+    WRITEBACK,
     Entity,
 )
 from opslake.sources import catalog, exports
@@ -66,8 +67,12 @@ def semantic_setup(
     Lands the exports and then runs :func:`refresh_lake`, whose headline figures it returns.
     """
     lake = Lake.for_job(spark, source, target)
-    _land_exports(lake, as_of)
-    lake.replace(BRIDGE, lake.seed.read(BRIDGE))
+    together(
+        spark,
+        lambda: _land_exports(lake, as_of),
+        lambda: lake.replace(BRIDGE, lake.seed.read(BRIDGE)),
+        lambda: for_each(spark, lake.create, [WRITEBACK, AUDIT]),
+    )
     return refresh_lake(spark, lake.root, lake.root, as_of=as_of, store=store, namespace=namespace)
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.operators.skew import hot_key_test
@@ -99,22 +99,21 @@ def lookup(
 
 
 def fan_out(
-    parents: DataFrame,
-    children: DataFrame,
-    keys: Sequence[str],
-    *,
-    child_keys: DataFrame | None = None,
+    parents: DataFrame, children: DataFrame, keys: Sequence[str], hot: Column | None
 ) -> DataFrame:
     """Each parent once per child, and once with nulls if it has none. Parents are unique by key.
 
-    If ``children`` are dear to compute, ``child_keys`` may name stored rows with exactly their
-    keys, which are then counted instead.
+    ``hot`` is the :func:`hot_parent_test` of ``children``, or of other rows with just their keys.
     """
-    counted = (children if child_keys is None else child_keys).dropna(subset=list(keys))
-    hot = None if fits_broadcast(counted) else hot_key_test(counted, keys)
     if hot is None:
         return join_on(parents, children, keys, "left")
     shuffled = join_on(parents.where(~hot), children.where(~hot), keys, "left")
     # A hot key has children by definition, so an inner join loses no parent.
     in_place = join_on(children.where(hot), F.broadcast(parents.where(hot)), keys)
     return shuffled.unionByName(in_place)
+
+
+def hot_parent_test(children: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the keys with too many ``children`` for one task, or None if there are none."""
+    keyed = children.dropna(subset=list(keys))
+    return None if fits_broadcast(keyed) else hot_key_test(keyed, keys)

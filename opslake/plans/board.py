@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from opslake.functions.codes import is_active_assignment
 from opslake.model import Model
-from opslake.operators.joins import fan_out, lookup, union_all
+from opslake.operators.joins import fan_out, hot_parent_test, lookup, union_all
 from opslake.plans.overlay import mirrored
 from opslake.runtime.scratch import materialized
 from opslake.schema import ACCOUNTS, BOARD, BRIDGE, INCIDENTS, MIRROR, TECHNICIANS, TableSpec
@@ -41,19 +41,17 @@ def board_rows(incidents: DataFrame, model: Model) -> DataFrame:
     accounts = model.accounts.selectExpr(
         f"account_id AS {_ACCOUNT}", "account_name", "tier AS account_tier"
     )
-    active = model.bridge.where(is_active_assignment())
-    assigned = fan_out(incidents, assignments, ["incident_id"], child_keys=active)
-    # Accounts come last, because the joins before them all share the incidents' partitioning.
-    # The null-safe join gets shuffles of its own, so adaptive execution can still split an
-    # account that is hot only through one incident's many assignments.
-    rows = lookup(
-        assigned.dropna(subset=_ACCOUNT),
-        accounts.dropna(subset=_ACCOUNT),
-        [_ACCOUNT],
-        "inner",
-        match_nulls=True,
-        drawn_from=model.stored(INCIDENTS.table),
-    )
+
+    def with_accounts(rows: DataFrame) -> DataFrame:
+        return lookup(rows, accounts, [_ACCOUNT], "inner", drawn_from=model.stored(INCIDENTS.table))
+
+    crowded = hot_parent_test(model.bridge.where(is_active_assignment()), BOARD.key)
+    if crowded is None:
+        # Assignments first: they join on the partitioning that the incidents already have.
+        rows = with_accounts(incidents.join(assignments, "incident_id", "left"))
+    else:
+        # Accounts first: all the rows of a crowded incident would otherwise meet at its account.
+        rows = fan_out(with_accounts(incidents), assignments, BOARD.key, crowded)
     return rows.withColumnRenamed("status", "incident_status").select(*BOARD.columns)
 
 

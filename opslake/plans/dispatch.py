@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opslake.functions.codes import is_available
 from opslake.functions.text import empty_to_null, is_filled, or_default
 from opslake.model import Model
-from opslake.operators.joins import fan_out, lookup, narrowed_for, without_keys
+from opslake.operators.joins import fan_out, hot_parent_test, lookup, narrowed_for, without_keys
 from opslake.operators.keyed import earliest_by_key, latest_by_key
 from opslake.plans.overlay import live
 from opslake.schema import (
@@ -102,7 +102,7 @@ def confirmed_rows(bridge: DataFrame, approved: DataFrame) -> DataFrame:
     last_asked = latest_by_key(approved, BRIDGE.key, REQUEST_ORDER)
     confirmed = _assignments(last_asked, "CONFIRMED", CONSOLE_USER)
     held = narrowed_for(approved, bridge.select(*BRIDGE.key), BRIDGE.key)
-    return fan_out(confirmed, held, BRIDGE.key)
+    return fan_out(confirmed, held, BRIDGE.key, hot_parent_test(held, BRIDGE.key))
 
 
 def dispatched_rows(approved: DataFrame) -> DataFrame:

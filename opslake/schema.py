@@ -44,7 +44,8 @@ class TableSpec:
     """A table's name and declared columns.
 
     ``key`` is what changes to the table are addressed by, and ``clock`` the column that tells
-    when a row was written. An ``optional`` table reads as empty until it is first written.
+    when a row was written. An ``optional`` table reads as empty until it is first written. A
+    ``fed`` table is one that other systems may deliver more files to at any time.
     """
 
     name: str
@@ -52,6 +53,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     clock: str | None = None
     optional: bool = False
+    fed: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -92,12 +94,12 @@ class Entity:
     @cached_property
     def log(self) -> TableSpec:
         """The landing log. Only rows loaded from an export file have a ``file_id``."""
-        return replace(self.published, name=f"raw_{self.feed}", clock="landed_at")
+        return replace(self.published, name=f"raw_{self.feed}", clock="landed_at", fed=True)
 
     @cached_property
     def ingested(self) -> TableSpec:
         """The raw layer: the lake's own copy of the log, stamped with the ingestion time."""
-        return replace(self.log.plus(ingested_at=TIME), name=f"ingested_{self.feed}")
+        return replace(self.published.plus(ingested_at=TIME), name=f"ingested_{self.feed}")
 
     @cached_property
     def staged(self) -> TableSpec:

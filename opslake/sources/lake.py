@@ -88,6 +88,7 @@ class Lake:
         if self.seed is not None:
             return self.seed.read(spec)
         if spec.optional:
+            log.info("There is no table %s in %s, so it counts as empty", spec.name, self.root)
             return empty_table(self.spark, spec)
         raise FileNotFoundError(f"There is no table {spec.name} in {self.root}.")
 
@@ -106,6 +107,8 @@ class Lake:
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
+        if spec.fed and self._delivered(spec):
+            raise ValueError(f"A feed delivers {spec.name} to {self.root}; choose another target.")
         return self._scan(spec, [self._write(spec, rows, self._next_version(spec), "full")])
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
@@ -135,12 +138,12 @@ class Lake:
 
     def layout(self, spec: TableSpec) -> Layout:
         """The folders that hold the table's present rows."""
-        delivered = self.path(f"{spec.name}.parquet")
-        layout = Layout([delivered] if files.exists(self.spark, delivered) else [])
+        delivered = self._delivered(spec)
+        layout = Layout(list(delivered))
         for marker in files.glob(self.spark, self.path(spec.name, "[0-9]*-*", "_SUCCESS")):
             folder = posixpath.dirname(marker)
             if folder.endswith("-full"):
-                layout = Layout([folder])
+                layout = Layout([*delivered, folder] if spec.fed else [folder])
             else:
                 (layout.patches if folder.endswith("-patch") else layout.plain).append(folder)
         return layout
@@ -150,6 +153,10 @@ class Lake:
         full = [folder for folder in self.layout(spec).plain if folder.endswith("-full")]
         return [folder for folder in self._folders(spec) if full and folder < full[0]]
 
+    def _delivered(self, spec: TableSpec) -> list[str]:
+        path = self.path(f"{spec.name}.parquet")
+        return [path] if files.exists(self.spark, path) else []
+
     def _folders(self, spec: TableSpec) -> list[str]:
         return files.glob(self.spark, self.path(spec.name, "[0-9]*-*"))
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from opslake.runtime.scratch import materialized
@@ -47,13 +47,11 @@ def read_stream(lake: Lake, spec: TableSpec, pace: Pace) -> DataFrame:
 
 def run(writer: DataStreamWriter, lake: Lake, name: str, pace: Pace) -> None:
     """Run a streaming query to its end, resuming from its checkpoint in ``lake``."""
-    spark = lake.spark
     if pace.every is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.every.total_seconds()} seconds")
-    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
-    with configured(spark, settings):
+    with configured(lake.spark, _missing_settings(lake.spark)):
         query = writer.option("checkpointLocation", lake.path("_checkpoints", name)).start()
     try:
         query.awaitTermination()
@@ -74,3 +72,13 @@ def run_updates(
             apply(stored)
 
     run(totals.writeStream.outputMode("update").foreachBatch(on_batch), lake, name, pace)
+
+
+def _missing_settings(spark: SparkSession) -> dict[str, str]:
+    """Our settings for stream state, where the session has none of its own."""
+    settings = dict(_STATE_SETTINGS)
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        # Each shuffle partition gets a state store, and Spark's 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}

@@ -89,6 +89,12 @@ def test_a_refresh_publishes_nothing_until_all_is_staged(spark, odd, lake):
     assert_matches_sql(lake.read(MIRROR), "ops_mirror", odd)
 
 
+def test_a_refreshed_lake_answers_reports_without_its_source(spark, odd, target):
+    jobs.refresh_lake(spark, odd, target)
+    for report in (reports.technician_utilization, reports.assignment_audit_coverage):
+        assert_matches_sql(report(spark, target), report.__name__, odd)
+
+
 def test_readers_keep_the_old_board_until_the_new_one_is_complete(spark, deliver, lake):
     source = deliver(small_carrier.tables())
     jobs.refresh_dispatch_board(spark, source, lake.root, namespace="dispatching")

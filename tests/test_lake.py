@@ -1,5 +1,6 @@
 """Lake tables, their names in the catalog, and scratch space."""
 
+from dataclasses import replace
 from datetime import datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
@@ -94,6 +95,16 @@ def test_a_job_starts_from_the_source_and_leaves_it_alone(spark, deliver, target
     assert bag(Lake(spark, source).read(NOTES)) == bag([("a", "delivered")])
 
 
+def test_files_that_a_feed_delivers_are_never_hidden(spark, deliver, notes):
+    feed = replace(NOTES, fed=True)
+    lake = Lake(spark, deliver({}))
+    lake.replace(feed, notes(("a", "loaded")))
+    deliver({feed: [{"key": "b", "note": "delivered"}]})
+    with pytest.raises(ValueError, match="another target"):
+        lake.replace(feed, notes())
+    assert bag(lake.read(feed)) == bag([("a", "loaded"), ("b", "delivered")])
+
+
 def test_only_optional_tables_may_be_missing(spark, lake, tmp_path):
     assert lake.read(WRITEBACK).dtypes == list(WRITEBACK.types.items())
     with pytest.raises(FileNotFoundError, match="notes"):

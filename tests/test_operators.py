@@ -61,7 +61,8 @@ def test_lookup_equals_a_plain_join(cluster, keys, how, match_nulls):
 def test_fan_out_keeps_childless_parents_and_repeated_children(cluster):
     children = frame(cluster, "key string, child bigint", [(key, 1) for key in skewed_keys(300)])
     parents = frame(cluster, "key string", [("hot",), ("k3",), ("childless",), (None,)])
-    assert bag(joins.fan_out(parents, children, ["key"])) == bag(
+    hot = joins.hot_parent_test(children, ["key"])
+    assert bag(joins.fan_out(parents, children, ["key"], hot)) == bag(
         parents.join(children, "key", "left")
     )
 
@@ -77,7 +78,8 @@ def test_no_task_gets_the_rows_of_a_hot_key(cluster):
     with configured(cluster, MANY_SLICES):
         assert largest_share(rows.join(index, "key")) > 1 / 3
         assert largest_share(joins.lookup(rows, index, ["key"])) < 0.1
-        assert largest_share(joins.fan_out(index, rows, ["key"])) < 0.1
+        hot = joins.hot_parent_test(rows, ["key"])
+        assert largest_share(joins.fan_out(index, rows, ["key"], hot)) < 0.1
 
 
 def test_numbering_runs_on_across_slices(cluster):

@@ -1,11 +1,14 @@
 """The shapes of plan that make the reports hold up on large tables."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from opslake import jobs, reports
 from opslake.runtime.session import configured
+from opslake.schema import ACCOUNTS, BRIDGE, INCIDENTS, TECHNICIANS
+from tests.small_carrier import account, assignment, incident, technician
 from tests.support import assert_matches_sql, physical_plan
 
 INCIDENT_LOG_SCAN = r"FileScan parquet \[incident_id[^\]]*seq"
@@ -48,6 +51,21 @@ def test_a_small_batch_filters_a_large_log_before_any_shuffle(spark, data_dir):
     assert "LeftSemi" in above_the_scan.split("Exchange")[-1]
 
 
+def test_the_board_rows_of_a_crowded_incident_are_spread_over_tasks(cluster, deliver):
+    numbers = range(100)
+    source = deliver(
+        {
+            ACCOUNTS.log: [account(f"A{n}") for n in numbers],
+            INCIDENTS.log: [incident(f"I{n}", f"A{n}") for n in numbers],
+            TECHNICIANS.log: [technician(f"T{n}") for n in numbers],
+            BRIDGE: [assignment("I0", f"T{n}") for n in range(901)],
+        }
+    )
+    rows = reports.dispatch_board(cluster, source).selectExpr("spark_partition_id()", "*").collect()
+    assert len(rows) == 1000
+    assert max(Counter(row[0] for row in rows).values()) < 300
+
+
 def test_short_lists_are_taken_without_a_full_sort(cluster, odd):
     plan = physical_plan(reports.recent_audit(cluster, odd))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan

@@ -75,6 +75,14 @@ def test_a_stream_carries_on_from_a_full_refresh(spark, deliver, target):
     assert streaming.stream_kpi_refresh(spark, source, target).collect() == [(4, 1, 3, 5, 5)]
 
 
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, carrier, target):
+    settings = spark.conf.getAll
+    streaming.stream_rule_monitor(spark, carrier, target)
+    (first_batch,) = Path(target).glob("_checkpoints/*/offsets/0")
+    assert "RocksDBStateStoreProvider" in first_batch.read_text()
+    assert spark.conf.getAll == settings
+
+
 def test_a_late_alarm_joins_two_bursts(spark, deliver, target):
     def bursts_after(*times: str) -> list:
         alarms = [incident(time, opened_at=at(f"06-05 {time}")) for time in times]
