@@ -111,7 +111,10 @@ def incremental_board_refresh(
     """Rework only the board rows that changes from ``since`` on can have touched.
 
     The stored board must be no older than ``since``; if there is none, it is first built as it
-    stood then. Returns each board row whose number of copies changed, with ``copies_change``.
+    stood then. Changes are found by the times in the rows, so one that is backdated in the bridge
+    or the mirror waits for the next full refresh.
+
+    Returns each board row whose number of copies changed, with ``copies_change``.
     """
     lake = Lake.for_job(spark, source, target)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslake.operators.joins import lookup
-from opslake.runtime.scratch import materialize
+from opslake.runtime.scratch import iterate
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,10 +21,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
-    links = materialize(links.where(F.col("node") != F.col("neighbour")).distinct())
-    while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links), links))
-    return links.withColumnRenamed("neighbour", "component")
+    links = links.where(F.col("node") != F.col("neighbour")).distinct()
+    stars = iterate(links, lambda stored: _small_star(_large_star(stored), stored), _all_stars)
+    return stars.withColumnRenamed("neighbour", "component")
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
@@ -40,7 +39,10 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 
 def _small_star(links: DataFrame, stored: DataFrame) -> DataFrame:
-    """Tie each node and its lesser neighbours to the least of them."""
+    """Tie each node and its lesser neighbours to the least of them.
+
+    ``stored`` are the links before the large-star step, which leaves their ``node`` as it is.
+    """
     to_least = F.col("neighbour") == F.col("least")
     tied = F.when(to_least, F.col("node")).otherwise(F.col("neighbour"))
     moved = lookup(links, _least_neighbours(links), ["node"], "inner", drawn_from=stored)

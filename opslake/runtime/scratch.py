@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +52,21 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         files.remove(spark, folder)
 
 
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply ``step`` until ``done``. Each state is materialized, and only the last one is kept."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    state = _write_and_read(spark, rows, folder)
+    while not done(state):
+        spent, folder = folder, new_folder(spark, "scratch")
+        state = _write_and_read(spark, step(state), folder)
+        files.remove(spark, spent)
+    files.remove_at_exit(spark, folder)
+    return state
+
+
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

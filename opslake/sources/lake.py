@@ -18,6 +18,7 @@ import logging
 import posixpath
 from dataclasses import dataclass, field
 from datetime import datetime
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,7 +182,11 @@ class Lake:
         self._write(_patch_spec(spec), patch, version, "patch")
 
     def _scan(self, spec: TableSpec, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(spec.ddl).parquet(*folders).selectExpr(*spec.columns)
+        """A delivery is scanned apart from our own folders, since it may be partitioned."""
+        return union_all(
+            self.spark.read.schema(spec.ddl).parquet(*paths).selectExpr(*spec.columns)
+            for _, paths in groupby(folders, lambda folder: folder.endswith(".parquet"))
+        )
 
     def _patched(self, spec: TableSpec, layout: Layout) -> DataFrame:
         patches = self._scan(_patch_spec(spec), layout.patches)

@@ -105,6 +105,14 @@ def test_files_that_a_feed_delivers_are_never_hidden(spark, deliver, notes):
     assert bag(lake.read(feed)) == bag([("a", "loaded"), ("b", "delivered")])
 
 
+def test_a_partitioned_delivery_can_be_appended_to(spark, tmp_path, notes):
+    delivered = pa.table({"key": ["a", "b"], "note": ["1", "2"], "day": [1, 2]})
+    pq.write_to_dataset(delivered, tmp_path / "notes.parquet", partition_cols=["day"])
+    lake = Lake(spark, str(tmp_path))
+    lake.append(NOTES, notes(("c", "3")))
+    assert bag(lake.read(NOTES)) == bag([("a", "1"), ("b", "2"), ("c", "3")])
+
+
 def test_only_optional_tables_may_be_missing(spark, lake, tmp_path):
     assert lake.read(WRITEBACK).dtypes == list(WRITEBACK.types.items())
     with pytest.raises(FileNotFoundError, match="notes"):
