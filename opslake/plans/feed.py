@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from opslake.functions.codes import is_p1, obeys
 from opslake.functions.times import hour_start
+from opslake.operators.copies import distinct_rows
 from opslake.plans.conform import clean
 from opslake.schema import INCIDENTS
 
@@ -48,7 +49,7 @@ def hourly_intake(log: DataFrame) -> DataFrame:
             "incident_id",
             F.explode(votes).alias("as_p1"),
         )
-        .distinct()
+        .transform(distinct_rows)
         .groupBy("hour_start", "market")
         .agg(
             F.count_if(~F.col("as_p1")).alias("incidents"),
@@ -62,7 +63,7 @@ def alarm_hours(log: DataFrame) -> DataFrame:
 
     An alarm is a distinct account, incident and opening time.
     """
-    alarms = log.select("customer_account_id", "incident_id", "opened_at").dropna().distinct()
+    alarms = distinct_rows(log.select("customer_account_id", "incident_id", "opened_at").dropna())
     hour = hour_start(F.col("opened_at")).alias("hour_start")
     return alarms.groupBy("customer_account_id", hour).agg(
         F.min("opened_at").alias("first_opened_at"),

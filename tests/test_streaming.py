@@ -9,9 +9,10 @@ from pathlib import Path
 import pytest
 
 from opslake import Lake, jobs, reports, streaming
+from opslake.operators.copies import distinct_rows
 from opslake.schema import BOARD, INCIDENTS, STATUS_EDITS, WRITEBACK
 from opslake.sources.store import store_or_stand_in
-from opslake.streaming.runner import Pace
+from opslake.streaming.runner import Pace, read_stream
 from tests import odd_tables, small_carrier
 from tests.small_carrier import NOON, at, edit, incident
 from tests.support import assert_matches_sql, bag, stopped_at
@@ -83,6 +84,17 @@ def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, carrier, t
     assert spark.conf.getAll == settings
 
 
+def test_copies_of_one_row_are_thinned_before_they_reach_its_state(spark, deliver, target):
+    source = deliver({INCIDENTS.log: [incident("flapping")] * 5000 + [incident(None)]})
+    ids = read_stream(Lake(spark, source), INCIDENTS.log, FILE_BY_FILE).select("incident_id")
+    writer = distinct_rows(ids).writeStream.format("noop").option("checkpointLocation", target)
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.numRowsTotal == 2
+    assert state.customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_a_late_alarm_joins_two_bursts(spark, deliver, target):
     def bursts_after(*times: str) -> list:
         alarms = [incident(time, opened_at=at(f"06-05 {time}")) for time in times]
