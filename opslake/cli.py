@@ -99,6 +99,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, default=now, help="default: now", **_OPTION_TYPES["datetime"])
     elif parameter.name == "since":
         command.add_argument(flag, required=True, help="last refresh", **_OPTION_TYPES["datetime"])
+    elif parameter.name == "target":
+        required = parameter.default is parameter.empty
+        command.add_argument(flag, required=required, help="lake to write to; without it, a trial")
     elif parameter.name == "store":
         command.add_argument(flag, metavar="JDBC_URL", help="default: tables in the lake")
     elif parameter.name == "pace":

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslake.operators.joins import join_on, narrowed_for, without_keys
+from opslake.operators.joins import join_on, lookup, narrowed_for, without_keys
 from opslake.operators.ordering import top_per_group
 
 
@@ -63,7 +63,7 @@ def upsert(
     replaced = rows.select(*keys)
     if removed is not None:
         replaced = replaced.unionByName(removed.select(*keys))
-    kept = join_on(table, replaced.distinct(), keys, "left_anti", match_nulls=True)
+    kept = lookup(table, replaced.distinct(), keys, "left_anti", match_nulls=True)
     return kept.unionByName(rows)
 
 

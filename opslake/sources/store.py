@@ -18,7 +18,6 @@ from opslake.operators.joins import union_all
 from opslake.operators.keyed import align_to_schema
 from opslake.schema import TableSpec
 from opslake.sources.lake import Lake
-from opslake.sources.rows import empty_table
 
 KEY_TYPE = "VARCHAR(255)"
 STAND_IN_FOLDER = "replicas"
@@ -85,7 +84,8 @@ class JdbcStore:
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
         with self._staged(spec, rows) as staging:
-            self._execute(f"DELETE FROM {_quote(spec.name)}", _insert_from(staging, spec))
+            clear = f"DELETE FROM {_quote(spec.name)}"
+            self._apply(spec, staging, clear, _insert_from(staging, spec))
         return self.read(spec)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
@@ -93,36 +93,29 @@ class JdbcStore:
         table, key = _quote(spec.name), _quote(*spec.key)
         with self._staged(spec, rows) as staging:
             taken = f"SELECT 1 FROM {table} WHERE {table}.{key} = {staging}.{key}"
-            self._execute(f"{_insert_from(staging, spec)} WHERE NOT EXISTS ({taken})")
+            self._apply(spec, staging, f"{_insert_from(staging, spec)} WHERE NOT EXISTS ({taken})")
 
     def upsert(self, spec: TableSpec, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Insert or overwrite ``rows``, and delete the other keys that are ``removed``."""
         table, key = _quote(spec.name), _quote(*spec.key)
         with self._staged(spec, rows, removed) as staging:
-            self._execute(
-                f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {staging})",
-                _insert_from(staging, spec),
-            )
-
-    def _create(self, spec: TableSpec) -> None:
-        table, key = _quote(spec.name), _quote(*spec.key)
-        self._create_like(spec.name, spec, empty_table(self.spark, spec))
-        self._execute(
-            f"ALTER TABLE {table} ALTER COLUMN {key} SET NOT NULL",
-            f"ALTER TABLE {table} ADD PRIMARY KEY ({key})",
-        )
+            clear = f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {staging})"
+            self._apply(spec, staging, clear, _insert_from(staging, spec))
 
     @contextmanager
     def _staged(
         self, spec: TableSpec, rows: DataFrame, removed: DataFrame | None = None
     ) -> Iterator[str]:
-        if not self.has(spec):
-            self._create(spec)
+        """A new table with the rows, in the column types that Spark picks for this database."""
+        (key,) = spec.key
         parts = [align_to_schema(rows, spec.types).withColumn("live", F.lit(1))]
         if removed is not None:
-            parts.append(removed.select(*spec.key, F.lit(0).alias("live")))
-        staged = union_all(parts).repartition(self.connections, *spec.key)
-        staging = self._create_like(f"staging_{uuid.uuid4().hex}", spec, staged)
+            parts.append(removed.select(key, F.lit(0).alias("live")))
+        staged = union_all(parts).repartition(self.connections, key)
+
+        staging = _quote(f"staging_{uuid.uuid4().hex}")
+        options = {"createTableColumnTypes": f"{key} {KEY_TYPE}", **self.properties}
+        staged.limit(0).write.jdbc(self.url, staging, properties=options)
         try:
             self._execute(f'ALTER TABLE {staging} ADD "row_no" BIGINT GENERATED ALWAYS AS IDENTITY')
             staged.write.jdbc(self.url, staging, "append", self.properties)
@@ -130,12 +123,15 @@ class JdbcStore:
         finally:
             self._execute(f"DROP TABLE {staging}")
 
-    def _create_like(self, name: str, spec: TableSpec, rows: DataFrame) -> str:
-        """An empty table for ``rows``, in the types that Spark picks for this database."""
-        (key,) = spec.key
-        options = {"createTableColumnTypes": f"{key} {KEY_TYPE}", **self.properties}
-        rows.limit(0).write.jdbc(self.url, _quote(name), properties=options)
-        return _quote(name)
+    def _apply(self, spec: TableSpec, staging: str, *statements: str) -> None:
+        """Run the statements in one transaction, which first creates the table if it is absent."""
+        table, key = _quote(spec.name), _quote(*spec.key)
+        create = (
+            f"CREATE TABLE {table} AS SELECT {_column_list(spec)} FROM {staging} WITH NO DATA",
+            f"ALTER TABLE {table} ALTER COLUMN {key} SET NOT NULL",
+            f"ALTER TABLE {table} ADD PRIMARY KEY ({key})",
+        )
+        self._execute(*(statements if self.has(spec) else create + statements))
 
     def _key_ranges(self, spec: TableSpec) -> list[str] | None:
         """Conditions that cut the table into equal parts, found by walking its key's index."""
@@ -174,7 +170,7 @@ class JdbcStore:
 
 def _insert_from(staging: str, spec: TableSpec) -> str:
     """Each key's first arrival only, since a task that Spark retries stages its rows again."""
-    columns = ", ".join(map(_quote, spec.columns))
+    columns = _column_list(spec)
     return f"""
         INSERT INTO {_quote(spec.name)} ({columns})
         SELECT {columns}
@@ -190,6 +186,10 @@ def _first_value(connection: Any, query: str) -> str | None:
     return result.getString(1) if result.next() else None
 
 
+def _column_list(spec: TableSpec) -> str:
+    return ", ".join(map(_quote, spec.columns))
+
+
 def _quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 

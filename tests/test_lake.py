@@ -11,11 +11,12 @@ import pytest
 
 from opslake import Lake
 from opslake.runtime import files, scratch
+from opslake.runtime.session import configured
 from opslake.runtime.threads import together
 from opslake.schema import WRITEBACK, TableSpec
 from opslake.sources import catalog
 from opslake.sources import lake as lake_module
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan
 
 NOTES = TableSpec("notes", {"key": "string", "note": "string"}, ("key",))
 
@@ -66,6 +67,21 @@ def test_patches_replace_all_rows_of_a_key_also_for_catalog_readers(spark, lake,
     assert bag(spark.newSession().table("patched.notes")) == expected
 
 
+def test_reading_through_a_large_patch_splits_a_hot_key(cluster, lake, notes):
+    rows = cluster.range(60_000, numPartitions=8)
+    lake.replace(NOTES, rows.selectExpr("string(if(id % 3 = 0, 0, id)) AS key", "uuid() AS note"))
+    lake.upsert(NOTES, notes(("1", "patched")))
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+    }
+    with configured(cluster, scaled_down):
+        patched = lake.read(NOTES)
+        assert len(patched.collect()) == 60_000
+    assert "skew=true" in physical_plan(patched)
+
+
 def test_an_append_after_a_patch_is_not_hidden_by_it(lake, notes):
     lake.replace(NOTES, notes(("a", "1")))
     lake.upsert(NOTES, notes(("a", "2")))

@@ -62,8 +62,12 @@ def test_the_database_is_read_in_parallel_key_ranges(database, mirror):
 
 
 def test_a_sync_that_the_database_refuses_changes_nothing(spark, database, mirror):
-    database.replace(MIRROR, mirror(a="OPEN"))
     keyless = rows_to_table(spark, [overlay("b", "OPEN"), overlay(None, "OPEN")], MIRROR)
+    with pytest.raises(Exception, match="SQL"):
+        database.replace(MIRROR, keyless)
+    assert not database.has(MIRROR)
+
+    database.replace(MIRROR, mirror(a="OPEN"))
     with pytest.raises(Exception, match="SQL"):
         database.replace(MIRROR, keyless)
     assert statuses(database) == {"a": "OPEN"}
