@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from datetime import datetime
+from datetime import date, datetime
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from opslake.clock import AS_OF
-from opslake.functions.times import naive_utc
+from opslake.functions.times import instant, naive_utc
 from opslake.operators import joins
 from opslake.plans.conform import conform
 from opslake.schema import (
@@ -24,7 +24,7 @@ from opslake.schema import (
     WRITEBACK,
     TableSpec,
 )
-from opslake.sources.lake import Lake
+from opslake.sources.lake import DAY, Lake, skip_days_before
 
 Reader = Callable[[TableSpec], DataFrame]
 
@@ -55,7 +55,7 @@ class Model:
 
         def read(spec: TableSpec) -> DataFrame:
             unpublished = spec in _ENTITY_OF and not lake.has(spec)
-            return lake.read(_ENTITY_OF[spec].log if unpublished else spec)
+            return lake.read(_ENTITY_OF[spec].log) if unpublished else lake.read_dated(spec)
 
         return cls(read, as_of)
 
@@ -73,7 +73,7 @@ class Model:
         if spec not in self._current:
             rows, entity = self.stored(spec), _ENTITY_OF.get(spec)
             is_log = entity is not None and "seq" in rows.columns
-            self._current[spec] = conform(rows, entity, self.as_of) if is_log else rows
+            self._current[spec] = conform(rows, entity, self.as_of) if is_log else rows.drop(DAY)
         return self._current[spec]
 
     def with_tables(self, tables: Mapping[TableSpec, DataFrame]) -> Model:
@@ -86,6 +86,12 @@ class Model:
             {spec: joins.narrowed_for(batch, self.stored(spec), spec.key) for spec in specs}
         )
 
+    def incidents_opened_from(self, moment: date) -> DataFrame:
+        """The current incidents opened at or after ``moment``; older published ones go unread."""
+        recent = skip_days_before(self.stored(INCIDENTS.table), moment)
+        incidents = self.with_tables({INCIDENTS.table: recent}).incidents
+        return incidents.where(incidents.opened_at >= instant(moment))
+
     @property
     def accounts(self) -> DataFrame:
         return self.table(ACCOUNTS.table)

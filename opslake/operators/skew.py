@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslake.runtime.session import estimated_bytes
+from opslake.runtime.session import estimated_bytes, shuffle_partitions
 
 MAX_HOT_KEYS = 2000
 
@@ -30,8 +30,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     Fewer than n keys can each hold more than 1/n of the rows, so there are fewer than
     ``MAX_HOT_KEYS``. This runs a job over the key columns: pass stored rows, not a long plan.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = min(2 * partitions, MAX_HOT_KEYS)
+    shares = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
     groups = probe(rows.select(*keys)).groupingSets([list(keys), []], *keys)
     counts = groups.agg(F.count("*").alias("rows"), (F.grouping_id() > 0).alias("is_total"))
     largest = counts.orderBy(F.desc("rows"), F.desc("is_total")).limit(shares).collect()

@@ -6,8 +6,6 @@ and needs no join.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +35,7 @@ def incident_mttr(model: Model, days: int = 30) -> DataFrame:
     """Mean whole hours to resolve per market and service; unresolved incidents count their age."""
     hours = whole_hours(F.col("opened_at"), F.coalesce("resolved_at", instant(model.as_of)))
     return (
-        model.incidents.where(_opened_within(model.as_of, days))
+        model.incidents_opened_from(days_before(model.as_of, days))
         .groupBy("market", "service_type")
         .agg(F.avg(hours).alias("avg_hours_to_resolve"), F.count("*").alias("incident_count"))
     )
@@ -127,16 +125,12 @@ def market_health(model: Model, asked: DataFrame | None = None) -> DataFrame:
 def daily_incident_trend(model: Model, days: int = 14) -> DataFrame:
     """Incidents opened per day, from ``days`` days back on. Days without any are absent."""
     return (
-        model.incidents.where(_opened_within(model.as_of, days))
+        model.incidents_opened_from(days_before(model.as_of, days))
         .groupBy(F.col("opened_at").cast("date").alias("day"))
         .agg(F.count("*").alias("incident_count"))
     )
 
 
-def _opened_within(as_of: datetime, days: int) -> Column:
-    return F.col("opened_at") >= instant(days_before(as_of, days))
-
-
 def _incident_flags() -> list[Column]:
     return [
         codes.is_open().alias("total_open_incidents"),

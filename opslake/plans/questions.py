@@ -121,8 +121,8 @@ def top_market_by_severity(by_market: DataFrame) -> DataFrame:
 
 def incidents_opened_since(model: Model, lookback: timedelta) -> DataFrame:
     """The incidents opened in the period that ends now, both ends included."""
-    period = F.col("opened_at").between(instant(model.as_of - lookback), instant(model.as_of))
-    return model.incidents.where(period).select(
+    recent = model.incidents_opened_from(model.as_of - lookback)
+    return recent.where(F.col("opened_at") <= instant(model.as_of)).select(
         "incident_id", "title", "severity", "status", "market", "opened_at"
     )
 

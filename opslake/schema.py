@@ -45,7 +45,8 @@ class TableSpec:
 
     ``key`` is what changes to the table are addressed by, and ``clock`` the column that tells
     when a row was written. An ``optional`` table reads as empty until it is first written. A
-    ``fed`` table is one that other systems may deliver more files to at any time.
+    ``fed`` table is one that other systems may deliver more files to at any time. Reads of
+    recent rows can skip older ones by the time column named in ``dated_by``.
     """
 
     name: str
@@ -54,6 +55,7 @@ class TableSpec:
     clock: str | None = None
     optional: bool = False
     fed: bool = False
+    dated_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -94,17 +96,18 @@ class Entity:
     @cached_property
     def log(self) -> TableSpec:
         """The landing log. Only rows loaded from an export file have a ``file_id``."""
-        return replace(self.published, name=f"raw_{self.feed}", clock="landed_at", fed=True)
+        name = f"raw_{self.feed}"
+        return replace(self.published, name=name, clock="landed_at", dated_by="landed_at", fed=True)
 
     @cached_property
     def ingested(self) -> TableSpec:
         """The raw layer: the lake's own copy of the log, stamped with the ingestion time."""
-        return replace(self.published.plus(ingested_at=TIME), name=f"ingested_{self.feed}")
+        return replace(self.log.plus(ingested_at=TIME), name=f"ingested_{self.feed}", fed=False)
 
     @cached_property
     def staged(self) -> TableSpec:
         """The staged layer: cleaned current rows that readers do not see yet."""
-        return replace(self.published, name=f"staged_{self.feed}")
+        return replace(self.published, name=f"staged_{self.feed}", dated_by=None)
 
     @cached_property
     def published(self) -> TableSpec:
@@ -147,6 +150,7 @@ INCIDENTS = Entity(
         ),
         key=("incident_id",),
         clock="updated_at",
+        dated_by="opened_at",
     ),
     codes=("market", "severity", "status", "service_type"),
     trimmed=("title",),

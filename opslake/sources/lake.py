@@ -17,7 +17,7 @@ from __future__ import annotations
 import logging
 import posixpath
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,10 @@ log = logging.getLogger(__name__)
 # Patches make reads dearer, so after this many the table is written in full again.
 MAX_PATCHES = 32
 
+# The date of a table's ``dated_by`` column. It is stored too because Spark skips Parquet row groups
+# and pages by dates, but not by zoneless timestamps.
+DAY = "_day"
+
 
 @dataclass
 class Layout:
@@ -99,7 +103,12 @@ class Lake:
 
     def read_since(self, spec: TableSpec, moment: datetime) -> DataFrame:
         """The rows that came at or after ``moment``, by the table's clock column."""
-        return self.read(spec).where(F.col(spec.clock) >= instant(moment))
+        rows = self.read_dated(spec) if spec.dated_by == spec.clock else self.read(spec)
+        return skip_days_before(rows, moment).where(F.col(spec.clock) >= instant(moment))
+
+    def read_dated(self, spec: TableSpec) -> DataFrame:
+        """:meth:`read` with the column that :func:`skip_days_before` goes by, if there is one."""
+        return self.read(spec.plus(**{DAY: "date"}) if spec.dated_by else spec)
 
     def create(self, spec: TableSpec) -> None:
         """Store the table, with its seed's rows if any, unless this lake holds it already."""
@@ -168,8 +177,13 @@ class Lake:
 
     def _write(self, spec: TableSpec, rows: DataFrame, version: int, kind: str) -> str:
         folder = self.path(spec.name, f"{version:08d}-{kind}")
-        writer = keyed.align_to_schema(rows, spec.types).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        rows = keyed.align_to_schema(rows, spec.types)
+        if spec.dated_by:
+            rows = rows.withColumn(DAY, F.col(spec.dated_by).cast("date"))
+            # Rows come in the order of the clock anyway, but need sorting by any other time.
+            rows = rows if spec.dated_by == spec.clock else rows.sortWithinPartitions(DAY)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder)
         log.info("Wrote %s", folder)
         return folder
 
@@ -198,6 +212,13 @@ class Lake:
         return kept.unionByName(patches.where("_live").drop("_live", "_version"))
 
 
+def skip_days_before(rows: DataFrame, moment: date) -> DataFrame:
+    """Spare a scan the rows known to be from earlier days. Delivered rows have no day, and stay."""
+    if DAY not in rows.columns:
+        return rows
+    return rows.where(F.col(DAY).isNull() | (F.col(DAY) >= instant(moment).cast("date"))).drop(DAY)
+
+
 def _patch_spec(spec: TableSpec) -> TableSpec:
     """A patch row that is not ``_live`` only says that its key's earlier rows are gone."""
     return spec.plus(_live="boolean", _version=LONG)

@@ -91,7 +91,13 @@ def test_a_refresh_publishes_nothing_until_all_is_staged(spark, odd, lake):
 
 def test_a_refreshed_lake_answers_reports_without_its_source(spark, odd, target):
     jobs.refresh_lake(spark, odd, target)
-    for report in (reports.technician_utilization, reports.assignment_audit_coverage):
+    for report in (
+        reports.technician_utilization,
+        reports.assignment_audit_coverage,
+        reports.incident_mttr,
+        reports.daily_incident_trend,
+        reports.incidents_opened_since,
+    ):
         assert_matches_sql(report(spark, target), report.__name__, odd)
 
 

@@ -5,7 +5,8 @@ from collections import Counter
 
 import pytest
 
-from opslake import jobs, reports
+from opslake import Lake, jobs, reports
+from opslake.clock import AS_OF
 from opslake.runtime.session import configured
 from opslake.schema import ACCOUNTS, BRIDGE, INCIDENTS, TECHNICIANS
 from tests.small_carrier import account, assignment, incident, technician
@@ -74,5 +75,21 @@ def test_short_lists_are_taken_without_a_full_sort(cluster, odd):
 
 def test_reports_on_a_published_lake_filter_in_the_scan(spark, carrier, target):
     jobs.medallion_refresh(spark, carrier, target)
-    plan = physical_plan(reports.incident_mttr(spark, target))
-    assert "Window" not in plan and "GreaterThanOrEqual(opened_at" in plan
+    plan = physical_plan(reports.provisioning_by_service(spark, target))
+    assert "Window" not in plan and "EqualTo(status,PROVISIONING)" in plan
+
+
+def test_reads_of_recent_days_skip_the_older_rows(spark, target):
+    lake = Lake(spark, target)
+    hundred_days = spark.range(200_000, numPartitions=1).selectExpr(
+        "string(id) AS incident_id",
+        f"TIMESTAMP_NTZ '{AS_OF}' - make_dt_interval(id % 100) AS opened_at",
+        f"TIMESTAMP_NTZ '{AS_OF}' - make_dt_interval(99 - id div 2000) AS landed_at",
+    )
+    lake.replace(INCIDENTS.published, hundred_days)
+    lake.replace(INCIDENTS.log, hundred_days)
+    opened = reports.incidents_opened_since(spark, target)
+    for recent in (opened, lake.read_since(INCIDENTS.log, AS_OF)):
+        assert len(recent.collect()) == 2000
+        scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() < 50_000
