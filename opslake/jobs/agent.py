@@ -66,7 +66,7 @@ def propose_assignments(spark: SparkSession, source: str, target: str | None = N
     """
     lake = Lake.for_job(spark, source, target)
     requests = lake.seed.read(DISPATCH_REQUESTS)
-    lake.append(BRIDGE, dispatch.proposed_rows(lake.read(BRIDGE), requests))
+    lake.insert(BRIDGE, dispatch.proposed_rows(lake.read(BRIDGE), requests))
     return lake.read(BRIDGE)
 
 

@@ -80,7 +80,7 @@ def ops_store_backfill(
     lake = Lake.for_job(spark, source, target)
     store = _store_with_mirror(store, lake)
     wanted = replica_rows(MIRROR, ops_mirror(Model.from_lake(lake, as_of).incidents))
-    store.append(MIRROR, without_keys(wanted, store.read(MIRROR), MIRROR.key))
+    store.insert(MIRROR, without_keys(wanted, store.read(MIRROR), MIRROR.key))
     filled = flag_matches(store.read(MIRROR), lake.seed.read(MIRROR), MIRROR.key, "known")
     return filled.select(*MIRROR.columns, (~F.col("known")).alias("inserted"))
 

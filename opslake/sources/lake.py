@@ -135,6 +135,11 @@ class Lake:
         else:
             self.replace(spec, rows)
 
+    def insert(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Add ``rows`` whose keys are new. On a patched table this is cheaper than appending."""
+        write = self.upsert if self.layout(spec).patches else self.append
+        write(spec, rows)
+
     def upsert(self, spec: TableSpec, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Put ``rows`` in place of all the table holds for their keys and for those ``removed``."""
         layout = self.layout(spec)

@@ -35,7 +35,7 @@ class Store(Protocol):
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
 
-    def append(self, spec: TableSpec, rows: DataFrame) -> None:
+    def insert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Insert ``rows``, whose keys are new."""
 
     def upsert(self, spec: TableSpec, rows: DataFrame, removed: DataFrame | None = None) -> None:
@@ -88,7 +88,7 @@ class JdbcStore:
             self._apply(spec, staging, clear, _insert_from(staging, spec))
         return self.read(spec)
 
-    def append(self, spec: TableSpec, rows: DataFrame) -> None:
+    def insert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Insert ``rows``, whose keys are new. One that the console has taken since is skipped."""
         table, key = _quote(spec.name), _quote(*spec.key)
         with self._staged(spec, rows) as staging:

@@ -89,6 +89,14 @@ def test_an_append_after_a_patch_is_not_hidden_by_it(lake, notes):
     assert bag(lake.read(NOTES)) == bag([("a", "2"), ("a", "3")])
 
 
+def test_new_keys_after_a_patch_do_not_rewrite_the_table(lake, notes):
+    lake.replace(NOTES, notes(("a", "1"), ("b", "1")))
+    lake.upsert(NOTES, notes(), removed=notes(("b", None)))
+    lake.insert(NOTES, notes(("b", "2")))
+    assert lake.superseded(NOTES) == []
+    assert bag(lake.read(NOTES)) == bag([("a", "1"), ("b", "2")])
+
+
 def test_too_many_patches_are_folded_in_and_nothing_is_deleted(lake, notes, monkeypatch):
     monkeypatch.setattr(lake_module, "MAX_PATCHES", 2)
     for number in range(4):

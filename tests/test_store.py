@@ -49,7 +49,7 @@ def test_awkward_values_come_back_unchanged(spark, store):
 def test_changes_apply_by_key_and_may_be_repeated(store, mirror):
     store.replace(MIRROR, mirror(old="OPEN"))
     store.replace(MIRROR, mirror(a="OPEN", b="OPEN"))
-    store.append(MIRROR, mirror(c="OPEN"))
+    store.insert(MIRROR, mirror(c="OPEN"))
     for _ in range(2):
         store.upsert(MIRROR, mirror(a="CLOSED", d="OPEN"), removed=mirror(b="OPEN"))
     assert statuses(store) == {"a": "CLOSED", "c": "OPEN", "d": "OPEN"}
@@ -80,7 +80,7 @@ def test_rows_staged_twice_by_a_retried_task_arrive_once(database, mirror):
 
 def test_a_backfill_yields_to_a_row_that_the_console_wrote_meanwhile(database, mirror):
     database.replace(MIRROR, mirror(a="DISPATCHED"))
-    database.append(MIRROR, mirror(a="OPEN", b="OPEN"))
+    database.insert(MIRROR, mirror(a="OPEN", b="OPEN"))
     assert statuses(database) == {"a": "DISPATCHED", "b": "OPEN"}
 
 
