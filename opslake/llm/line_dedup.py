@@ -1,10 +1,10 @@
 """Delete runs of lines that occurred earlier in the corpus, found by winnowing.
 
-The *window* of a line is the shortest run from it that is long enough to delete. The least line
-hash of each window is a fingerprint (Schleimer et al., "Winnowing", SIGMOD 2003), so two copies of
-a long enough run are sure to share one. Only the positions of repeated fingerprints are looked at
-again: each is extended left and right into the windows that chose it, and a window is a match if
-an equal one comes earlier. Overlapping matches add up to the whole repeated run.
+A line's *windows* are the shortest runs from it and up to it that are long enough to delete. The
+least line hash of each window is a fingerprint (Schleimer et al., "Winnowing", SIGMOD 2003), so two
+copies of a long enough run are sure to share one. Only the positions of repeated fingerprints are
+looked at again: each is extended left and right into the windows that chose it, and a window is a
+match if an equal one comes earlier. Overlapping matches add up to the whole repeated run.
 
 Positions meet only the earliest of their kind, never each other, so a passage costs the same per
 copy however many documents hold it. All of this is built-in expressions.
@@ -89,12 +89,20 @@ def _hashed_lines(min_words: int) -> Column:
 def _fingerprints(lines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """One row per selected position, with the ``windows`` around it whose minimum it is."""
 
-    def window(_: Column, at: Column) -> Column:
+    def reach(at: Column, step: int) -> Column:
         words, size = F.lit(0), F.when(F.lit(False), 0)
         for taken in range(1, min_lines + 1):
-            words += F.get("lines", at + taken - 1).words
+            words += F.get("lines", at + step * (taken - 1)).words
             size = size.when(words >= (min_words if taken < min_lines else 0), taken)
-        return F.slice("lines", at + 1, size)
+        return size
+
+    def starting(_: Column, at: Column) -> Column:
+        return F.slice("lines", at + 1, reach(at, 1))
+
+    def ending(_: Column, at: Column) -> Column:
+        size = reach(at, -1)
+        first = at - size + 1
+        return F.when(reach(first, 1) < size, F.slice("lines", first + 1, size))
 
     def winnow(run: Column) -> Column:
         return F.struct(
@@ -103,7 +111,8 @@ def _fingerprints(lines: DataFrame, min_lines: int, min_words: int) -> DataFrame
             run.number.alias("numbers"),
         )
 
-    runs = F.transform(F.array_compact(F.transform("lines", window)), winnow)
+    windows = F.concat(F.transform("lines", starting), F.transform("lines", ending))
+    runs = F.transform(F.array_compact(windows), winnow)
     chosen = lines.select(*DOCUMENT_KEY, F.size("lines").alias("n_lines"), runs.alias("runs"))
     chosen = chosen.select(*DOCUMENT_KEY, "n_lines", F.inline_outer("runs")).dropna(subset="least")
     around = F.collect_list(F.struct("content", "numbers")).alias("windows")
