@@ -166,7 +166,7 @@ class _Assignment:
         snake = _NAME_BREAK.sub("_", self.name).lower()
         weight = next((weight for ending, weight in _NAMES if ending.search(snake)), 0.0)
         wordy = " " in self.characters or all(c.isalpha() or c in "._-!?" for c in self.characters)
-        return weight * ((0.6 if self.quoted else 0.3) if wordy else 1.0)
+        return weight * ((0.7 if self.quoted else 0.3) if wordy else 1.0)
 
 
 def _scored_literals(text: str) -> Iterator[Secret]:
