@@ -20,4 +20,6 @@ def training_examples(docs: DataFrame, labels: DataFrame, column: str, limit: in
     present = by_id.join(docs.select("doc_id").distinct(), "doc_id")
     chosen = stored(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return stored(texts.join(F.broadcast(chosen), "doc_id").groupBy("text").agg(majority))
+    ids = [F.size(F.collect_set(F.expr(f"if(label = {n}, doc_id, NULL)"))) for n in (0, 1)]
+    by_text = texts.join(F.broadcast(chosen), "doc_id").groupBy("text")
+    return stored(by_text.agg((ids[1] >= ids[0]).cast("int").alias("label")))
