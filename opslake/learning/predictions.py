@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -15,10 +17,14 @@ from opslake.learning.features import terms, with_features
 from opslake.runtime.scratch import materialize
 from opslake.schema import SEVERITIES
 
-_MAX_PASSES = 15
+log = logging.getLogger(__name__)
 
+# A fit stops when a pass over the examples improves it by less than this share.
+TOLERANCE = 1e-4
+MAX_PASSES = 100
 
-def predict_severity(incidents: DataFrame, cutoff: date) -> DataFrame:
+
+def predict_severity(incidents: DataFrame, cutoff: date, max_passes: int = MAX_PASSES) -> DataFrame:
     """A severity and its probability for each incident opened from ``cutoff`` on.
 
     A logistic regression learns from the text, service and market of the earlier ones. With
@@ -33,8 +39,8 @@ def predict_severity(incidents: DataFrame, cutoff: date) -> DataFrame:
     if training.isEmpty():
         best, confidence = F.lit(SEVERITIES[-1]), F.lit(1 / len(SEVERITIES))
     else:
-        learner = LogisticRegression(family="multinomial", regParam=0.05, maxIter=_MAX_PASSES)
-        new = learner.fit(training).transform(new)
+        learner = LogisticRegression(family="multinomial", regParam=0.05)
+        new = _fit(learner, training, max_passes).transform(new)
         best = F.get(severities, F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))
     return new.select(
@@ -42,7 +48,9 @@ def predict_severity(incidents: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def predict_resolution_hours(incidents: DataFrame, cutoff: date) -> DataFrame:
+def predict_resolution_hours(
+    incidents: DataFrame, cutoff: date, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """The typical hours to resolve for each incident opened from ``cutoff`` on.
 
     A linear regression learns from the incidents resolved before then. Repair times have a long
@@ -67,12 +75,19 @@ def predict_resolution_hours(incidents: DataFrame, cutoff: date) -> DataFrame:
     if shortest == longest:
         estimate = F.lit(longest or 0.0)
     else:
-        learner = LinearRegression(solver="l-bfgs", regParam=0.05, maxIter=_MAX_PASSES)
-        new = learner.fit(training).transform(new)
+        learner = LinearRegression(solver="l-bfgs", regParam=0.05)
+        new = _fit(learner, training, max_passes).transform(new)
         estimate = F.greatest(F.least("prediction", F.lit(longest)), F.lit(shortest))
     return new.select("incident_id", F.expm1(estimate).alias("predicted_hours"))
 
 
+def _fit(learner: Estimator, training: DataFrame, max_passes: int) -> Model:
+    model = learner.setTol(TOLERANCE).setMaxIter(max_passes).fit(training)
+    if model.summary.totalIterations >= max_passes:
+        log.warning("The fit had not settled after %d passes; raise max_passes", max_passes)
+    return model
+
+
 def _examples(
     incidents: DataFrame, cutoff: date, inputs: Column, label: Column
 ) -> tuple[DataFrame, DataFrame]:

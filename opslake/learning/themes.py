@@ -1,35 +1,35 @@
 """Group incidents into recurring fault themes by the words of their texts.
 
-Incidents become TF-IDF vectors over the words that recur, and k-means sorts them into more
-clusters than there should be themes. Clusters with similar centres are then united. That finds the
-number of themes, and avoids the usual failing of k-means, which is to lump two faults together.
+All words are hashed into TF-IDF vectors, and k-means sorts these into more clusters than there
+should be themes. It is drawn to the common faults, so the incidents that resemble no centre are
+clustered again, by the words that set them apart. That finds a fault however small its share.
+Clusters with similar centres are then united, which settles the number of themes.
 """
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    ElementwiseProduct,
-    Normalizer,
-    StopWordsRemover,
-)
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer, StopWordsRemover
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslake.functions.text import words
+from opslake.operators.joins import lookup, union_all
+from opslake.operators.ordering import top_per_group
 from opslake.runtime.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 NO_THEME = 0
-VOCABULARY_SIZE = 4096
 TELLING_WORDS = 5
 
-# The share of incidents that have a recurring word. Rarer words name places, commoner say nothing.
-MIN_WORD_SHARE = 0.005
-MAX_WORD_SHARE = 0.8
+# Hashing fixes the size of a centre whatever the vocabulary.
+WORD_SLOTS = 1 << 13
 
 # The title names the fault, while the description also tells of its impact and who reported it.
 TITLE_WEIGHT = 3
@@ -37,62 +37,101 @@ TITLE_WEIGHT = 3
 # The cosine of two centres above which their clusters are one theme.
 SAME_THEME_SIMILARITY = 0.6
 
+# K-means has settled when no centre moves further than this.
+_TOLERANCE = 0.02
 
-def incident_themes(incidents: DataFrame, max_themes: int = 48) -> DataFrame:
+
+def incident_themes(
+    incidents: DataFrame, clusters: int = 48, max_searches: int = 3, max_passes: int = 50
+) -> DataFrame:
     """Each incident's ``theme_id``, with that theme's telling words and number of incidents.
 
-    Themes are numbered from 1, the largest first. Theme 0 holds the incidents without a recurring
-    word. Only the vocabulary and the centres are collected, and both have a fixed greatest size.
+    Themes are numbered from 1, the largest first. Theme 0 holds the incidents that share no word
+    with any other. Only the centres are collected, at most ``clusters`` for each search.
     """
+    fillers = StopWordsRemover.loadDefaultStopWords("english")
     weighted = F.concat(*[words("title")] * TITLE_WEIGHT, words("description"))
-    texts = materialize(incidents.select("incident_id", "title", weighted.alias("words")))
-    vocabulary, rarity = _vocabulary(texts)
-    if not vocabulary:
-        return _describe(texts.withColumn("cluster", F.lit(None).cast("int")), [], [])
-
-    wording = F.array_sort(F.filter("words", lambda word: word.isin(vocabulary)))
-    vectorizer = _vectorizer(vocabulary, rarity)
-    clusters = _cluster(texts.groupBy(wording.alias("words")).count(), vectorizer, max_themes)
-
-    assigned = clusters.transform(vectorizer.transform(texts))
-    cluster = F.when(F.size(wording) > 0, F.col("prediction")).alias("cluster")
-    assigned = materialize(assigned.select("incident_id", "title", cluster))
-    return _describe(assigned, clusters.clusterCenters(), vocabulary)
-
-
-def _cluster(wordings: DataFrame, vectorizer: PipelineModel, most: int) -> KMeansModel:
-    """Fit k-means to the distinct wordings, each weighted by its ``count`` of incidents."""
-    # Sorted, the same wordings start k-means from the same centres in every run.
-    wordings = materialize(wordings.sortWithinPartitions("words"))
-    # Spark's k-means fails unless it draws k different points to start from. Where there are few,
-    # k is lowered and more draws are made.
-    plenty = 10 * most
-    points = wordings.select(F.array_distinct("words")).distinct().limit(plenty).count()
-    draws = 2 if points == plenty else 8
-    k_means = KMeans(k=min(most, points), initSteps=draws, weightCol="count", maxIter=10, seed=1)
-    return k_means.fit(vectorizer.transform(wordings))
-
-
-def _vocabulary(texts: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The recurring words, and the inverse document frequency of each."""
+    wording = F.array_sort(F.filter(weighted, lambda word: ~word.isin(fillers)))
+    texts = incidents.select("incident_id", "title", wording.alias("words"))
+    texts = materialize(texts.withColumn("wording", F.xxhash64("words")))
+    wordings = materialize(texts.groupBy("wording", "words").count())
     total = texts.count()
-    uses = texts.select(F.explode(F.array_distinct("words")).alias("word"))
-    fewest, most = max(2, MIN_WORD_SHARE * total), MAX_WORD_SHARE * total
-    is_filler = F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))
-    spread = uses.groupBy("word").count()
-    recurring = spread.where(F.col("count").between(fewest, most) & ~is_filler)
-    top = recurring.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).collect()
-    return [word for word, _ in top], np.log([total / count for _, count in top])
-
-
-def _vectorizer(vocabulary: list[str], rarity: np.ndarray) -> PipelineModel:
-    return PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(vocabulary, "words", "tf"),
-            ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="tf", outputCol="tf_idf"),
-            Normalizer(inputCol="tf_idf", outputCol="features"),
-        ]
-    )
+    terms = materialize(_recurring_terms(wordings, total))
+
+    waiting = wordings.join(terms, "wording", "left_semi")
+    everywhere = None if terms.isEmpty() else _spread(wordings)
+    placed, centres = [terms.select("wording", F.lit(0).alias("cluster")).limit(0)], []
+    for search in range(1, max_searches + 1):
+        # Sorted, the same wordings start k-means from the same centres in every run.
+        waiting = materialize(waiting.sortWithinPartitions("wording"))
+        if waiting.isEmpty():
+            break
+        found, more = _cluster(_points(waiting, everywhere, total), clusters, max_passes)
+        found = materialize(found.withColumn("cluster", F.col("cluster") + len(centres)))
+        centres += more
+        fitting = materialize(_fitting(terms, found))
+        waiting = waiting.join(fitting, "wording", "left_anti")
+        if search == max_searches and not waiting.isEmpty():
+            log.warning("Some incidents fit no theme well after %d searches", max_searches)
+            fitting = found
+        placed.append(fitting)
+    return _describe(texts, wordings, terms, union_all(placed), centres)
+
+
+def _recurring_terms(wordings: DataFrame, total: int) -> DataFrame:
+    """The TF-IDF ``weight``, over all incidents of a wording, of its words that recur."""
+    uses = wordings.select("wording", "count", F.explode("words").alias("word"))
+    uses = materialize(uses.groupBy("wording", "count", "word").agg(F.count("*").alias("uses")))
+    spread = uses.groupBy("word").agg(F.sum("count").alias("spread")).where("spread > 1")
+    weight = F.col("count") * F.col("uses") * F.log((total + 1) / F.col("spread"))
+    return lookup(uses, spread, ["word"], "inner").select("wording", "word", weight.alias("weight"))
+
+
+def _hashed(wordings: DataFrame, *, binary: bool = False) -> DataFrame:
+    hashing = HashingTF(inputCol="words", outputCol="tf", numFeatures=WORD_SLOTS, binary=binary)
+    return hashing.transform(wordings)
+
+
+def _spread(wordings: DataFrame) -> np.ndarray:
+    """How many incidents have a word in each slot."""
+    per_slot = Summarizer.sum(F.col("tf"), F.col("count").cast("double"))
+    return _hashed(wordings, binary=True).agg(per_slot).first()[0].toArray().round()
+
+
+def _points(wordings: DataFrame, everywhere: np.ndarray, total: int) -> DataFrame:
+    """Unit vectors in which a word counts less the more of its incidents are not among these."""
+    overall = np.maximum(everywhere, 1)
+    weights = np.log((total + 1) / overall) * np.sqrt(_spread(wordings) / overall) * (overall > 1)
+    scaling = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="tf", outputCol="raw")
+    scaled = scaling.transform(_hashed(wordings))
+    return Normalizer(inputCol="raw", outputCol="features").transform(scaled)
+
+
+def _cluster(points: DataFrame, most: int, max_passes: int) -> tuple[DataFrame, list[np.ndarray]]:
+    """Each wording's ``cluster``, and the centres. A wording weighs as much as its incidents."""
+    # Spark's k-means fails unless it draws k different points to start from.
+    different = points.select("features").distinct().limit(most).collect()
+    if len(different) == 1:
+        return points.select("wording", F.lit(0).alias("cluster")), [different[0][0].toArray()]
+    k_means = KMeans(k=len(different), initSteps=5, tol=_TOLERANCE, maxIter=max_passes, seed=1)
+    model = k_means.setWeightCol("count").setPredictionCol("cluster").fit(points)
+    if model.summary.numIter >= max_passes:
+        log.warning("The clusters had not settled after %d passes", max_passes)
+    return model.transform(points).select("wording", "cluster"), list(model.clusterCenters())
+
+
+def _heaviest_words(terms: DataFrame, group: str) -> DataFrame:
+    weights = terms.groupBy(group, "word").agg(F.round(F.sum("weight"), 6).alias("total"))
+    return top_per_group(weights, [group], [F.desc("total"), "word"], TELLING_WORDS)
+
+
+def _fitting(terms: DataFrame, found: DataFrame) -> DataFrame:
+    """The wordings that have over half the weight of their cluster's few heaviest words."""
+    members = terms.join(found, "wording")
+    share = F.col("total") / F.sum("total").over(Window.partitionBy("cluster"))
+    marks = _heaviest_words(members, "cluster").withColumn("share", share)
+    held = members.join(F.broadcast(marks), ["cluster", "word"]).groupBy("wording", "cluster")
+    return held.agg(F.sum("share").alias("held")).where("held > 0.5").drop("held")
 
 
 def _unite(centres: list[np.ndarray], sizes: dict[int, int]) -> list[list[int]]:
@@ -113,22 +152,27 @@ def _unite(centres: list[np.ndarray], sizes: dict[int, int]) -> list[list[int]]:
     return sorted(themes, key=lambda theme: -sum(sizes[cluster] for cluster in theme))
 
 
-def _describe(assigned: DataFrame, centres: list[np.ndarray], vocabulary: list[str]) -> DataFrame:
-    """Swap each incident's ``cluster`` for its theme."""
-
-    def theme(number: int, telling: list[str], size: int) -> Column:
-        return F.struct(
-            F.lit(number).alias("theme_id"),
-            F.lit(", ".join(telling)).alias("theme_words"),
-            F.lit(size).cast("bigint").alias("theme_incidents"),
-        )
-
-    sizes = dict(assigned.groupBy("cluster").count().collect())
-    described = F.when(F.col("cluster").isNull(), theme(NO_THEME, [], sizes.pop(None, 0)))
+def _describe(
+    texts: DataFrame,
+    wordings: DataFrame,
+    terms: DataFrame,
+    placed: DataFrame,
+    centres: list[np.ndarray],
+) -> DataFrame:
+    """Swap each wording's ``cluster`` for its theme, and hand that on to its incidents."""
+    counted = wordings.join(placed, "wording", "left").groupBy("cluster").agg(F.sum("count"))
+    sizes = dict(counted.collect())
+    totals, theme_of = [sizes.pop(None, 0)], [NO_THEME] * (len(centres) + 1)
     for number, members in enumerate(_unite(centres, sizes), start=1):
-        weights = sum(centres[cluster] * sizes[cluster] for cluster in members)
-        heaviest = np.argsort(-weights.round(6), kind="stable")[:TELLING_WORDS]
-        telling = [vocabulary[place] for place in heaviest if weights[place] > 0]
-        size = sum(sizes[cluster] for cluster in members)
-        described = described.when(F.col("cluster").isin(members), theme(number, telling, size))
-    return assigned.select("incident_id", "title", F.inline(F.array(described)))
+        totals.append(sum(sizes[cluster] for cluster in members))
+        for cluster in members:
+            theme_of[cluster] = number
+    themed = placed.select("wording", F.get(F.lit(theme_of), "cluster").alias("theme_id"))
+
+    in_order = F.array_sort(F.collect_list(F.struct("position", "word"))).word
+    telling = _heaviest_words(terms.join(themed, "wording"), "theme_id").groupBy("theme_id")
+    telling = telling.agg(F.array_join(in_order, ", ").alias("theme_words"))
+    rows = lookup(texts, themed, ["wording"]).join(F.broadcast(telling), "theme_id", "left")
+    size = F.get(F.lit(totals), "theme_id").cast("bigint").alias("theme_incidents")
+    rows = rows.fillna({"theme_id": NO_THEME, "theme_words": ""})
+    return rows.select("incident_id", "title", "theme_id", "theme_words", size)

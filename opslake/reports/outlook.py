@@ -12,19 +12,35 @@ from opslake.model import Model
 
 
 def predict_severity(
-    spark: SparkSession, source: str, *, as_of: datetime = AS_OF, cutoff: date | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime = AS_OF,
+    cutoff: date | None = None,
+    max_passes: int = predictions.MAX_PASSES,
 ) -> DataFrame:
-    """A suggested severity for each incident opened this month, or from ``cutoff`` on."""
+    """A suggested severity for each incident opened this month, or from ``cutoff`` on.
+
+    The fit runs until it settles, and warns if it reaches ``max_passes`` first.
+    """
     incidents = Model.open(spark, source, as_of).incidents
-    return predictions.predict_severity(incidents, cutoff or month_start(as_of))
+    return predictions.predict_severity(incidents, cutoff or month_start(as_of), max_passes)
 
 
 def predict_resolution_hours(
-    spark: SparkSession, source: str, *, as_of: datetime = AS_OF, cutoff: date | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime = AS_OF,
+    cutoff: date | None = None,
+    max_passes: int = predictions.MAX_PASSES,
 ) -> DataFrame:
-    """The expected hours to resolve each incident opened this month, or from ``cutoff`` on."""
+    """The expected hours to resolve each incident opened this month, or from ``cutoff`` on.
+
+    The fit runs until it settles, and warns if it reaches ``max_passes`` first.
+    """
     incidents = Model.open(spark, source, as_of).incidents
-    return predictions.predict_resolution_hours(incidents, cutoff or month_start(as_of))
+    return predictions.predict_resolution_hours(incidents, cutoff or month_start(as_of), max_passes)
 
 
 def forecast_daily_incidents(
@@ -48,7 +64,19 @@ def forecast_daily_incidents(
 
 
 def incident_themes(
-    spark: SparkSession, source: str, *, as_of: datetime = AS_OF, max_themes: int = 48
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime = AS_OF,
+    clusters: int = 48,
+    max_searches: int = 3,
+    max_passes: int = 50,
 ) -> DataFrame:
-    """Each incident's recurring fault theme and its telling words, for problem management."""
-    return themes.incident_themes(Model.open(spark, source, as_of).incidents, max_themes)
+    """Each incident's recurring fault theme and its telling words, for problem management.
+
+    A search sorts incidents into ``clusters`` groups until they settle, in at most ``max_passes``.
+    Those that fit none are searched again, up to ``max_searches`` times. A limit that is reached
+    is logged.
+    """
+    incidents = Model.open(spark, source, as_of).incidents
+    return themes.incident_themes(incidents, clusters, max_searches, max_passes)

@@ -155,6 +155,19 @@ def test_themes_recover_the_faults_named_in_the_titles(spark, sample, sample_inc
         assert best.total() / pairs.total() > 0.9
 
 
+def test_a_rare_fault_gets_its_own_theme_and_words(spark, deliver, sample_incidents):
+    texts = [(row["title"], row["description"]) for row in sample_incidents] * 5
+    texts += [
+        (f"Transformer fire — {(title or '').partition('—')[2]}", "Found on a routine sweep.")
+        for title, _ in texts[:90]
+    ]
+    rows = [incident(str(n), title=title, description=text) for n, (title, text) in enumerate(texts)]
+    themes = reports.incident_themes(spark, deliver({INCIDENTS.log: rows}))
+    fires = themes.where("title LIKE 'Transformer fire%'")["theme_words", "theme_incidents"]
+    ((words, size),) = fires.distinct().collect()
+    assert words.startswith("fire, transformer") and size == 90 < 0.005 * len(rows)
+
+
 def test_themes_have_telling_words_and_leave_wordless_incidents_apart(spark, deliver):
     titles = ["Fiber cut"] * 3 + ["MODEM réboot 7"] * 2 + [None, "", "42", "unheard"]
     source = deliver({INCIDENTS.log: [incident(str(n), title=t) for n, t in enumerate(titles)]})
