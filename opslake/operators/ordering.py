@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from opslake.operators.joins import join_on
+from opslake.operators.joins import join_on, union_all
 from opslake.operators.skew import hot_key_test
 from opslake.runtime.scratch import materialize
 
@@ -57,6 +57,42 @@ def number_rows(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> Da
     return join_on(sliced, shifts, part, match_nulls=True).select(position, *rows.columns)
 
 
+def number_within(
+    rows: DataFrame, keys: Sequence[str], order: Order, hot: Column | None
+) -> DataFrame:
+    """:func:`number_rows` for many small groups. Only those that are ``hot`` get sliced."""
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
+    small = (rows if hot is None else rows.where(~hot)).select(position.alias("position"), "*")
+    return small if hot is None else small.unionByName(number_rows(rows.where(hot), order, keys))
+
+
+def as_of_join(
+    events: DataFrame,
+    versions: DataFrame,
+    key: str,
+    moment: str,
+    order: Sequence[str],
+    name: str,
+    *,
+    drawn_from: DataFrame | None = None,
+) -> DataFrame:
+    """``events`` with, as the struct ``name``, their key's last version up to their ``moment``.
+
+    ``order`` ranks the versions and starts with their time. Both sides go into one sweep through
+    time, so an event never meets more than one version. The events' keys are counted in the stored
+    rows that they are ``drawn_from``, if those are given.
+    """
+    others = [column for column in versions.columns if column != key and column not in order]
+    version = F.struct(*order, *others).alias(name)
+    asked = events.select(key, F.col(moment).alias("_at"), F.struct("*").alias("_event"))
+    known = versions.distinct().select(key, F.col(order[0]).alias("_at"), version)
+    keys = versions.select(key).union((events if drawn_from is None else drawn_from).select(key))
+    # The hash lets a slice end among the rows of one instant.
+    sweep = ["_at", F.col("_event").isNotNull(), F.xxhash64("_event", name)]
+    swept = running_max(union_all([asked, known]), [key], sweep, name, drawn_from=keys)
+    return swept.where(F.col("_event").isNotNull()).select("_event.*", name)
+
+
 def running_max(
     rows: DataFrame,
     keys: Sequence[str],

@@ -10,32 +10,56 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opslake.runtime.scratch import materialize
 from opslake.runtime.session import estimated_bytes, shuffle_partitions
 
-MAX_HOT_KEYS = 2000
+# A key with more rows than this is too much for one task, however small its share of the table.
+MAX_ROWS_PER_KEY = 4_000_000
 
-# Frequencies are estimated from about this much stored data, however large the table is.
+# Up to this many hot keys are spelled out in the plan. More are kept as a table.
+MAX_LISTED_KEYS = 2000
+
+# Frequencies are estimated from about this much stored data, and from more where the table has so
+# many partitions or rows that a hot key would otherwise not be met _SIGHTINGS times.
 PROBE_BYTES = 2 << 20
+_PROBE_BYTES_PER_PARTITION = 2 << 10
+_SIGHTINGS = 100
 
 
 def probe(rows: DataFrame) -> DataFrame:
     """A random part of ``rows`` to estimate frequencies from. It must never feed a result."""
-    size = estimated_bytes(rows)
-    return rows.sample(PROBE_BYTES / size, seed=1) if size > PROBE_BYTES else rows
+    share = _probed_share(rows)
+    return rows.sample(share, seed=1) if share < 1 else rows
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A never-null test for the keys that would fill over half a shuffle partition, or None.
+    """A never-null test for the keys that would overload a task, or None if there are none.
 
-    Fewer than n keys can each hold more than 1/n of the rows, so there are fewer than
-    ``MAX_HOT_KEYS``. This runs a job over the key columns: pass stored rows, not a long plan.
+    Those have more than half a shuffle partition's rows, or ``MAX_ROWS_PER_KEY``. There are thus at
+    most two per partition or one per that many rows, which bounds what routing broadcasts.
+    This runs a job over the key columns: pass stored rows, not a long plan.
     """
-    shares = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
-    groups = probe(rows.select(*keys)).groupingSets([list(keys), []], *keys)
+    columns, types = rows.select(*keys), dict(rows.dtypes)
+    shares = 2 * shuffle_partitions(rows.sparkSession)
+    groups = probe(columns).groupingSets([list(keys), []], *keys)
     counts = groups.agg(F.count("*").alias("rows"), (F.grouping_id() > 0).alias("is_total"))
-    largest = counts.orderBy(F.desc("rows"), F.desc("is_total")).limit(shares).collect()
-    hot = [key[: len(keys)] for key in largest[1:] if key.rows * shares > largest[0].rows]
-    return _is_among(keys, hot, dict(rows.dtypes)) if hot else None
+    ranked = counts.orderBy(F.desc("rows"), F.desc("is_total"))
+    listed = min(shares, MAX_LISTED_KEYS)
+    total, *largest = ranked.limit(listed + 2).collect() or [None]
+    if not largest:
+        return None
+    most = min(total.rows / shares, MAX_ROWS_PER_KEY * _probed_share(columns))
+    hot = [key[: len(keys)] for key in largest if key.rows > most]
+    if len(hot) <= listed:
+        return _is_among(keys, hot, types) if hot else None
+    digest = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
+    table = materialize(counts.where((F.col("rows") > most) & ~F.col("is_total")).select(*keys))
+    return digest.isin(table.select(digest))
+
+
+def _probed_share(rows: DataFrame) -> float:
+    wanted = max(PROBE_BYTES, _PROBE_BYTES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    return min(max(wanted / max(estimated_bytes(rows), 1), _SIGHTINGS / MAX_ROWS_PER_KEY), 1.0)
 
 
 def _is_among(keys: Sequence[str], values: list[tuple], types: dict[str, str]) -> Column:

@@ -18,6 +18,7 @@ from opslake.operators.joins import join_on, lookup
 from opslake.operators.ordering import top_per_group
 from opslake.operators.skew import probe
 from opslake.runtime.scratch import materialize
+from opslake.runtime.session import fits_broadcast
 
 # About where trying every keyword of a group on a text costs as much as indexing the text.
 MAX_LISTED_KEYWORDS = 256
@@ -41,16 +42,20 @@ def match_keywords(
     sized = keywords.select("keyword", F.array_max(fitting).alias("size")).dropna().distinct()
     firsts = top_per_group(sized, ["size"], ["keyword"], max_listed + 1).collect()
     large = sorted({row.size for row in firsts if row.position > max_listed})
-    listed = F.lit([row.keyword for row in firsts if row.size not in large]).cast("array<string>")
-
-    found = F.explode(F.array_append(F.filter(listed, lambda word: _occurs(word, columns)), ""))
+    listed = [row.keyword for row in firsts if row.size not in large]
     if not large:
-        return texts.withColumn("keyword", found)
+        return _try_each(texts, columns, listed)
     texts = materialize(texts)
     candidates = _candidates(texts, key, columns, sized.where(F.col("size").isin(large)), large)
     tried = join_on(texts, candidates, [key], match_nulls=True)
     matches = tried.where(_occurs(F.col("keyword"), columns))
-    return matches.unionByName(texts.withColumn("keyword", found))
+    return matches.unionByName(_try_each(texts, columns, listed))
+
+
+def _try_each(texts: DataFrame, columns: Sequence[str], keywords: list[str]) -> DataFrame:
+    """Generated code runs this as one loop per text; the rows that fail are never made."""
+    tried = texts.withColumn("keyword", F.explode(F.lit([*keywords, ""])))
+    return tried.where((F.col("keyword") == "") | _occurs(F.col("keyword"), columns))
 
 
 def _occurs(keyword: Column, columns: Sequence[str]) -> Column:
@@ -75,11 +80,19 @@ def _candidates(
         .groupBy("keyword")
         .agg(F.min(F.struct("places", "gram"))["gram"].alias("gram"))
     )
-    return grams_of(texts).join(materialize(rarest), "gram").select(key, "keyword").distinct()
+    rarest = materialize(rarest)
+    # Where the texts lie, their n-grams are cut down to the wanted ones, and each to one row.
+    grams, wanted = grams_of(texts), rarest.select("gram")
+    if fits_broadcast(wanted):
+        grams = grams.join(F.broadcast(wanted.distinct()), "gram", "left_semi")
+    present = materialize(grams.distinct())
+    by_gram = rarest.groupBy("gram").agg(F.collect_list("keyword").alias("keywords"))
+    found = lookup(present, by_gram, ["gram"], "inner")
+    return found.select(key, F.explode("keywords").alias("keyword"))
 
 
 def _with_grams(rows: DataFrame, text: Column) -> DataFrame:
-    """Each row once per ``gram`` of ``size`` bytes in its text.
+    """Each row once per ``gram``, the hash of ``size`` bytes in a row of its text.
 
     Bytes can be cut at any offset at once. Finding the n-th character means walking the text from
     its start, which is quadratic on long ones.
@@ -88,6 +101,6 @@ def _with_grams(rows: DataFrame, text: Column) -> DataFrame:
     return (
         rows.withColumn("_bytes", text.cast("binary"))
         .withColumn("_start", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
-        .withColumn("gram", F.substring("_bytes", "_start", "size"))
+        .withColumn("gram", F.xxhash64(F.substring("_bytes", "_start", "size")))
         .drop("_bytes", "_start")
     )

@@ -45,6 +45,42 @@ def test_hot_keys_are_found_in_a_table_too_large_to_count_whole(cluster):
     assert bag(rows.where(hot).distinct()) == bag([(-1,)])
 
 
+def test_keys_too_large_for_a_task_are_split_however_many_there_are(cluster, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", 10)
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 3)
+    keys = [None, *range(1, 20)] * 20 + list(range(100, 700))
+    rows = frame(cluster, "key bigint, n bigint", [(key, n) for n, key in enumerate(keys)])
+    hot = skew.hot_key_test(rows, ["key"])
+    assert (rows.where(hot).count(), rows.where(~hot).count()) == (400, 600)
+    index = rows.groupBy("key").count()
+    assert bag(joins.lookup(rows, index, ["key"])) == bag(rows.join(index, "key", "left"))
+    runs = collapse_runs(rows.withColumn("state", F.lit("up")), ["key"], ["n"], "state")
+    assert bag(runs["key", "length"]) == bag(index)
+
+
+def test_an_as_of_join_gives_each_event_the_last_version_up_to_it(cluster):
+    random = Random(7)
+    versions = [(key, random.randrange(50), n) for n, key in enumerate(skewed_keys(300)) if key]
+    events = [(key, random.randrange(50)) for key in skewed_keys(400)]
+    with configured(cluster, MANY_SLICES):
+        joined = ordering.as_of_join(
+            frame(cluster, "key string, asked bigint", events),
+            frame(cluster, "key string, made bigint, n bigint", versions * 2),
+            "key",
+            "asked",
+            ["made", "n"],
+            "version",
+        )
+        found = bag(joined)
+    known = by_key(versions)
+    assert found == bag(
+        [
+            (key, asked, max((one for one in known.get(key, []) if one[0] <= asked), default=None))
+            for key, asked in events
+        ]
+    )
+
+
 @pytest.mark.parametrize("match_nulls", [False, True])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 @pytest.mark.parametrize("keys", [["key"], ["key", "part"]])
