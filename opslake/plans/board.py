@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from opslake.functions.codes import is_active_assignment
 from opslake.model import Model
 from opslake.operators.joins import fan_out, hot_parent_test, lookup, union_all
+from opslake.operators.ordering import Order
 from opslake.plans.overlay import mirrored
-from opslake.runtime.scratch import materialized
+from opslake.runtime.scratch import materialize, materialized
 from opslake.schema import ACCOUNTS, BOARD, BRIDGE, INCIDENTS, MIRROR, TECHNICIANS, TableSpec
 
 _ACCOUNT = "customer_account_id"
@@ -55,6 +56,27 @@ def board_rows(incidents: DataFrame, model: Model) -> DataFrame:
     return rows.withColumnRenamed("status", "incident_status").select(*BOARD.columns)
 
 
+def leading_board_rows(incidents: DataFrame, model: Model, order: Order, limit: int) -> DataFrame:
+    """:func:`board_rows` of just enough ``incidents`` for the first ``limit`` rows in ``order``.
+
+    Every incident with an account has a row, so only the first ``limit`` of those are joined.
+    """
+    owners = model.stored(ACCOUNTS.table).selectExpr(f"account_id AS {_ACCOUNT}").distinct()
+    stored = model.stored(INCIDENTS.table)
+    shown = lookup(incidents.drop("description"), owners, [_ACCOUNT], "semi", drawn_from=stored)
+    first = materialize(shown.orderBy(*order).limit(limit))
+
+    def matching(spec: TableSpec, wanted: DataFrame) -> DataFrame:
+        return model.stored(spec).join(F.broadcast(wanted), wanted.columns, "left_semi")
+
+    part = {
+        INCIDENTS.table: first,
+        BRIDGE: matching(BRIDGE, first.select("incident_id")),
+        ACCOUNTS.table: matching(ACCOUNTS.table, first.selectExpr(f"{_ACCOUNT} AS account_id")),
+    }
+    return board_rows(first, model.with_tables(part))
+
+
 def dispatch_board(model: Model) -> DataFrame:
     """The whole board, in all statuses, with the mirror's status and notes."""
     return board_rows(mirrored(model), model)

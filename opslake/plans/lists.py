@@ -11,8 +11,8 @@ from opslake.functions import codes
 from opslake.model import Model
 from opslake.operators.joins import union_all
 from opslake.operators.ordering import number_rows, top_rows
-from opslake.plans.board import board_rows
-from opslake.plans.overlay import live
+from opslake.plans.board import leading_board_rows
+from opslake.plans.overlay import live, mirrored
 from opslake.schema import OPEN_STATUSES, WRITEBACK
 
 MAX_HISTORY_ROWS = 100
@@ -32,8 +32,8 @@ def triage_queue(
         F.col("status").isin([status.upper() for status in statuses])
         & codes.has_codes(market=market, severity=severity)
     )
-    order = [*codes.most_urgent_first(), "technician_id"]
-    return top_rows(board_rows(wanted, model), order, limit).select(
+    rows = leading_board_rows(wanted, model, codes.most_urgent_first(), limit)
+    return top_rows(rows, [*codes.most_urgent_first(), "technician_id"], limit).select(
         *_HEADLINE,
         "incident_status",
         "ops_notes",
@@ -69,6 +69,12 @@ def recent_open_incidents(model: Model, limit: int) -> DataFrame:
     return newest.select(*_HEADLINE, "market", status, "opened_at")
 
 
+def newest_open_board_rows(model: Model, limit: int) -> DataFrame:
+    """As much of the board as :func:`recent_board_rows` needs, where none is stored."""
+    still_open = mirrored(model).where(codes.is_open())
+    return leading_board_rows(still_open, model, codes.newest_first(), limit)
+
+
 def recent_board_rows(board: DataFrame, limit: int) -> DataFrame:
     """The newest open board rows, with their notes."""
     newest = top_rows(board.where(codes.is_open("incident_status")), codes.newest_first(), limit)

@@ -8,11 +8,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake import semantic
 from opslake.clock import AS_OF
 from opslake.model import Model
 from opslake.plans import lists
-from opslake.schema import INCIDENTS, MIRROR, OPEN_STATUSES, TECHNICIANS, TRIAGE_AGENT
+from opslake.schema import (
+    BOARD,
+    INCIDENTS,
+    MIRROR,
+    OPEN_STATUSES,
+    TECHNICIANS,
+    TRIAGE_AGENT,
+    WRITEBACK,
+)
 from opslake.sources.lake import Lake
 from opslake.sources.rows import empty_table
 
@@ -26,9 +33,18 @@ def triage_queue(
     severity: str | None = None,
     statuses: Sequence[str] = OPEN_STATUSES,
     limit: int = 100,
+    layer: str = "writeback",
 ) -> DataFrame:
-    """The most urgent open rows of the dispatch board, with console edits applied."""
-    return lists.triage_queue(Model.open(spark, source, as_of), market, severity, statuses, limit)
+    """The most urgent open rows of the dispatch board, with console edits applied.
+
+    With ``layer`` 'mirror' the writeback is left out, and the queue goes by mirror status alone.
+    """
+    if layer not in ("writeback", "mirror"):
+        raise ValueError(f"The top layer is 'writeback' or 'mirror', not {layer!r}.")
+    model = Model.open(spark, source, as_of)
+    if layer == "mirror":
+        model = model.with_tables({WRITEBACK: empty_table(spark, WRITEBACK)})
+    return lists.triage_queue(model, market, severity, statuses, limit)
 
 
 def open_incident_list(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
@@ -55,10 +71,12 @@ def recent_board_rows(
 ) -> DataFrame:
     """The newest open rows of the dispatch board."""
     lake = Lake.open(spark, source)
+    if lake.has(BOARD):
+        return lists.recent_board_rows(lake.read(BOARD), limit)
     # No technician is shown, so a board that has to be worked out can do without them.
     nobody = {TECHNICIANS.table: empty_table(spark, TECHNICIANS.table)}
     model = Model.from_lake(lake, as_of).with_tables(nobody)
-    return lists.recent_board_rows(semantic.current_board(lake, model), limit)
+    return lists.recent_board_rows(lists.newest_open_board_rows(model, limit), limit)
 
 
 def recent_feed_incidents(

@@ -2,11 +2,13 @@
 
 import re
 from collections import Counter
+from unittest import mock
 
 import pytest
 
 from opslake import Lake, jobs, reports
 from opslake.clock import AS_OF
+from opslake.plans import board
 from opslake.runtime.session import configured
 from opslake.schema import ACCOUNTS, BRIDGE, INCIDENTS, TECHNICIANS
 from tests.small_carrier import account, assignment, incident, technician
@@ -67,6 +69,13 @@ def test_the_board_rows_of_a_crowded_incident_are_spread_over_tasks(cluster, del
     assert max(Counter(row[0] for row in rows).values()) < 300
 
 
+@pytest.mark.parametrize("report", [reports.triage_queue, reports.recent_board_rows])
+def test_only_the_first_incidents_meet_their_assignments(cluster, odd, report):
+    with mock.patch.object(board, "board_rows", wraps=board.board_rows) as joined:
+        assert report(cluster, odd, limit=3).count() == 3
+    assert joined.call_args.args[0].count() == 3
+
+
 def test_short_lists_are_taken_without_a_full_sort(cluster, odd):
     plan = physical_plan(reports.recent_audit(cluster, odd))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
