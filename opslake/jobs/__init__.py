@@ -1,7 +1,7 @@
 """Batch entry points that write. Each takes a session, a ``source`` folder and a ``target`` lake.
 
 Logs, exports and requests are read from the source. Tables are written to the target, where one
-that is not there yet starts from its rows in the source. The two may be the same folder. Without
+that is not there yet is linked to its rows in the source. The two may be the same folder. Without
 a target a job is a trial run in the cluster's scratch space. Any job may be run again after a stop.
 """
 
@@ -12,11 +12,11 @@ from opslake.jobs.agent import (
     recommend_technicians,
     search_incidents,
 )
+from opslake.jobs.appends import append_and_refresh, append_batch
 from opslake.jobs.edits import agent_update_status, update_assigned_technicians, upsert_writeback
 from opslake.jobs.landing import feed_status_changes, incident_change_feed, snapshot_merge_export
+from opslake.jobs.names import current_metric_views, current_named_tables
 from opslake.jobs.refresh import (
-    append_and_refresh,
-    append_batch,
     incremental_board_refresh,
     medallion_refresh,
     refresh_dispatch_board,
@@ -24,9 +24,11 @@ from opslake.jobs.refresh import (
 )
 from opslake.jobs.replicas import (
     cutover_validation,
+    migration_reconciliation,
     ops_store_backfill,
     replica_change_sync,
     replica_snapshot_sync,
+    store_edits_to_lake,
 )
 from opslake.jobs.setup import (
     bootstrap_landing,
@@ -43,6 +45,8 @@ __all__ = [
     "approve_dispatch",
     "bootstrap_landing",
     "compact_lake",
+    "current_metric_views",
+    "current_named_tables",
     "cutover_validation",
     "deploy_model_catalog",
     "dispatch_audit_trail",
@@ -51,6 +55,7 @@ __all__ = [
     "incident_change_feed",
     "incremental_board_refresh",
     "medallion_refresh",
+    "migration_reconciliation",
     "ops_store_backfill",
     "propose_assignments",
     "recommend_technicians",
@@ -61,6 +66,7 @@ __all__ = [
     "search_incidents",
     "semantic_setup",
     "snapshot_merge_export",
+    "store_edits_to_lake",
     "update_assigned_technicians",
     "upsert_writeback",
 ]

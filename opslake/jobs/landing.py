@@ -14,12 +14,20 @@ from opslake.model import Model
 from opslake.operators.changes import change_feed
 from opslake.operators.joins import lookup
 from opslake.operators.keyed import snapshot_merge
-from opslake.operators.ordering import number_rows
 from opslake.plans.conform import conform, current_versions
 from opslake.plans.edits import expand_status_changes
 from opslake.runtime.scratch import materialize
 from opslake.runtime.threads import for_each
-from opslake.schema import ENTITIES, INCIDENTS, LONG, ORDERS, STATUS_EDITS, VERSION_ORDER, Entity
+from opslake.schema import (
+    EDIT_SEQS,
+    ENTITIES,
+    INCIDENTS,
+    LONG,
+    ORDERS,
+    STATUS_EDITS,
+    VERSION_ORDER,
+    Entity,
+)
 from opslake.sources.lake import Lake
 
 # Versions made from status edits name their edit, which is how a retry knows them.
@@ -37,6 +45,7 @@ def snapshot_merge_export(
     """Replace each landing log by one row per id, so that refreshes stop rereading history.
 
     The clean snapshot at ``since`` is merged with the versions that landed later, as they came.
+    Delivered files are never hidden, so the target cannot be the folder that a feed delivers to.
     Returns the exported orders; ``from_update`` tells where a later version won.
     """
     lake = Lake.for_job(spark, source, target)
@@ -56,18 +65,16 @@ def feed_status_changes(
 ) -> DataFrame:
     """Turn status edits of undispatched incidents into whole versions on the landing log.
 
-    The new versions continue the log's numbering in the order of their edits, and an edit that
+    A version's ``seq`` follows from its edit's id, in a range that no feed uses, and an edit that
     has landed before is not appended again. Returns the versions that the edits have in the log.
     """
     lake = Lake.for_job(spark, source, target)
     edits, log = lake.seed.read(STATUS_EDITS), lake.read(_LOG_WITH_EDITS)
     versions = expand_status_changes(Model.from_lake(lake, as_of), edits)
-    unlanded = versions.join(log.where(F.col("edit_id").isNotNull()), "edit_id", "left_anti")
-    numbered = number_rows(unlanded, ["edit_id"])
-    if not numbered.isEmpty():
-        last_seq = F.coalesce(log.agg(F.max("seq")).scalar(), F.lit(0))
-        stamps = {"landed_at": instant(as_of), "seq": last_seq + F.col("position")}
-        lake.append(_LOG_WITH_EDITS, numbered.withColumns(stamps))
+    unlanded = materialize(versions.join(log.where("edit_id IS NOT NULL"), "edit_id", "left_anti"))
+    if not unlanded.isEmpty():
+        stamps = {"landed_at": instant(as_of), "seq": F.col("edit_id") + EDIT_SEQS[0]}
+        lake.append(_LOG_WITH_EDITS, unlanded.withColumns(stamps))
     landed = lake.read(_LOG_WITH_EDITS).join(edits.select("edit_id").distinct(), "edit_id")
     return landed.select("edit_id", *INCIDENTS.table.columns)
 

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from opslake import publishing, semantic
 from opslake.clock import AS_OF, PREVIOUS_REFRESH
-from opslake.functions.times import instant
 from opslake.model import Model
 from opslake.operators.changes import copies_changed
 from opslake.operators.joins import lookup
-from opslake.operators.keyed import align_to_schema
 from opslake.plans import board, metrics
-from opslake.plans.conform import ops_mirror
 from opslake.runtime.scratch import materialize
 from opslake.runtime.threads import for_each, together
 from opslake.schema import (
@@ -27,15 +22,16 @@ from opslake.schema import (
     ENTITIES,
     INCIDENTS,
     MIRROR,
-    STATE_TABLES,
     TECHNICIANS,
     WRITEBACK,
     Entity,
-    TableSpec,
 )
+from opslake.sources.catalog import publish_view
 from opslake.sources.lake import Lake
 from opslake.sources.store import Store, store_or_stand_in
 
+_ON_THE_BOARD = (ACCOUNTS, INCIDENTS, TECHNICIANS)
+
 
 def medallion_refresh(
     spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = AS_OF
@@ -46,7 +42,9 @@ def medallion_refresh(
     same; the counts per rule are stored as ``rule_report`` and returned.
     """
     lake = Lake.for_job(spark, source, target)
-    return publishing.build_layers(lake.seed, lake, as_of)
+    report = publishing.build_layers(lake, as_of)
+    semantic.advance_clock(lake, as_of)
+    return report
 
 
 def refresh_lake(
@@ -60,16 +58,23 @@ def refresh_lake(
 ) -> DataFrame:
     """The full refresh: all table layers, then both replicas, the board and the metric views.
 
-    The first one also takes over the source's bridge, writeback and audit log, so that the target
-    holds the whole model. Returns one row with the headline figures and the size of the board.
+    The target is linked to the source's logs, bridge, writeback and audit log, so it holds the
+    whole model and sees later deliveries. Rows that operators edited in the store are kept. Returns
+    one row with the headline figures and the size of the board.
     """
     lake = Lake.for_job(spark, source, target)
-    for_each(spark, lake.create, [BRIDGE, WRITEBACK, AUDIT])
-    publishing.build_layers(lake.seed, lake, as_of)
-    model = Model.from_lake(lake, as_of)
-    _refresh_consumers(lake, model, store, namespace)
-    semantic.publish_metrics(lake, model, namespace)
-    return metrics.executive_summary(model, lake.read(BOARD))
+    store = store_or_stand_in(store, lake)
+    publishing.follow_source(lake, [BRIDGE, WRITEBACK, AUDIT])
+    with publishing.taking_in_logs(lake, ENTITIES):
+        publishing.build_layers(lake, as_of)
+        together(
+            spark,
+            lambda: publishing.sync_replica(store, INCIDENTS.table, lake.read(INCIDENTS.table)),
+            lambda: publishing.sync_replica(store, MIRROR, lake.read(MIRROR)),
+            lambda: publishing.rebuild_board(lake, as_of, namespace),
+            lambda: semantic.publish_metrics(lake, as_of, namespace),
+        )
+    return metrics.executive_summary(Model.from_lake(lake, as_of), lake.read(BOARD))
 
 
 def refresh_dispatch_board(
@@ -81,21 +86,24 @@ def refresh_dispatch_board(
     store: Store | None = None,
     namespace: str | None = None,
 ) -> DataFrame:
-    """Refresh what dispatchers use: three entities, the incident replica and the board.
+    """Refresh what dispatchers use: three entities, the store's replicas and the board.
 
     Unlike :func:`refresh_lake` this keeps what operators edited in the mirror. SQL users read the
     board as ``dispatch_board``, and see the old one until the new one is complete.
     """
     lake = Lake.for_job(spark, source, target)
-    publishing.publish_entities(lake.seed, lake, [ACCOUNTS, INCIDENTS, TECHNICIANS], as_of)
-    publishing.update_derived_mirror(lake, lake.read(INCIDENTS.table))
-    model = Model.from_lake(lake, as_of)
     store = store_or_stand_in(store, lake)
-    together(
-        spark,
-        lambda: publishing.sync_replica(store, INCIDENTS.table, model.incidents),
-        lambda: publishing.rebuild_board(lake, model, namespace),
-    )
+    publishing.follow_source(lake, [BRIDGE])
+    with publishing.taking_in_logs(lake, _ON_THE_BOARD):
+        publishing.publish_entities(lake, _ON_THE_BOARD, as_of)
+        incidents = lake.read(INCIDENTS.table)
+        publishing.update_mirrors(lake, store, incidents)
+        together(
+            spark,
+            lambda: publishing.sync_replica(store, INCIDENTS.table, incidents),
+            lambda: publishing.rebuild_board(lake, as_of, namespace),
+            lambda: semantic.advance_clock(lake, as_of),
+        )
     return lake.read(BOARD)
 
 
@@ -106,112 +114,42 @@ def incremental_board_refresh(
     *,
     since: datetime = PREVIOUS_REFRESH,
     as_of: datetime = AS_OF,
+    store: Store | None = None,
     namespace: str | None = None,
 ) -> DataFrame:
     """Rework only the board rows that changes from ``since`` on can have touched.
 
     The stored board must be no older than ``since``; if there is none, it is first built as it
-    stood then. Changes are found by the times in the rows, so one that is backdated in the bridge
-    or the mirror waits for the next full refresh.
+    stood then. Where the target has published tables, the changes first go to those, to the derived
+    mirror and to the store. Changes are found by the times in the rows, so one that is backdated in
+    the bridge or the mirror waits for the next full refresh.
 
     Returns each board row whose number of copies changed, with ``copies_change``.
     """
     lake = Lake.for_job(spark, source, target)
+    store = store_or_stand_in(store, lake)
+    homes = {entity.log: publishing.landing(lake, entity) for entity in _ON_THE_BOARD}
 
-    def home(spec: TableSpec) -> Lake:
-        return lake if spec in STATE_TABLES else lake.seed
+    def merge(entity: Entity) -> None:
+        versions = homes[entity.log].read_since(entity.log, since)
+        with publishing.merge_versions(lake, entity, versions, as_of) as changed:
+            if entity is INCIDENTS and changed is not None:
+                publishing.update_mirrors(lake, store, changed)
+                publishing.send_incidents(lake, store, changed)
 
-    model = Model.from_logs(lambda spec: home(spec).read(spec), as_of)
-    changed = Model.from_logs(lambda spec: home(spec).read_since(spec, since), as_of)
     if not lake.has(BOARD):
-        earlier = Model.from_logs(lambda spec: home(spec).read_before(spec, since), as_of)
+        earlier = Model.from_logs(lambda spec: homes.get(spec, lake).read_before(spec, since), as_of)
         lake.replace(BOARD, board.dispatch_board(earlier))
+    for_each(spark, merge, [entity for entity in _ON_THE_BOARD if lake.owns(entity.published)])
+    semantic.advance_clock(lake, as_of)
 
+    model = Model.from_logs(lambda spec: homes.get(spec, lake).read(spec), as_of)
+    changed = Model.from_logs(lambda spec: homes.get(spec, lake).read_since(spec, since), as_of)
     touched = materialize(board.touched_incidents(model, changed))
     old_rows = lookup(lake.read(BOARD), touched, BOARD.key, "left_semi", match_nulls=True)
     with board.inputs_for(model, touched) as part:
         new_rows = materialize(board.dispatch_board(part))
-    publishing.patch_board(lake, new_rows, touched, namespace)
+    if not touched.isEmpty():
+        lake.upsert(BOARD, new_rows, removed=touched)
+    publish_view(lake, BOARD, namespace)
     return copies_changed(old_rows, new_rows)
-
-
-def append_batch(
-    spark: SparkSession,
-    source: str | Mapping[Entity, DataFrame],
-    target: str,
-    *,
-    as_of: datetime = AS_OF,
-    store: Store | None = None,
-    namespace: str | None = None,
-) -> DataFrame:
-    """Append a batch of new versions to the target's landing logs and carry it on to the board.
-
-    The batch is a folder with any of the four logs, or a DataFrame per entity. The tables are
-    first refreshed from what had landed, so that the returned headline figures, before and after,
-    differ by the batch alone. The batch itself is then merged in by key.
-    """
-    lake, batch = Lake(spark, target), source
-    if not isinstance(source, Mapping):
-        folder = Lake.open(spark, source)
-        batch = {entity: folder.read(entity.log) for entity in ENTITIES if folder.has(entity.log)}
-    for_each(spark, lake.create, [entity.log for entity in ENTITIES])
-    publishing.publish_entities(lake, lake, ENTITIES, as_of)
-    lake.replace(MIRROR, ops_mirror(lake.read(INCIDENTS.table)))
-    before = metrics.executive_summary(Model.from_lake(lake, as_of))
-
-    def land(entity: Entity) -> None:
-        versions = align_to_schema(batch[entity], entity.log.types)
-        versions = versions.withColumn("landed_at", F.coalesce("landed_at", instant(as_of)))
-        if versions.isEmpty():
-            return
-        lake.append(entity.log, versions)
-        with publishing.merge_versions(lake, entity, versions, as_of) as changed:
-            if entity is INCIDENTS:
-                lake.upsert(MIRROR, ops_mirror(changed))
-
-    for_each(spark, land, batch)
-    model = Model.from_lake(lake, as_of)
-    _refresh_consumers(lake, model, store, namespace)
-    return metrics.kpi_before_after(before, metrics.executive_summary(model))
-
-
-def append_and_refresh(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    *,
-    since: datetime = PREVIOUS_REFRESH,
-    as_of: datetime = AS_OF,
-    store: Store | None = None,
-    namespace: str | None = None,
-) -> DataFrame:
-    """Take what landed in the source from ``since`` on into the target; see :func:`append_batch`.
-
-    A new target first gets the source's earlier rows and its assignments. Records that the target
-    holds already are not appended again.
-    """
-    lake = Lake.for_job(spark, source, target)
-
-    def new_versions(entity: Entity) -> DataFrame:
-        versions = lake.seed.read_since(entity.log, since)
-        if lake.owns(entity.log):
-            taken = lake.read_since(entity.log, since).where(F.col("file_id").isNull())
-            return lookup(versions, taken.select("seq").distinct(), ["seq"], "left_anti")
-        lake.replace(entity.log, lake.seed.read_before(entity.log, since))
-        return versions
-
-    lake.create(BRIDGE)
-    batch = dict(zip(ENTITIES, for_each(spark, new_versions, ENTITIES)))
-    return append_batch(spark, batch, lake.root, as_of=as_of, store=store, namespace=namespace)
-
-
-def _refresh_consumers(
-    lake: Lake, model: Model, store: Store | None, namespace: str | None
-) -> None:
-    store = store_or_stand_in(store, lake)
-    together(
-        lake.spark,
-        lambda: publishing.sync_replica(store, INCIDENTS.table, model.incidents),
-        lambda: publishing.sync_replica(store, MIRROR, model.mirror),
-        lambda: publishing.rebuild_board(lake, model, namespace),
-    )

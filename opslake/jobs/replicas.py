@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,15 @@ from pyspark.sql import functions as F
 from opslake.clock import AS_OF, REFRESH_INTERVAL
 from opslake.model import Model
 from opslake.operators.changes import change_feed, split_change_feed
-from opslake.operators.joins import flag_matches, without_keys
+from opslake.operators.joins import flag_matches, narrowed_for, union_all, without_keys
 from opslake.plans import quality
-from opslake.plans.conform import ops_mirror
+from opslake.plans.conform import is_edited, ops_mirror
+from opslake.plans.migration import reconcile
 from opslake.publishing import replica_rows
-from opslake.schema import INCIDENTS, MIRROR, STATUS_EDITS
+from opslake.runtime.scratch import materialize, materialized
+from opslake.runtime.threads import together
+from opslake.schema import BATCH_AUTHORS, ENTITIES, EXPORT_FILES, INCIDENTS, MIRROR, STATUS_EDITS
+from opslake.sources import exports
 from opslake.sources.lake import Lake
 from opslake.sources.store import Store, store_or_stand_in
 
@@ -34,7 +39,10 @@ def replica_snapshot_sync(
     lake = Lake.for_job(spark, source, target)
     store = _store_with_mirror(store, lake)
     incidents = replica_rows(INCIDENTS.table, Model.from_lake(lake, as_of).incidents)
-    return store.replace(MIRROR, ops_mirror(store.replace(INCIDENTS.table, incidents)))
+    with materialized(spark, incidents) as snapshot:
+        store.replace(INCIDENTS.table, snapshot)
+        store.replace(MIRROR, ops_mirror(snapshot))
+    return store.read(MIRROR)
 
 
 def replica_change_sync(
@@ -85,6 +93,61 @@ def ops_store_backfill(
     return filled.select(*MIRROR.columns, (~F.col("known")).alias("inserted"))
 
 
+def store_edits_to_lake(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    store: Store | None = None,
+    batch_authors: Sequence[str] = BATCH_AUTHORS,
+) -> DataFrame:
+    """Carry the mirror rows that operators edited in the store back into the lake's mirror.
+
+    A row is edited unless one of the ``batch_authors`` wrote it. It replaces the lake's row whole,
+    however old it is. A lake without a mirror first derives one, and the store is only read.
+
+    Returns the lake's mirror. ``change_type`` is 'update' or 'insert' for an edited row, by whether
+    its incident is known, and 'none' for the others.
+    """
+    lake = Lake.for_job(spark, source, target)
+    store, model = _store_with_mirror(store, lake), Model.from_lake(lake, as_of)
+    if not lake.owns(MIRROR):
+        lake.replace(MIRROR, replica_rows(MIRROR, ops_mirror(model.incidents)))
+    edited = materialize(store.read(MIRROR).where(is_edited(batch_authors)))
+    held = narrowed_for(edited, lake.read(MIRROR), MIRROR.key)
+    with materialized(spark, edited.subtract(held)) as news:
+        if not news.isEmpty():
+            lake.upsert(MIRROR, news)
+
+    ids = flag_matches(edited.select(*MIRROR.key), model.stored(INCIDENTS.table), MIRROR.key, "old")
+    kinds = ids.selectExpr(*MIRROR.key, "if(old, 'update', 'insert') AS change_type")
+    mirror = replica_rows(MIRROR, lake.read(MIRROR))
+    return mirror.join(kinds, "incident_id", "left").fillna({"change_type": "none"})
+
+
+def migration_reconciliation(
+    spark: SparkSession, source: str, target: str | None = None, *, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Compare the old platform's exports with the landing logs, record by record.
+
+    The comparison names the fields that disagree and is stored as ``reconciliation_report``. Files
+    that cannot be read are listed in the table ``unreadable_exports``.
+    """
+    lake = Lake.for_job(spark, source, target)
+    files = lake.seed.read(EXPORT_FILES)
+    report = union_all(
+        reconcile(exports.export_records(files, entity), lake.read(entity.log), entity, as_of)
+        for entity in ENTITIES
+    )
+    stored, _ = together(
+        spark,
+        lambda: lake.save("reconciliation_report", report),
+        lambda: lake.save("unreadable_exports", exports.unreadable_files(files)),
+    )
+    return stored
+
+
 def cutover_validation(
     spark: SparkSession,
     source: str,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,12 +85,13 @@ def deploy_model_catalog(
 ) -> DataFrame:
     """Create and load the model's eight catalog tables, and report their size and freshness.
 
-    The four entities are also exported as landing logs under ``export`` in the target, from which
-    another lake can be refreshed. The namespace is named after the target unless one is given.
+    Each name shows every later write to its table. The four entities are also exported as landing
+    logs under ``export`` in the target, from which another lake can be refreshed. The namespace is
+    named after the target unless one is given.
     """
     lake = Lake.for_job(spark, source, target)
     export = Lake(spark, lake.path("export"))
-    namespace = namespace or f"opslake_{hashlib.sha256(lake.root.encode()).hexdigest()[:12]}"
+    namespace = namespace or catalog.default_namespace(lake)
 
     def load(entity: Entity) -> None:
         current = current_versions(lake.seed.read(entity.log), entity, as_of)
@@ -100,9 +100,8 @@ def deploy_model_catalog(
     for_each(spark, load, ENTITIES)
     for_each(spark, lambda spec: lake.replace(spec, lake.seed.read(spec)), STATE_TABLES)
     catalog.create_namespace(lake, namespace)
-    return quality.table_health(
-        {spec: catalog.publish_table(lake, spec, namespace) for spec in MODEL_TABLES}
-    )
+    named = for_each(spark, lambda spec: catalog.name_table(lake, spec, namespace), MODEL_TABLES)
+    return quality.table_health(dict(zip(MODEL_TABLES, for_each(spark, spark.table, named))))
 
 
 def _land_exports(lake: Lake, as_of: datetime) -> None:

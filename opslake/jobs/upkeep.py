@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opslake.plans import quality
 from opslake.runtime.threads import for_each
-from opslake.schema import ENTITIES, STATE_TABLES, TableSpec
+from opslake.schema import BOARD, ENTITIES, STATE_TABLES, TableSpec
 from opslake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -17,8 +17,9 @@ log = logging.getLogger(__name__)
 def compact_lake(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write each model table that is spread over appends and patches in full again.
 
-    No row changes. The folders that are no longer needed are logged, for whoever owns retention
-    to remove. Returns each table's size and newest time.
+    The board is compacted too, but not a table that is linked to a source, which would then miss
+    its later deliveries. No row changes. The folders that are no longer needed are logged, for
+    whoever owns retention to remove. Returns each model table's size and newest time.
     """
     lake = Lake.for_job(spark, source, target)
     published = [entity.published for entity in ENTITIES if lake.seed.has(entity.table)]
@@ -26,10 +27,10 @@ def compact_lake(spark: SparkSession, source: str, target: str | None = None) ->
 
     def compact(spec: TableSpec) -> None:
         layout = lake.seed.layout(spec)
-        if len(layout.plain) + len(layout.patches) > 1:
+        if not layout.linked and len(layout.plain) + len(layout.patches) > 1:
             lake.replace(spec, lake.seed.read(spec))
         for folder in lake.superseded(spec):
             log.info("No longer needed: %s", folder)
 
-    for_each(spark, compact, specs)
+    for_each(spark, compact, [*specs, BOARD])
     return quality.table_health({spec: lake.read(spec) for spec in specs})

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.functions.times import instant
 from opslake.operators.keyed import align_to_schema, latest_by_key
-from opslake.schema import BATCH_AUTHOR, MIRROR, VERSION_ORDER, Entity
+from opslake.schema import BATCH_AUTHOR, BATCH_AUTHORS, MIRROR, VERSION_ORDER, Entity
 
 
 def clean(versions: DataFrame, entity: Entity) -> DataFrame:
@@ -22,6 +23,12 @@ def clean(versions: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def dated_versions(log: DataFrame, entity: Entity) -> DataFrame:
+    """The cleaned versions that have a place in history: those with an id and a time."""
+    (key,) = entity.table.key
+    return clean(log.where(F.col(key).isNotNull() & F.col("updated_at").isNotNull()), entity)
+
+
 def current_versions(log: DataFrame, entity: Entity, as_of: datetime) -> DataFrame:
     """The newest version of each id, cleaned, with the columns that say which version it is.
 
@@ -41,3 +48,8 @@ def conform(log: DataFrame, entity: Entity, as_of: datetime) -> DataFrame:
 def ops_mirror(incidents: DataFrame, author: str = BATCH_AUTHOR) -> DataFrame:
     """The fields of each incident that operators may edit."""
     return incidents.withColumn("updated_by", F.lit(author)).select(*MIRROR.columns)
+
+
+def is_edited(batch_authors: Sequence[str] = BATCH_AUTHORS) -> Column:
+    """The mirror row was last written by somebody other than a batch job, or by nobody known."""
+    return F.col("updated_by").isNull() | ~F.col("updated_by").isin(list(batch_authors))

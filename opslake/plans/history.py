@@ -13,13 +13,14 @@ from opslake.model import Model
 from opslake.operators.keyed import latest_by_key
 from opslake.operators.ordering import running_max
 from opslake.operators.runs import collapse_runs
-from opslake.plans.conform import clean
+from opslake.plans.conform import clean, dated_versions
 from opslake.schema import INCIDENTS, VERSION_ORDER
 
 
 def status_history(log: DataFrame) -> DataFrame:
     """One row per spell that an incident spent in one status, numbered from 1."""
-    return collapse_runs(_dated_versions(log), ["incident_id"], VERSION_ORDER, "status").selectExpr(
+    versions = dated_versions(log, INCIDENTS)
+    return collapse_runs(versions, ["incident_id"], VERSION_ORDER, "status").selectExpr(
         "incident_id",
         "run AS spell",
         "status",
@@ -36,7 +37,7 @@ def daily_open_backlog(log: DataFrame, first_day: date, last_day: date) -> DataF
     of those steps give the backlog without a row per incident and day.
     """
     end = last_day + timedelta(days=1)
-    versions = _dated_versions(log).where(F.col("updated_at") < instant(end))
+    versions = dated_versions(log, INCIDENTS).where(F.col("updated_at") < instant(end))
     day = F.greatest(F.col("updated_at").cast("date"), F.lit(first_day))
     states = latest_by_key(versions.withColumn("day", day), ["incident_id", "day"], VERSION_ORDER)
 
@@ -100,8 +101,3 @@ def repeat_incident_rate(model: Model, days: int = 7) -> DataFrame:
         )
         .withColumn("repeat_rate", F.col("repeat_count") / F.col("incident_count"))
     )
-
-
-def _dated_versions(log: DataFrame) -> DataFrame:
-    dated = log.where(F.col("incident_id").isNotNull() & F.col("updated_at").isNotNull())
-    return clean(dated, INCIDENTS)

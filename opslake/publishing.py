@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
@@ -12,28 +13,64 @@ from pyspark.sql import functions as F
 from opslake.functions.times import instant
 from opslake.model import Model
 from opslake.operators.changes import change_feed, split_change_feed
+from opslake.operators.joins import join_on, narrowed_for, without_keys
 from opslake.operators.keyed import drop_stale
 from opslake.plans import board, quality
-from opslake.plans.conform import current_versions, ops_mirror
+from opslake.plans.conform import current_versions, is_edited, ops_mirror
 from opslake.runtime.scratch import materialized
-from opslake.runtime.threads import for_each
+from opslake.runtime.threads import for_each, together
 from opslake.schema import (
+    ACCOUNTS,
     BATCH_AUTHOR,
     BOARD,
+    BRIDGE,
     ENTITIES,
     INCIDENTS,
     MIRROR,
     STAGED_MIRROR,
+    TECHNICIANS,
     VERSION_ORDER,
     Entity,
     TableSpec,
 )
 from opslake.sources.catalog import publish_view
 from opslake.sources.lake import Lake
+from opslake.sources.progress import Progress
 from opslake.sources.store import Store
 
+log = logging.getLogger(__name__)
 
-def build_layers(landing: Lake, lake: Lake, as_of: datetime) -> DataFrame:
+_BOARD_INPUTS = (INCIDENTS.table, ACCOUNTS.table, TECHNICIANS.table, BRIDGE, MIRROR)
+
+
+def landing(lake: Lake, entity: Entity) -> Lake:
+    """Where a job reads an entity's log: in its source, with what the target added on top."""
+    return lake if lake.seed is None or lake.follows_seed(entity.log) else lake.seed
+
+
+def follow_source(lake: Lake, specs: Iterable[TableSpec]) -> None:
+    """Link tables to the source's, and warn of those that later deliveries can no longer reach."""
+    for spec in specs:
+        lake.create(spec)
+        if lake.seed.has(spec) and not lake.follows_seed(spec):
+            log.warning("%s has its own %s and ignores that of the source", lake.root, spec.name)
+
+
+@contextmanager
+def taking_in_logs(lake: Lake, entities: Iterable[Entity]) -> Iterator[None]:
+    """Around a refresh of ``entities`` and all their copies: later appends carry on from it."""
+
+    def begin(entity: Entity) -> Progress:
+        if lake.seed.has(entity.log):
+            lake.create(entity.log)
+        return Progress(lake, entity.published, [entity.log], landing(lake, entity))
+
+    progress = for_each(lake.spark, begin, entities)
+    yield
+    for_each(lake.spark, Progress.save, progress)
+
+
+def build_layers(lake: Lake, as_of: datetime) -> DataFrame:
     """Rebuild the raw, staged and published tables from the logs; return the stored rule report.
 
     Nothing is published until everything is staged, so a log that cannot be read leaves readers
@@ -41,8 +78,8 @@ def build_layers(landing: Lake, lake: Lake, as_of: datetime) -> DataFrame:
     """
 
     def stage(entity: Entity) -> DataFrame:
-        log = landing.read(entity.log).withColumn("ingested_at", instant(as_of))
-        raw = lake.replace(entity.ingested, log)
+        versions = landing(lake, entity).read(entity.log)
+        raw = lake.replace(entity.ingested, versions.withColumn("ingested_at", instant(as_of)))
         return lake.replace(entity.staged, current_versions(raw, entity, as_of))
 
     specs = [entity.published for entity in ENTITIES]
@@ -52,13 +89,12 @@ def build_layers(landing: Lake, lake: Lake, as_of: datetime) -> DataFrame:
     return lake.save("rule_report", quality.expectations_report(Model.from_lake(lake, as_of)))
 
 
-def publish_entities(
-    landing: Lake, lake: Lake, entities: Iterable[Entity], as_of: datetime
-) -> None:
+def publish_entities(lake: Lake, entities: Iterable[Entity], as_of: datetime) -> None:
     """Rebuild published tables straight from their logs, without the layers in between."""
 
     def publish(entity: Entity) -> None:
-        lake.replace(entity.published, current_versions(landing.read(entity.log), entity, as_of))
+        versions = landing(lake, entity).read(entity.log)
+        lake.replace(entity.published, current_versions(versions, entity, as_of))
 
     for_each(lake.spark, publish, entities)
 
@@ -66,36 +102,67 @@ def publish_entities(
 @contextmanager
 def merge_versions(
     lake: Lake, entity: Entity, versions: DataFrame, as_of: datetime
-) -> Iterator[DataFrame]:
-    """Merge newly landed ``versions`` into the published table, and lend out the rows that won."""
+) -> Iterator[DataFrame | None]:
+    """Merge landed ``versions`` into the published table; lend out the rows that won, if any."""
     newest = current_versions(versions, entity, as_of)
     if not lake.has(entity.published):
         yield lake.replace(entity.published, newest)
         return
     fresh = drop_stale(newest, lake.read(entity.published), entity.table.key, VERSION_ORDER)
     with materialized(lake.spark, fresh) as changed:
-        lake.upsert(entity.published, changed)
-        yield changed
+        if changed.isEmpty():
+            yield None
+        else:
+            lake.upsert(entity.published, changed)
+            yield changed
 
 
-def update_derived_mirror(lake: Lake, incidents: DataFrame) -> None:
-    """Keep the mirror rows that a refresh of this lake derived in step with ``incidents``.
+def update_mirrors(lake: Lake, store: Store, incidents: DataFrame) -> None:
+    """Keep the derived rows of the lake's and the store's mirror in step with ``incidents``.
 
     Left behind they would hide the feed's newer status. Rows that anybody edited stay as they are.
+    A mirror that another system delivers gets no new rows, since they would hide its own.
     """
-    if lake.owns(MIRROR):
+
+    def update(home: Store, wanted: DataFrame, inserting: bool) -> None:
         row = F.struct(*MIRROR.columns)
-        derived = lake.read(MIRROR).where(F.col("updated_by") == BATCH_AUTHOR)
-        stored = derived.select("incident_id", row.alias("stored"))
-        compared = ops_mirror(incidents).join(stored, "incident_id")
-        lake.upsert(MIRROR, compared.where(row != F.col("stored")))
+        stored = narrowed_for(wanted, home.read(MIRROR), MIRROR.key, match_nulls=True)
+        stored = stored.select(*MIRROR.key, row.alias("stored"))
+        outdated = (F.col("stored.updated_by") == BATCH_AUTHOR) & (row != F.col("stored"))
+        compared = join_on(wanted, stored, MIRROR.key, "left", match_nulls=True)
+        due = compared.where(outdated | (F.col("stored").isNull() & inserting)).drop("stored")
+        with materialized(lake.spark, due) as changes:
+            if not changes.isEmpty():
+                home.upsert(MIRROR, changes)
+
+    wanted, steps = ops_mirror(incidents), []
+    if layout := lake.layout(MIRROR):
+        ours = any(folder.endswith("-full") for folder in layout.plain)
+        steps.append(lambda: update(lake, wanted, ours))
+    if store.has(MIRROR):
+        steps.append(lambda: update(store, replica_rows(MIRROR, wanted), True))
+    together(lake.spark, *steps)
+
+
+def rebuild_board(lake: Lake, as_of: datetime, namespace: str | None = None) -> None:
+    """Store the whole dispatch board, then switch its view over."""
+    progress = Progress(lake, BOARD, _BOARD_INPUTS)
+    lake.replace(BOARD, board.dispatch_board(Model.from_lake(lake, as_of)))
+    publish_view(lake, BOARD, namespace)
+    progress.save()
 
 
-def rebuild_board(lake: Lake, model: Model, namespace: str | None = None) -> DataFrame:
-    """Store the whole dispatch board, then switch its view over; return the stored rows."""
-    stored = lake.replace(BOARD, board.dispatch_board(model))
-    publish_view(lake, BOARD, namespace)
-    return stored
+def refresh_board(lake: Lake, as_of: datetime, namespace: str | None = None) -> None:
+    """Rework the board rows that writes to its inputs have touched, or all if one was replaced."""
+    progress = Progress(lake, BOARD, _BOARD_INPUTS)
+    if not progress.can_resume:
+        rebuild_board(lake, as_of, namespace)
+    elif any(map(progress.has_news, _BOARD_INPUTS)):
+        model, changed = Model.from_lake(lake, as_of), Model(progress.news, as_of)
+        with materialized(lake.spark, board.touched_incidents(model, changed)) as touched:
+            with board.inputs_for(model, touched) as part:
+                patch_board(lake, board.dispatch_board(part), touched, namespace)
+        progress.save()
 
 
 def patch_board(
@@ -112,11 +179,22 @@ def replica_rows(spec: TableSpec, rows: DataFrame) -> DataFrame:
 
 
 def sync_replica(store: Store, spec: TableSpec, rows: DataFrame) -> None:
-    """Make a replica equal to ``rows``, writing only what differs."""
+    """Make a replica equal to ``rows``, writing only what differs and sparing operators' edits."""
     rows = replica_rows(spec, rows)
     if not store.has(spec):
         store.replace(spec, rows)
         return
     with materialized(rows.sparkSession, change_feed(store.read(spec), rows, spec.key)) as changes:
+        if spec is MIRROR:
+            held = changes.where(F.col("change_type").isin("update_before", "delete"))
+            changes = without_keys(changes, held.where(is_edited()), spec.key)
         if not changes.isEmpty():
             store.upsert(spec, *split_change_feed(changes))
+
+
+def send_incidents(lake: Lake, store: Store, changed: DataFrame) -> None:
+    """Bring the store's incident replica up to date, given the rows that ``changed`` since."""
+    if store.has(INCIDENTS.table):
+        store.upsert(INCIDENTS.table, replica_rows(INCIDENTS.table, changed))
+    else:
+        sync_replica(store, INCIDENTS.table, lake.read(INCIDENTS.table))

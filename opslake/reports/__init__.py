@@ -55,9 +55,12 @@ from opslake.reports.history import (
     affected_accounts_estimate,
     daily_open_backlog,
     incident_status_history,
+    incident_timeline,
     noisy_accounts,
+    order_delivery_performance,
     repeat_incident_rate,
     resolution_time_percentiles,
+    state_at_assignment,
 )
 from opslake.reports.metrics import (
     daily_incident_trend,
@@ -127,6 +130,7 @@ __all__ = [
     "incident_mttr",
     "incident_status_history",
     "incident_themes",
+    "incident_timeline",
     "incidents_opened_since",
     "key_uniqueness_check",
     "live_kpis",
@@ -146,6 +150,7 @@ __all__ = [
     "ops_mirror",
     "ops_overlay_read",
     "order_backlog_ranking",
+    "order_delivery_performance",
     "order_fulfillment_sla",
     "order_status_totals",
     "orphan_keys",
@@ -171,6 +176,7 @@ __all__ = [
     "sql_open_count",
     "sql_query",
     "stale_overlay_report",
+    "state_at_assignment",
     "status_mix",
     "table_health",
     "technician_availability",

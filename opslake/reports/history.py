@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opslake.clock import AS_OF, days_before, year_start
 from opslake.model import Model
-from opslake.plans import distributions, history
-from opslake.schema import INCIDENTS
+from opslake.plans import distributions, history, timelines
+from opslake.schema import AUDIT, BRIDGE, INCIDENTS, ORDERS, STATUS_EDITS, TECHNICIANS
 from opslake.sources.lake import Lake
 
 
@@ -18,6 +18,23 @@ def incident_status_history(spark: SparkSession, source: str) -> DataFrame:
     return history.status_history(Lake.open(spark, source).read(INCIDENTS.log))
 
 
+def incident_timeline(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Who changed what: each incident's feed versions, edits, assignments and audited calls."""
+    tables = map(Lake.open(spark, source).read, (INCIDENTS.log, STATUS_EDITS, BRIDGE, AUDIT))
+    return timelines.incident_timeline(*tables, as_of)
+
+
+def state_at_assignment(spark: SparkSession, source: str) -> DataFrame:
+    """For every assignment, the incident's wait and the technician's state at that moment."""
+    lake = Lake.open(spark, source)
+    return timelines.state_at_assignment(*map(lake.read, (BRIDGE, INCIDENTS.log, TECHNICIANS.log)))
+
+
+def order_delivery_performance(spark: SparkSession, source: str) -> DataFrame:
+    """Per market and service, how long activation takes and how often the first promise is kept."""
+    return timelines.order_delivery_performance(Lake.open(spark, source).read(ORDERS.log))
+
+
 def daily_open_backlog(
     spark: SparkSession, source: str, *, as_of: datetime = AS_OF, first_day: date | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ The first five reports also leave their result in the session as a view named ``
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Any
 
@@ -28,39 +28,47 @@ _OPEN_COUNT = """
 
 
 def open_incidents_by_market(
-    spark: SparkSession, source: str, *, as_of: datetime = AS_OF
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime = AS_OF,
+    order_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Open incidents per market and severity, with the oldest opening time; the largest first."""
-    model = Model.open(spark, source, as_of)
-    return semantic.publish_metric(model, "metric_open_incidents_by_market")
+    """Open incidents per market and severity, with the oldest opening time.
+
+    The largest group comes first, unless ``order_by`` names columns to sort by.
+    """
+    lake = Lake.open(spark, source)
+    rows = semantic.publish_metric(lake, "metric_open_incidents_by_market", as_of)
+    return rows.orderBy(*order_by) if order_by else rows
 
 
 def incident_mttr(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Mean hours to resolve per market and service over 30 days, unresolved ones at their age."""
-    model = Model.open(spark, source, as_of)
-    return semantic.publish_metric(model, "metric_incident_mttr")
+    lake = Lake.open(spark, source)
+    return semantic.publish_metric(lake, "metric_incident_mttr", as_of)
 
 
 def order_fulfillment_sla(
     spark: SparkSession, source: str, *, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Orders, and those still within their promised date, per market, service and status."""
-    model = Model.open(spark, source, as_of)
-    return semantic.publish_metric(model, "metric_order_fulfillment_sla")
+    lake = Lake.open(spark, source)
+    return semantic.publish_metric(lake, "metric_order_fulfillment_sla", as_of)
 
 
 def technician_utilization(
     spark: SparkSession, source: str, *, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Technicians and their active assignments per market, status and skill."""
-    model = Model.open(spark, source, as_of)
-    return semantic.publish_metric(model, "metric_technician_utilization")
+    lake = Lake.open(spark, source)
+    return semantic.publish_metric(lake, "metric_technician_utilization", as_of)
 
 
 def executive_summary(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """One row: open incidents, open P1s, orders in provisioning and available technicians."""
-    model = Model.open(spark, source, as_of)
-    return semantic.publish_metric(model, "metric_executive_summary")
+    lake = Lake.open(spark, source)
+    return semantic.publish_metric(lake, "metric_executive_summary", as_of)
 
 
 def live_kpis(spark: SparkSession, source: str, *, as_of: datetime = AS_OF) -> DataFrame:

@@ -16,6 +16,14 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
 
+# State is never dropped, since rows may be late by any amount. RocksDB keeps it off the heap.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -27,6 +35,16 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def unset_stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Our settings for stream state, where the session has none of its own."""
+    settings = dict(STREAM_SETTINGS)
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        # Each shuffle partition gets a state store, and Spark's 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and put the earlier ones back."""

@@ -35,6 +35,13 @@ CONSOLE_USER = "ops_console"
 TRIAGE_AGENT = "incident_triage"
 BATCH_AUTHOR = "batch_refresh"
 
+# Mirror rows by these authors were written by batch jobs. All others are operators' edits.
+BATCH_AUTHORS = ("nightly_sync", BATCH_AUTHOR)
+
+# Versions that no feed delivered take their ``seq`` from ranges that no feed will reach.
+BATCH_SEQS = range(1 << 61, 1 << 62)
+EDIT_SEQS = range(1 << 62, 1 << 63)
+
 # Of two versions of one id, the one that is greater in these columns is the newer.
 VERSION_ORDER = ("updated_at", "file_id", "seq")
 
@@ -305,6 +312,9 @@ BOARD = TableSpec(
     optional=True,
 )
 
+# The one time that the metric views take for the present. Every refresh moves it on.
+REFRESH_CLOCK = TableSpec("refresh_clock", dict(as_of=TIME))
+
 EXPORT_FILES = TableSpec("export_files", dict(file_id=LONG, entity=TEXT, body=TEXT), ("file_id",))
 
 # Requests to the console. Retries repeat a request exactly, so rows with equal keys are copies.

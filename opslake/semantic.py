@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from datetime import datetime
 from operator import methodcaller
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from opslake import metric_views
+from opslake.functions.times import instant
 from opslake.model import Model
 from opslake.plans import board, metrics
-from opslake.schema import BOARD, MODEL_TABLES, TableSpec
-from opslake.sources.catalog import publish_view
+from opslake.runtime.threads import for_each
+from opslake.schema import BOARD, MODEL_TABLES, REFRESH_CLOCK
+from opslake.sources import catalog
 from opslake.sources.lake import Lake
 
 MAX_TOOL_ROWS = 100
@@ -31,21 +35,45 @@ def current_board(lake: Lake, model: Model) -> DataFrame:
     return lake.read(BOARD) if lake.has(BOARD) else board.dispatch_board(model)
 
 
-def publish_metric(model: Model, name: str) -> DataFrame:
-    """Name one metric as a view in this session, where each read computes it, and return it."""
-    rows = METRIC_VIEWS[name](model)
-    rows.createOrReplaceTempView(name)
+def publish_metric(lake: Lake, name: str, as_of: datetime) -> DataFrame:
+    """One metric as of now, which this session can also read by ``name``.
+
+    On a lake whose metrics a refresh has published, that view follows later writes. On bare landing
+    logs it keeps to the files that are there now.
+    """
+    rows = METRIC_VIEWS[name](Model.from_lake(lake, as_of))
+    if lake.owns(REFRESH_CLOCK):
+        _define_metrics(lake, [name], None)
+    else:
+        rows.createOrReplaceTempView(name)
     return rows
 
 
-def publish_metrics(lake: Lake, model: Model, namespace: str | None = None) -> None:
-    """Publish all five metrics. For a catalog ``namespace`` they are stored in ``lake`` first."""
-    for name in METRIC_VIEWS:
-        rows = publish_metric(model, name)
-        if namespace:
-            spec = TableSpec(name, dict(rows.dtypes))
-            lake.replace(spec, rows)
-            publish_view(lake, spec, namespace)
+def publish_metrics(lake: Lake, as_of: datetime, namespace: str | None = None) -> None:
+    """Define the five metrics as views over the tables' names, so that they follow every write."""
+    _set_clock(lake, as_of)
+    catalog.create_namespace(lake, namespace)
+    _define_metrics(lake, METRIC_VIEWS, namespace)
+
+
+def advance_clock(lake: Lake, as_of: datetime) -> None:
+    """Let the metric views, if there are any, take ``as_of`` for the present."""
+    if lake.owns(REFRESH_CLOCK):
+        _set_clock(lake, as_of)
+
+
+def _set_clock(lake: Lake, as_of: datetime) -> None:
+    lake.replace(REFRESH_CLOCK, lake.spark.range(0, 1, 1, 1).select(instant(as_of).alias("as_of")))
+
+
+def _define_metrics(lake: Lake, wanted: Iterable[str], namespace: str | None) -> None:
+    queries = {name: metric_views.STATEMENTS[name] for name in wanted}
+    mentioned = re.findall(r"\{(\w+)\}", "".join(queries.values()))
+    tables = [spec for spec in (*MODEL_TABLES, REFRESH_CLOCK) if spec.name in mentioned]
+    names = for_each(lake.spark, lambda spec: catalog.name_table(lake, spec, namespace), tables)
+    names = {spec.name: name for spec, name in zip(tables, names)}
+    for name, query in queries.items():
+        catalog.define_view(lake, name, query.format_map(names), namespace)
 
 
 def run_sql(

@@ -1,56 +1,113 @@
-"""Give a lake's tables names that SQL users can read."""
+"""Give a lake's tables names that SQL users can read, and keep them current.
+
+A name is a view on the table's present folders, so switching it over is a single step and no reader
+finds a table empty or half written. The lake notes each name that it gave, and every later write to
+that table renews it, whichever job makes it. Names in a ``namespace`` are kept by the catalog.
+Without one they are global temporary views, which last as long as the Spark application.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
+import posixpath
+from typing import TYPE_CHECKING
+from urllib.parse import quote, unquote
 
-from opslake.schema import TableSpec
-from opslake.sources.lake import Lake
+from opslake.runtime import files
+from opslake.schema import MODEL_TABLES, TableSpec
 
+if TYPE_CHECKING:
+    from opslake.sources.lake import Lake
 
-def create_namespace(lake: Lake, namespace: str) -> None:
-    """Create the catalog namespace unless it exists."""
-    location = _literal(lake.path("_catalog"))
-    lake.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(namespace)} LOCATION {location}")
+_DECLARED = {spec.name: spec for spec in MODEL_TABLES}
 
+# The temporary names in use, with the application that each belongs to.
+_temporary: set[tuple[str, str]] = set()
 
-def publish_table(lake: Lake, spec: TableSpec, namespace: str) -> DataFrame:
-    """Point a catalog table, created if absent, at rows just written in full; read it by name.
 
-    Unlike an overwrite, this never lets a reader find the table empty or half written.
-    """
-    (folder,) = lake.layout(spec).plain
-    table, location = _quote(namespace, spec.name), _literal(folder)
-    lake.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({spec.ddl}) USING parquet LOCATION {location}"
-    )
-    lake.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-    return lake.spark.table(table)
+def default_namespace(lake: Lake) -> str:
+    """A namespace that is named after the lake's folder."""
+    root = files.qualified(lake.spark, lake.root)
+    return f"opslake_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+
+
+def create_namespace(lake: Lake, namespace: str | None) -> None:
+    """Create the catalog namespace, if one is given, unless it exists."""
+    if namespace:
+        location = _literal(lake.path("_catalog"))
+        lake.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(namespace)} LOCATION {location}")
+
+
+def full_name(lake: Lake, name: str, namespace: str | None = None) -> str:
+    """What SQL in any session calls one of the lake's views."""
+    if namespace:
+        return _quote(namespace, name)
+    shared = lake.spark.conf.get("spark.sql.globalTempDatabase")
+    return _quote(shared, f"{default_namespace(lake)}_{name}")
+
+
+def name_table(lake: Lake, spec: TableSpec, namespace: str | None = None) -> str:
+    """Name the table, in an existing ``namespace`` if one is given, and return its full name."""
+    name = full_name(lake, spec.name, namespace)
+    if not namespace:
+        _temporary.add((lake.spark.sparkContext.applicationId, name))
+    elif not files.exists(lake.spark, note := lake.path(spec.name, "names", quote(namespace, ""))):
+        files.write_bytes(lake.spark, note, b"")
+    _point(lake, spec, namespace)
+    return name
 
 
 def publish_view(lake: Lake, spec: TableSpec, namespace: str | None = None) -> None:
-    """Name the table's present rows as a view, in this session and in ``namespace`` if given."""
-    lake.read(spec).createOrReplaceTempView(spec.name)
+    """Name the table, and let this session read it by its bare name as well."""
+    create_namespace(lake, namespace)
+    define_view(lake, spec.name, f"SELECT * FROM {name_table(lake, spec, namespace)}")
+
+
+def define_view(lake: Lake, name: str, query: str, namespace: str | None = None) -> None:
+    """Name a query in this session, and in ``namespace`` if given. Each read resolves it anew."""
+    lake.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quote(name)} AS {query}")
     if namespace:
-        create_namespace(lake, namespace)
-        view = _quote(namespace, spec.name)
-        lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select(lake, spec)}")
+        lake.spark.sql(f"CREATE OR REPLACE VIEW {_quote(namespace, name)} AS {query}")
+
+
+def renew_names(lake: Lake, spec: TableSpec) -> None:
+    """Point all names of a table that has just been written at its present folders."""
+    if (lake.spark.sparkContext.applicationId, full_name(lake, spec.name)) in _temporary:
+        _point(lake, spec, None)
+    for note in files.glob(lake.spark, lake.path(spec.name, "names", "*")):
+        namespace = unquote(posixpath.basename(note))
+        if lake.spark.catalog.databaseExists(_quote(namespace)):
+            _point(lake, spec, namespace)
+
+
+def _point(lake: Lake, spec: TableSpec, namespace: str | None) -> None:
+    """Readers get the declared columns, without those that only serve the lake."""
+    visible = {column: kind for column, kind in spec.types.items() if not column.startswith("_")}
+    spec = _DECLARED.get(spec.name) or TableSpec(spec.name, visible, spec.key)
+    name = full_name(lake, spec.name, namespace)
+    if namespace:
+        lake.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_select(lake, spec)}")
+    else:
+        lake.read(spec).createOrReplaceGlobalTempView(name.rpartition(".")[2])
 
 
 def _select(lake: Lake, spec: TableSpec) -> str:
     """:meth:`Lake.read` as SQL text, which is the only form that a catalog can keep."""
     layout = lake.layout(spec)
+    if not layout and lake.seed is not None:
+        return _select(lake.seed, spec)
     columns, keys = ", ".join(spec.columns), ", ".join(spec.key)
-
-    def scan(folders: list[str], fields: str) -> str:
-        return " UNION ALL ".join(f"SELECT {fields} FROM parquet.{_quote(f)}" for f in folders)
-
+    parts = [_scan(lake, spec, folder) for folder in layout.plain]
+    if layout.linked:
+        parts.append(f"SELECT * FROM ({_select(lake.open(lake.spark, layout.linked), spec)})")
+    plain = " UNION ALL ".join(parts) or f"SELECT {_declared_columns(spec, {})} WHERE false"
     if not layout.patches:
-        return scan(layout.plain, columns)
+        return plain
+    patches = (f"SELECT {columns}, _live, _version FROM parquet.{_quote(f)}" for f in layout.patches)
     same_key = " AND ".join(f"stored.{key} <=> newest.{key}" for key in spec.key)
     return f"""
-        WITH plain AS ({scan(layout.plain, columns)}),
-        patches AS ({scan(layout.patches, f"{columns}, _live, _version")}),
+        WITH plain AS ({plain}),
+        patches AS ({" UNION ALL ".join(patches)}),
         newest AS (SELECT {keys}, max(_version) AS _version FROM patches GROUP BY {keys})
         SELECT {columns} FROM plain AS stored LEFT ANTI JOIN newest ON {same_key}
         UNION ALL
@@ -60,6 +117,26 @@ def _select(lake: Lake, spec: TableSpec) -> str:
     """
 
 
+def _scan(lake: Lake, spec: TableSpec, folder: str) -> str:
+    """Our own folders hold the declared columns. A delivery may lack some, or have zoned times."""
+    delivered = folder.endswith(".parquet")
+    stored = dict(lake.spark.read.parquet(folder).dtypes) if delivered else spec.types
+    path = _quote(files.qualified(lake.spark, folder))
+    return f"SELECT {_declared_columns(spec, stored)} FROM parquet.{path}"
+
+
+def _declared_columns(spec: TableSpec, stored: dict[str, str]) -> str:
+    def declared(column: str, kind: str) -> str:
+        if stored.get(column) == kind:
+            return column
+        if stored.get(column) == "timestamp":
+            elapsed = f"unix_micros({column}) * INTERVAL '0.000001' SECOND"
+            return f"TIMESTAMP_NTZ '1970-01-01 00:00' + {elapsed} AS {column}"
+        return f"CAST({column if column in stored else 'NULL'} AS {kind}) AS {column}"
+
+    return ", ".join(declared(column, kind) for column, kind in spec.types.items())
+
+
 def _quote(*names: str) -> str:
     return ".".join("`" + name.replace("`", "``") + "`" for name in names)
 

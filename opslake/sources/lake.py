@@ -3,13 +3,15 @@
 Other systems deliver a table as ``<name>.parquet``, a file or a folder. Parquet can neither be
 updated nor be overwritten safely, so each write of ours goes to a new numbered folder instead::
 
-    <name>/00000001-full      all rows of the table
-    <name>/00000002-append    more rows
-    <name>/00000003-patch     the new rows of some keys
-
-A folder counts once Spark has marked it complete. Readers thus see a table wholly before or wholly
-after a write, a stopped job leaves it as it was, and a small change costs a small write. Nothing
-is ever deleted. Each table takes one writer at a time.
+    <name>/00000001-link      the table starts with whatever rows it has in another lake
+    <name>/00000002-full      all rows of the table
+    <name>/00000003-append    more rows
+    <name>/00000004-patch     the new rows of some keys
+    <name>/00000005-patches   all patches so far, folded into one
+
+A folder counts once it is marked complete. Readers thus see a table wholly before or wholly after a
+write, a stopped job leaves it as it was, and a small change costs a small write. Nothing is ever
+deleted. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ import posixpath
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from itertools import groupby
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +30,13 @@ from opslake.functions.times import instant
 from opslake.operators import keyed
 from opslake.operators.joins import join_on, union_all
 from opslake.runtime import files, scratch
-from opslake.schema import LONG, TableSpec
+from opslake.schema import LONG, STATE_TABLES, TableSpec
+from opslake.sources import catalog
 from opslake.sources.rows import empty_table
 
 log = logging.getLogger(__name__)
 
-# Patches make reads dearer, so after this many the table is written in full again.
+# Each patch makes reads a little dearer, so this many are folded into one.
 MAX_PATCHES = 32
 
 # The date of a table's ``dated_by`` column. It is stored too because Spark skips Parquet row groups
@@ -42,10 +46,14 @@ DAY = "_day"
 
 @dataclass
 class Layout:
-    """The folders that make up a table now: ``plain`` rows, and ``patches`` to lay over them."""
+    """A table now: its rows in the ``linked`` lake, ``plain`` rows, and ``patches`` over both."""
 
     plain: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    linked: str | None = None
+
+    def __bool__(self) -> bool:
+        return bool(self.plain or self.linked)
 
 
 class Lake:
@@ -80,16 +88,21 @@ class Lake:
         return self.owns(spec) or (self.seed is not None and self.seed.has(spec))
 
     def owns(self, spec: TableSpec) -> bool:
-        """Whether the table is stored in this lake itself."""
-        return bool(self.layout(spec).plain)
+        """Whether this lake has the table without its seed."""
+        return bool(self.layout(spec))
+
+    def follows_seed(self, spec: TableSpec) -> bool:
+        """Whether rows that the seed's table gets from now on will show in this lake's."""
+        layout, seed = self.layout(spec), files.qualified(self.spark, self.seed.root)
+        return not layout or seed in (layout.linked, files.qualified(self.spark, self.root))
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         layout = self.layout(spec)
-        if layout.patches:
-            return self._patched(spec, layout)
-        if layout.plain:
-            return self._scan(spec, layout.plain)
+        if layout:
+            rows = [Lake.open(self.spark, layout.linked).read(spec)] if layout.linked else []
+            rows += [self._scan(spec, layout.plain)] if layout.plain else []
+            return self._patched(spec, union_all(rows), layout.patches)
         if self.seed is not None:
             return self.seed.read(spec)
         if spec.optional:
@@ -111,9 +124,9 @@ class Lake:
         return self.read(spec.plus(**{DAY: "date"}) if spec.dated_by else spec)
 
     def create(self, spec: TableSpec) -> None:
-        """Store the table, with its seed's rows if any, unless this lake holds it already."""
-        if not self.owns(spec):
-            self.replace(spec, self.read(spec) if self.has(spec) else empty_table(self.spark, spec))
+        """Give this lake the table unless it has it: linked to the seed's, or else empty."""
+        if not self._started(spec):
+            self.replace(spec, empty_table(self.spark, spec))
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
@@ -127,11 +140,11 @@ class Lake:
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Add ``rows``, keeping all earlier ones."""
-        layout = self.layout(spec)
-        if layout.plain and not layout.patches:
-            self._write(spec, rows, self._next_version(spec), "append")
-        elif self.has(spec):
+        layout = self._started(spec)
+        if layout.patches:
             self.replace(spec, self.read(spec).unionByName(keyed.align_to_schema(rows, spec.types)))
+        elif layout:
+            self._write(spec, rows, self._next_version(spec), "append")
         else:
             self.replace(spec, rows)
 
@@ -142,14 +155,14 @@ class Lake:
 
     def upsert(self, spec: TableSpec, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Put ``rows`` in place of all the table holds for their keys and for those ``removed``."""
-        layout = self.layout(spec)
-        rows = keyed.align_to_schema(rows, spec.types)
-        if layout.plain and len(layout.patches) < MAX_PATCHES:
-            self._write_patch(spec, rows, removed)
-        elif self.has(spec):
-            self.replace(spec, keyed.upsert(self.read(spec), rows, spec.key, removed))
-        else:
+        layout = self._started(spec)
+        if not layout:
             self.replace(spec, rows)
+            return
+        if len(layout.patches) >= MAX_PATCHES:
+            folded = self._newest_patches(spec, layout.patches)
+            self._write(_patch_spec(spec), folded, self._next_version(spec), "patches")
+        self._write_patch(spec, keyed.align_to_schema(rows, spec.types), removed)
 
     def layout(self, spec: TableSpec) -> Layout:
         """The folders that hold the table's present rows."""
@@ -159,14 +172,46 @@ class Lake:
             folder = posixpath.dirname(marker)
             if folder.endswith("-full"):
                 layout = Layout([*delivered, folder] if spec.fed else [folder])
+            elif folder.endswith("-link"):
+                layout.linked = files.read_text(self.spark, f"{folder}/lake")
+            elif folder.endswith("-patches"):
+                layout.patches = [folder]
             else:
                 (layout.patches if folder.endswith("-patch") else layout.plain).append(folder)
         return layout
 
     def superseded(self, spec: TableSpec) -> list[str]:
-        """The folders from before the last full write, which may go once no query reads them."""
-        full = [folder for folder in self.layout(spec).plain if folder.endswith("-full")]
-        return [folder for folder in self._folders(spec) if full and folder < full[0]]
+        """The folders that a full write or a fold replaced. They may go once nobody reads them."""
+        layout = self.layout(spec)
+        full = next((folder for folder in layout.plain if folder.endswith("-full")), "")
+        first_patch = layout.patches[0] if layout.patches else full
+        return [
+            folder
+            for folder in self._folders(spec)
+            if folder < (first_patch if folder.endswith(("-patch", "-patches")) else full)
+        ]
+
+    def files(self, spec: TableSpec) -> set[str]:
+        """The data files behind the table. No file is ever changed, so these tell its state."""
+        layout = self.layout(spec)
+        if not layout:
+            return self.seed.files(spec) if self.seed else set()
+        folders = layout.plain + layout.patches
+        own = set(map(unquote, self._scan(spec, folders).inputFiles() if folders else ()))
+        return own | Lake(self.spark, layout.linked).files(spec) if layout.linked else own
+
+    def _started(self, spec: TableSpec) -> Layout:
+        """The layout, once a table that so far only the seed has, or may get, is linked to it."""
+        layout = self.layout(spec)
+        if layout or self.seed is None or not (spec in STATE_TABLES or self.seed.has(spec)):
+            return layout
+        seed = files.qualified(self.spark, self.seed.root)
+        if seed == files.qualified(self.spark, self.root):
+            return layout
+        folder = self.path(spec.name, f"{self._next_version(spec):08d}-link")
+        files.write_bytes(self.spark, f"{folder}/lake", seed.encode())
+        files.write_bytes(self.spark, f"{folder}/_SUCCESS", b"")
+        return Layout(linked=seed)
 
     def _delivered(self, spec: TableSpec) -> list[str]:
         path = self.path(f"{spec.name}.parquet")
@@ -190,6 +235,7 @@ class Lake:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder)
         log.info("Wrote %s", folder)
+        catalog.renew_names(self, spec)
         return folder
 
     def _write_patch(self, spec: TableSpec, rows: DataFrame, removed: DataFrame | None) -> None:
@@ -207,14 +253,21 @@ class Lake:
             for _, paths in groupby(folders, lambda folder: folder.endswith(".parquet"))
         )
 
-    def _patched(self, spec: TableSpec, layout: Layout) -> DataFrame:
-        patches = self._scan(_patch_spec(spec), layout.patches)
-        newest = patches.groupBy(*spec.key).agg(F.max("_version").alias("_version"))
-        if len(layout.patches) > 1:
-            patches = join_on(patches, newest, newest.columns, "left_semi", match_nulls=True)
-        plain = self._scan(spec, layout.plain)
-        kept = join_on(plain, newest, spec.key, "left_anti", match_nulls=True)
-        return kept.unionByName(patches.where("_live").drop("_live", "_version"))
+    def _patched(self, spec: TableSpec, rows: DataFrame, patches: list[str]) -> DataFrame:
+        if not patches:
+            return rows
+        changed = self._scan(_patch_spec(spec), patches).select(*spec.key).distinct()
+        kept = join_on(rows, changed, spec.key, "left_anti", match_nulls=True)
+        live = self._newest_patches(spec, patches).where("_live")
+        return kept.unionByName(live.drop("_live", "_version"))
+
+    def _newest_patches(self, spec: TableSpec, patches: list[str]) -> DataFrame:
+        """Each key's rows from the last patch that names it."""
+        rows = self._scan(_patch_spec(spec), patches)
+        if len(patches) == 1:
+            return rows
+        newest = rows.groupBy(*spec.key).agg(F.max("_version").alias("_version"))
+        return join_on(rows, newest, newest.columns, "left_semi", match_nulls=True)
 
 
 def skip_days_before(rows: DataFrame, moment: date) -> DataFrame:

@@ -32,8 +32,8 @@ class Store(Protocol):
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's rows."""
 
-    def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return them as stored."""
+    def replace(self, spec: TableSpec, rows: DataFrame) -> object:
+        """Make ``rows`` the table's whole content."""
 
     def insert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Insert ``rows``, whose keys are new."""
@@ -81,12 +81,11 @@ class JdbcStore:
         )
         return align_to_schema(rows, spec.types)
 
-    def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return them as stored."""
+    def replace(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content."""
         with self._staged(spec, rows) as staging:
             clear = f"DELETE FROM {_quote(spec.name)}"
             self._apply(spec, staging, clear, _insert_from(staging, spec))
-        return self.read(spec)
 
     def insert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Insert ``rows``, whose keys are new. One that the console has taken since is skipped."""

@@ -11,7 +11,7 @@ from opslake.clock import REFRESH_INTERVAL
 from opslake.plans import feed
 from opslake.schema import INCIDENTS, TableSpec
 from opslake.sources.lake import Lake
-from opslake.streaming.runner import CATCH_UP, Pace, read_stream, run_updates
+from opslake.streaming.runner import CATCH_UP, Pace, Stream
 
 
 def stream_rule_monitor(
@@ -24,9 +24,10 @@ def stream_rule_monitor(
 ) -> DataFrame:
     """Keep count, per landing day, of the incident versions that break a rule or arrive late."""
     lake = Lake.for_job(spark, source, target)
-    counts = feed.daily_rule_counts(read_stream(lake.seed, INCIDENTS.log, pace), allowance)
-    table = _table_for(counts, "daily_rule_counts", "landing_day")
-    run_updates(counts, partial(lake.upsert, table), lake, table.name, pace)
+    stream = Stream(lake, INCIDENTS.log, "daily_rule_counts", pace)
+    count = partial(feed.daily_rule_counts, allowance=allowance)
+    table = _table_for(count(stream.rows()), stream.name, "landing_day")
+    stream.run_updates(count, partial(lake.upsert, table))
     return lake.read(table)
 
 
@@ -35,9 +36,9 @@ def stream_hourly_intake(
 ) -> DataFrame:
     """Keep count of the incidents opened per hour and market; later versions add nothing."""
     lake = Lake.for_job(spark, source, target)
-    counts = feed.hourly_intake(read_stream(lake.seed, INCIDENTS.log, pace))
-    table = _table_for(counts, "hourly_intake", "hour_start", "market")
-    run_updates(counts, partial(lake.upsert, table), lake, table.name, pace)
+    stream = Stream(lake, INCIDENTS.log, "hourly_intake", pace)
+    table = _table_for(feed.hourly_intake(stream.rows()), stream.name, "hour_start", "market")
+    stream.run_updates(feed.hourly_intake, partial(lake.upsert, table))
     return lake.read(table)
 
 
@@ -51,16 +52,17 @@ def stream_alarm_bursts(
     """
     lake = Lake.for_job(spark, source, target)
     account = "customer_account_id"
-    summaries = feed.alarm_hours(read_stream(lake.seed, INCIDENTS.log, pace))
+    stream = Stream(lake, INCIDENTS.log, "alarm_bursts", pace)
+    summaries = feed.alarm_hours(stream.rows())
     hours = _table_for(summaries, "alarm_hours", account, "hour_start")
-    bursts = _table_for(summaries.drop("hour_start"), "alarm_bursts", account)
+    bursts = _table_for(summaries.drop("hour_start"), stream.name, account)
 
     def redraw(changed: DataFrame) -> None:
         lake.upsert(hours, changed)
         affected = lake.read(hours).join(changed.select(account).distinct(), account, "left_semi")
         lake.upsert(bursts, feed.alarm_bursts(affected))
 
-    run_updates(summaries, redraw, lake, bursts.name, pace)
+    stream.run_updates(feed.alarm_hours, redraw)
     return lake.read(bursts)
 
 

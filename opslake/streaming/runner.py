@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from opslake.operators.joins import union_all
+from opslake.runtime import files
 from opslake.runtime.scratch import materialized
-from opslake.runtime.session import configured
+from opslake.runtime.session import configured, unset_stream_settings
 from opslake.schema import TableSpec
 from opslake.sources.lake import Lake
 
-# State is never dropped, since rows may be late by any amount. RocksDB keeps it off the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 # By default Spark skips a file that is a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
 
@@ -38,47 +33,87 @@ CATCH_UP = Pace()
 
 
 def read_stream(lake: Lake, spec: TableSpec, pace: Pace) -> DataFrame:
-    """Every file that is delivered to the table or appended to it, once."""
-    folders = lake.path(f"{{{spec.name}.parquet,{spec.name}/*-full,{spec.name}/*-append}}")
+    """The files that :meth:`Lake.read` reads now and those that are delivered later, each once."""
     options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": _ANY_FILE_AGE}
-    rows = lake.spark.readStream.schema(spec.ddl).options(**options).parquet(folders)
-    return rows.select(*spec.columns)
-
-
-def run(writer: DataStreamWriter, lake: Lake, name: str, pace: Pace) -> None:
-    """Run a streaming query to its end, resuming from its checkpoint in ``lake``."""
-    if pace.every is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{pace.every.total_seconds()} seconds")
-    with configured(lake.spark, _missing_settings(lake.spark)):
-        query = writer.option("checkpointLocation", lake.path("_checkpoints", name)).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def run_updates(
-    totals: DataFrame, apply: Callable[[DataFrame], None], lake: Lake, name: str, pace: Pace
-) -> None:
-    """Run a streaming aggregation, handing the groups that each batch changed to ``apply``.
-
-    They hold totals rather than increments, so a batch that is replayed counts nothing twice.
-    """
-
-    def on_batch(changed: DataFrame, _batch_id: int) -> None:
-        with materialized(lake.spark, changed) as stored:
-            apply(stored)
-
-    run(totals.writeStream.outputMode("update").foreachBatch(on_batch), lake, name, pace)
-
-
-def _missing_settings(spark: SparkSession) -> dict[str, str]:
-    """Our settings for stream state, where the session has none of its own."""
-    settings = dict(_STATE_SETTINGS)
-    context = spark.sparkContext
-    if context.master.startswith("local"):
-        # Each shuffle partition gets a state store, and Spark's 200 would swamp one machine.
-        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+    def stream(home: Lake, written: list[str]) -> DataFrame:
+        folders = home.path("{" + ",".join([f"{spec.name}.parquet", *written]) + "}")
+        return home.spark.readStream.schema(spec.ddl).options(**options).parquet(folders)
+
+    return union_all(stream(*source).select(*spec.columns) for source in _sources(lake, spec))
+
+
+@dataclass(frozen=True)
+class Stream:
+    """One table of ``lake``'s source, read as a stream whose checkpoint is called ``name``."""
+
+    lake: Lake
+    table: TableSpec
+    name: str
+    pace: Pace
+
+    def rows(self) -> DataFrame:
+        """The table as a streaming DataFrame."""
+        return read_stream(self.lake.seed, self.table, self.pace)
+
+    def run(self, sink: Callable[[DataFrame], DataStreamWriter]) -> None:
+        """Run the query that ``sink`` makes of the rows to its end, resuming from the checkpoint.
+
+        A query only knows the folders that were complete when it started. One that keeps running is
+        therefore started again, after at least one batch, whenever a job has added a folder.
+        """
+        every = self.pace.every and self.pace.every.total_seconds()
+        trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
+        while True:
+            folders = self._folders()
+            self._refuse_a_replaced_table(folders)
+            writer = sink(self.rows()).trigger(**trigger)
+            with configured(self.lake.spark, unset_stream_settings(self.lake.spark)):
+                query = writer.option("checkpointLocation", self._checkpoint()).start()
+            try:
+                while not (every and query.lastProgress and self._folders() != folders):
+                    if query.awaitTermination(every) or not every:
+                        return
+            finally:
+                query.stop()
+
+    def run_updates(
+        self, totals: Callable[[DataFrame], DataFrame], apply: Callable[[DataFrame], None]
+    ) -> None:
+        """Run a streaming aggregation, handing the groups that each batch changed to ``apply``.
+
+        They hold totals rather than increments, so a batch that is replayed counts nothing twice.
+        """
+
+        def on_batch(changed: DataFrame, _batch_id: int) -> None:
+            with materialized(self.lake.spark, changed) as stored:
+                if not stored.isEmpty():
+                    apply(stored)
+
+        self.run(lambda rows: totals(rows).writeStream.outputMode("update").foreachBatch(on_batch))
+
+    def _checkpoint(self, *parts: str) -> str:
+        return self.lake.path("_checkpoints", self.name, *parts)
+
+    def _folders(self) -> list[str]:
+        return [folder for _, written in _sources(self.lake.seed, self.table) for folder in written]
+
+    def _refuse_a_replaced_table(self, folders: list[str]) -> None:
+        """The checkpoint counts the rows of the table as it was, which would then count twice."""
+        spark, note = self.lake.spark, self._checkpoint("origin")
+        origin = " ".join(folder for folder in folders if folder.endswith("-full"))
+        if not files.exists(spark, note):
+            files.write_bytes(spark, note, origin.encode())
+        elif files.read_text(spark, note) != origin:
+            raise ValueError(
+                f"{self.table.name} was replaced after the stream {self.name} had read it. "
+                "Start the stream again with a new target."
+            )
+
+
+def _sources(lake: Lake, spec: TableSpec) -> list[tuple[Lake, list[str]]]:
+    """The lake and those that its table is linked to, each with the folders that jobs completed."""
+    layout = lake.layout(spec)
+    ours = (posixpath.basename(path) for path in layout.plain if not path.endswith(".parquet"))
+    linked = _sources(Lake.open(lake.spark, layout.linked), spec) if layout.linked else []
+    return [(lake, [f"{spec.name}/{folder}" for folder in ours]), *linked]

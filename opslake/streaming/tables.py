@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from opslake import publishing
+from opslake import publishing, semantic
 from opslake.clock import AS_OF
 from opslake.model import Model
-from opslake.plans import board, edits, metrics
+from opslake.plans import board, edits
 from opslake.runtime.threads import together
 from opslake.schema import (
     ACCOUNTS,
     BOARD,
     INCIDENTS,
-    LONG,
     ORDERS,
     STATUS_EDITS,
     TECHNICIANS,
@@ -27,21 +28,11 @@ from opslake.schema import (
 )
 from opslake.sources.lake import Lake
 from opslake.sources.store import Store, store_or_stand_in
-from opslake.streaming.runner import CATCH_UP, Pace, read_stream, run, run_updates
+from opslake.streaming.headlines import HEADLINE_FIGURES, Headlines
+from opslake.streaming.runner import CATCH_UP, Pace, Stream
 
 STREAMED_INCIDENTS = TableSpec("streamed_service_incidents", INCIDENTS.ingested.types)
 
-HEADLINE_FIGURES = TableSpec(
-    "headline_figures",
-    dict(
-        total_open_incidents=LONG,
-        open_p1_incidents=LONG,
-        orders_in_provisioning=LONG,
-        available_technicians=LONG,
-        board_rows=LONG,
-    ),
-)
-
 
 def stream_landing_ingest(
     spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = CATCH_UP
@@ -52,9 +43,13 @@ def stream_landing_ingest(
     """
     lake = Lake.for_job(spark, source, target)
     now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    stamped = read_stream(lake.seed, INCIDENTS.log, pace).withColumn("ingested_at", now)
     folder = lake.path(f"{STREAMED_INCIDENTS.name}.parquet")
-    run(stamped.writeStream.format("parquet").option("path", folder), lake, "landing_ingest", pace)
+
+    def sink(rows: DataFrame) -> DataStreamWriter:
+        stamped = rows.withColumn("ingested_at", now)
+        return stamped.writeStream.format("parquet").option("path", folder)
+
+    Stream(lake, INCIDENTS.log, "landing_ingest", pace).run(sink)
     return lake.read(STREAMED_INCIDENTS).drop("file_id", "ingested_at")
 
 
@@ -65,10 +60,22 @@ def stream_current_incidents(
     *,
     as_of: datetime = AS_OF,
     pace: Pace = CATCH_UP,
+    store: Store | None = None,
 ) -> DataFrame:
-    """Keep the published incidents at their newest version, in whatever order versions arrive."""
+    """Keep the published incidents at their newest version, in whatever order versions arrive.
+
+    Mirror rows that a refresh derived follow them, in the lake and in the store. While the stream
+    keeps running, ``as_of`` moves on with the time that has passed.
+    """
     lake = Lake.for_job(spark, source, target)
-    _merge_incidents(lake, "current_incidents", as_of, pace)
+    store = store_or_stand_in(store, lake)
+
+    def on_batch(versions: DataFrame, now: datetime) -> None:
+        with publishing.merge_versions(lake, INCIDENTS, versions, now) as changed:
+            if changed is not None:
+                publishing.update_mirrors(lake, store, changed)
+
+    _each_incident_batch(lake, "current_incidents", as_of, pace, on_batch)
     return lake.read(INCIDENTS.table)
 
 
@@ -84,36 +91,38 @@ def stream_kpi_refresh(
 ) -> DataFrame:
     """Carry each batch of incident versions on to the replica, the board and the headline figures.
 
-    Only the incidents that changed are written. Accounts, orders and technicians are used as last
-    published, and are published here if they never were. Returns the table ``headline_figures``.
+    Only the incidents that changed are written, and the figures move by what those rows changed.
+    Accounts, orders and technicians are used as last published, and are published here if they
+    never were. Returns the table ``headline_figures``.
     """
     lake = Lake.for_job(spark, source, target)
     store = store_or_stand_in(store, lake)
     missing = [entity for entity in (ACCOUNTS, ORDERS, TECHNICIANS) if not lake.has(entity.table)]
-    publishing.publish_entities(lake.seed, lake, missing, as_of)
-
-    def update_replica(model: Model, changed: DataFrame) -> None:
-        if store.has(INCIDENTS.table):
-            store.upsert(INCIDENTS.table, publishing.replica_rows(INCIDENTS.table, changed))
-        else:
-            publishing.sync_replica(store, INCIDENTS.table, model.incidents)
-
-    def update_board(model: Model, changed: DataFrame) -> None:
-        if lake.has(BOARD):
-            ids = changed.select("incident_id")
-            with board.inputs_for(model.with_tables({INCIDENTS.table: changed}), ids) as part:
-                publishing.patch_board(lake, board.dispatch_board(part), ids, namespace)
-        else:
-            publishing.rebuild_board(lake, model, namespace)
-
-    def propagate(changed: DataFrame) -> None:
-        model = Model.from_lake(lake, as_of)
-        together(spark, *(partial(step, model, changed) for step in (update_replica, update_board)))
-        lake.replace(HEADLINE_FIGURES, metrics.executive_summary(model, lake.read(BOARD)))
-
-    _merge_incidents(lake, "kpi_refresh", as_of, pace, propagate)
+    publishing.publish_entities(lake, missing, as_of)
+
+    def update_board(changed: DataFrame) -> None:
+        if not lake.has(BOARD):
+            publishing.rebuild_board(lake, as_of, namespace)
+            return
+        model, ids = Model.from_lake(lake, as_of), changed.select("incident_id")
+        with board.inputs_for(model.with_tables({INCIDENTS.table: changed}), ids) as part:
+            publishing.patch_board(lake, board.dispatch_board(part), ids, namespace)
+
+    def propagate(changed: DataFrame, headlines: Headlines) -> None:
+        send = partial(publishing.send_incidents, lake, store, changed)
+        together(spark, send, partial(update_board, changed))
+        headlines.publish(changed.select("incident_id"))
+
+    def on_batch(versions: DataFrame, now: datetime) -> None:
+        headlines = Headlines(lake)
+        with publishing.merge_versions(lake, INCIDENTS, versions, now) as changed:
+            if changed is not None:
+                publishing.update_mirrors(lake, store, changed)
+                propagate(changed, headlines)
+
+    _each_incident_batch(lake, "kpi_refresh", as_of, pace, on_batch)
     if not lake.has(HEADLINE_FIGURES):
-        propagate(lake.read(INCIDENTS.table))
+        propagate(lake.read(INCIDENTS.table).limit(0), Headlines(lake))
     return lake.read(HEADLINE_FIGURES)
 
 
@@ -122,26 +131,22 @@ def stream_writeback_sync(
 ) -> DataFrame:
     """Keep each incident's latest edit in the writeback table, in whatever order edits arrive."""
     lake = Lake.for_job(spark, source, target)
-    latest = edits.writeback_rows(read_stream(lake.seed, STATUS_EDITS, pace))
-    run_updates(latest, partial(lake.upsert, WRITEBACK), lake, "writeback_sync", pace)
+    stream = Stream(lake, STATUS_EDITS, "writeback_sync", pace)
+    stream.run_updates(edits.writeback_rows, partial(lake.upsert, WRITEBACK))
     return lake.read(WRITEBACK)
 
 
-def _merge_incidents(
-    lake: Lake,
-    name: str,
-    as_of: datetime,
-    pace: Pace,
-    propagate: Callable[[DataFrame], None] | None = None,
+def _each_incident_batch(
+    lake: Lake, name: str, as_of: datetime, pace: Pace, merge: Callable[[DataFrame, datetime], None]
 ) -> None:
     """The published table is its own state: a batch is compared with its version columns only."""
+    started = time.monotonic()
 
     def on_batch(versions: DataFrame, _batch_id: int) -> None:
-        with publishing.merge_versions(lake, INCIDENTS, versions, as_of) as changed:
-            publishing.update_derived_mirror(lake, changed)
-            if propagate:
-                propagate(changed)
+        now = as_of + timedelta(seconds=time.monotonic() - started) if pace.every else as_of
+        merge(versions, now)
+        semantic.advance_clock(lake, now)
 
-    versions = read_stream(lake.seed, INCIDENTS.log, pace)
-    run(versions.writeStream.foreachBatch(on_batch), lake, name, pace)
+    stream = Stream(lake, INCIDENTS.log, name, pace)
+    stream.run(lambda rows: rows.writeStream.foreachBatch(on_batch))
     lake.create(INCIDENTS.published)

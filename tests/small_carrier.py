@@ -1,4 +1,4 @@
-"""A made-up carrier, small enough to work results out by hand, and builders for single rows."""
+"""The seed carrier of FIXTURES.md, small enough to work results out by hand, and row builders."""
 
 from __future__ import annotations
 

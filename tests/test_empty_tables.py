@@ -13,6 +13,8 @@ FIXED_ROW_COUNTS = {
     "affected_accounts_estimate": 1,
     "append_and_refresh": 4,
     "compact_lake": 4,
+    "current_metric_views": 5,
+    "current_named_tables": 3,
     "cutover_validation": 4,
     "deploy_model_catalog": 8,
     "executive_summary": 1,
@@ -35,7 +37,9 @@ def check(source: str, spark, name: str) -> None:
     rows = result.collect()
     assert len(rows) == FIXED_ROW_COUNTS.get(name, 0)
     for column, kind in result.dtypes:
-        if kind == "bigint":
+        if name == "current_metric_views" and column.startswith("rows_"):
+            assert all(row[column] == (row.view_name == "executive_summary") for row in rows)
+        elif kind == "bigint":
             assert all(row[column] == 0 for row in rows)
         elif column == "passed":
             assert all(row.passed is True for row in rows)

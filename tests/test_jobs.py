@@ -11,6 +11,7 @@ from opslake.schema import (
     BOARD,
     BRIDGE,
     DISPATCH_REQUESTS,
+    EDIT_SEQS,
     ENTITIES,
     EXPORT_FILES,
     INCIDENTS,
@@ -263,7 +264,7 @@ def test_a_dispatch_stopped_between_writes_is_completed_once(spark, deliver, lak
     )
     with stopped_at(table.name):
         jobs.approve_dispatch(spark, source, lake.root)
-    assert not lake.has(AUDIT)
+    assert lake.read(AUDIT).isEmpty()
     for _ in range(2):
         bridge = jobs.approve_dispatch(spark, source, lake.root)
 
@@ -325,7 +326,7 @@ def test_every_answered_call_is_audited_once(spark, deliver, lake):
     )
 
 
-def test_fed_changes_continue_the_log_and_become_current(spark, deliver):
+def test_fed_changes_get_numbers_of_their_own_and_become_current(spark, deliver):
     source = deliver({INCIDENTS.log: [incident("I", seq=40)], STATUS_EDITS: []})
     assert jobs.feed_status_changes(spark, source, source).isEmpty()
     assert not Path(source, INCIDENTS.log.name).exists()
@@ -334,7 +335,8 @@ def test_fed_changes_continue_the_log_and_become_current(spark, deliver):
     for _ in range(2):
         jobs.feed_status_changes(spark, source, source)
     log = Lake(spark, source).read(INCIDENTS.log)
-    assert bag(log["seq", "status"]) == bag([(40, "OPEN"), (41, "x"), (42, "in_progress")])
+    expected = [(40, "OPEN"), (EDIT_SEQS[7], "x"), (EDIT_SEQS[8], "in_progress")]
+    assert bag(log["seq", "status"]) == bag(expected)
     current = reports.conform_incidents(spark, source).first()
     assert (current.status, current.assigned_technician_id) == ("IN_PROGRESS", "T")
 
@@ -359,8 +361,8 @@ def test_a_clean_migration_is_signed_off(spark, deliver, lake):
 
 
 def test_compaction_changes_no_row(spark, odd, lake):
-    for _ in range(2):
-        jobs.upsert_writeback(spark, odd, lake.root)
+    lake.replace(WRITEBACK, Lake(spark, odd).read(WRITEBACK))
+    jobs.upsert_writeback(spark, odd, lake.root)
     sizes = jobs.compact_lake(spark, lake.root, lake.root)
     assert lake.layout(WRITEBACK).patches == [] and len(lake.superseded(WRITEBACK)) == 2
     assert_matches_sql(lake.read(WRITEBACK), "upsert_writeback", odd)

@@ -97,17 +97,28 @@ def test_new_keys_after_a_patch_do_not_rewrite_the_table(lake, notes):
     assert bag(lake.read(NOTES)) == bag([("a", "1"), ("b", "2")])
 
 
-def test_too_many_patches_are_folded_in_and_nothing_is_deleted(lake, notes, monkeypatch):
+def test_too_many_patches_are_folded_without_rewriting_the_table(lake, notes, monkeypatch):
     monkeypatch.setattr(lake_module, "MAX_PATCHES", 2)
-    for number in range(4):
+    lake.replace(NOTES, notes(("gone", "x")))
+    lake.upsert(NOTES, notes(), removed=notes(("gone", None)))
+    for number in range(3):
         lake.upsert(NOTES, notes(("a", str(number)), (f"k{number}", "x")))
-    assert lake.layout(NOTES).patches == []
-    assert bag(lake.read(NOTES)) == bag([("a", "3"), *((f"k{n}", "x") for n in range(4))])
-    assert [Path(folder).name for folder in lake.superseded(NOTES)] == [
-        "00000001-full",
-        "00000002-patch",
-        "00000003-patch",
-    ]
+    assert bag(lake.read(NOTES)) == bag([("a", "2"), *((f"k{n}", "x") for n in range(3))])
+
+    layout = lake.layout(NOTES)
+    in_use = [Path(folder).name for folder in layout.plain + layout.patches]
+    assert in_use == ["00000001-full", "00000006-patches", "00000007-patch"]
+    assert [int(Path(folder).name[:8]) for folder in lake.superseded(NOTES)] == [2, 3, 4, 5]
+
+
+def test_a_first_append_copies_nothing_and_later_deliveries_still_show(spark, deliver, lake, notes):
+    source = deliver({NOTES: [{"key": "a", "note": "first"}]})
+    Lake.for_job(spark, source, lake.root).append(NOTES, notes(("b", "added")))
+    catalog.publish_view(lake, NOTES, "linked")
+    deliver({NOTES: [{"key": "c", "note": "later"}]})
+    assert bag(spark.read.parquet(*lake.layout(NOTES).plain)) == bag([("b", "added")])
+    expected = bag([("a", "first"), ("b", "added"), ("c", "later")])
+    assert bag(lake.read(NOTES)) == bag(spark.newSession().table("linked.notes")) == expected
 
 
 def test_a_job_starts_from_the_source_and_leaves_it_alone(spark, deliver, target, notes):
@@ -149,7 +160,9 @@ def test_times_delivered_with_a_zone_are_read_as_utc(cluster, tmp_path):
     noon = datetime(2025, 7, 1, 12)
     pq.write_table(pa.table({"at": [noon.replace(tzinfo=timezone.utc)]}), tmp_path / "t.parquet")
     spec = TableSpec("t", {"at": "timestamp_ntz"})
-    assert bag(Lake(cluster, str(tmp_path)).read(spec)) == bag([(noon,)])
+    lake = Lake(cluster, str(tmp_path))
+    catalog.publish_view(lake, spec, "zoned")
+    assert bag(lake.read(spec)) == bag(cluster.newSession().table("zoned.t")) == bag([(noon,)])
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_are_cleaned_up(spark, notes):

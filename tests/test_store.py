@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
@@ -41,7 +42,8 @@ def test_awkward_values_come_back_unchanged(spark, store):
     ]
     table = rows_to_table(spark, rows, MIRROR)
     assert not store.has(MIRROR)
-    stored = store.replace(MIRROR, table)
+    store.replace(MIRROR, table)
+    stored = store.read(MIRROR)
     assert store.has(MIRROR) and stored.dtypes == table.dtypes
     assert bag(stored) == bag(table)
 
@@ -56,8 +58,8 @@ def test_changes_apply_by_key_and_may_be_repeated(store, mirror):
 
 
 def test_the_database_is_read_in_parallel_key_ranges(database, mirror):
-    stored = database.replace(MIRROR, mirror(**{f"k{number}": "OPEN" for number in range(9)}))
-    sizes = stored.selectExpr("spark_partition_id() AS part").groupBy("part").count()
+    database.replace(MIRROR, mirror(**{f"k{number}": "OPEN" for number in range(9)}))
+    sizes = database.read(MIRROR).selectExpr("spark_partition_id() AS part").groupBy("part").count()
     assert bag(sizes) == bag([(0, 3), (1, 3), (2, 3)])
 
 
@@ -75,7 +77,8 @@ def test_a_sync_that_the_database_refuses_changes_nothing(spark, database, mirro
 
 def test_rows_staged_twice_by_a_retried_task_arrive_once(database, mirror):
     rows = mirror(a="OPEN", b="CLOSED")
-    assert bag(database.replace(MIRROR, rows.union(rows))) == bag(rows)
+    database.replace(MIRROR, rows.union(rows))
+    assert bag(database.read(MIRROR)) == bag(rows)
 
 
 def test_a_backfill_yields_to_a_row_that_the_console_wrote_meanwhile(database, mirror):
@@ -85,12 +88,24 @@ def test_a_backfill_yields_to_a_row_that_the_console_wrote_meanwhile(database, m
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.replica_snapshot_sync, jobs.replica_change_sync, jobs.ops_store_backfill]
+    "job",
+    [
+        jobs.replica_snapshot_sync,
+        jobs.replica_change_sync,
+        jobs.ops_store_backfill,
+        jobs.store_edits_to_lake,
+    ],
 )
 def test_sync_jobs_work_against_a_database(spark, odd, database, job):
     assert_matches_sql(job(spark, odd, store=database), job.__name__, odd)
 
 
+def test_a_snapshot_sync_never_reads_the_incidents_back(spark, carrier, database):
+    with mock.patch.object(database, "read", wraps=database.read) as read:
+        jobs.replica_snapshot_sync(spark, carrier, store=database)
+    read.assert_called_once_with(MIRROR)
+
+
 def test_a_refresh_fills_the_database_s_incident_replica(spark, carrier, database):
     jobs.refresh_dispatch_board(spark, carrier, store=database)
     assert bag(database.read(INCIDENTS.table)) == bag(reports.conform_incidents(spark, carrier))

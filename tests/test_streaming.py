@@ -1,16 +1,21 @@
 """Streams give their batch result however the input is cut up, and wherever they are stopped."""
 
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from opslake import Lake, jobs, reports, streaming
 from opslake.operators.copies import distinct_rows
+from opslake.plans import metrics
 from opslake.schema import BOARD, INCIDENTS, STATUS_EDITS, WRITEBACK
+from opslake.sources import lake as lake_module
+from opslake.sources.rows import rows_to_table
 from opslake.sources.store import store_or_stand_in
 from opslake.streaming.runner import Pace, read_stream
 from tests import odd_tables, small_carrier
@@ -118,8 +123,55 @@ def test_old_files_and_appended_versions_are_ingested(spark, deliver, target):
     )
 
 
-def test_a_stream_with_an_interval_keeps_running(spark, deliver, target):
-    source, lake = deliver({INCIDENTS.log: [incident("A")]}), Lake(spark, target)
+def test_streams_skip_superseded_and_unfinished_folders(spark, odd, tmp_path, target):
+    landing = Lake(spark, str(tmp_path / "landing"))
+    for _ in range(2):
+        jobs.bootstrap_landing(spark, odd, landing.root)
+    (complete,) = Path(landing.path(INCIDENTS.log.name)).glob("*2-full")
+    without_mark = shutil.ignore_patterns("*_SUCCESS*")
+    shutil.copytree(complete, complete.with_name("00000003-append"), ignore=without_mark)
+
+    versions = landing.read(INCIDENTS.log).drop("file_id")
+    assert bag(streaming.stream_landing_ingest(spark, landing.root, target)) == bag(versions)
+    counts = streaming.stream_rule_monitor(spark, landing.root, target).collect()
+    assert sum(row.versions for row in counts) == versions.count()
+
+    jobs.bootstrap_landing(spark, odd, landing.root)
+    with pytest.raises(ValueError, match="was replaced"):
+        streaming.stream_landing_ingest(spark, landing.root, target)
+
+
+def test_a_stream_reads_a_log_through_its_link(spark, deliver, tmp_path, target):
+    source = deliver({INCIDENTS.log: [incident("A")], STATUS_EDITS: [edit(1, "A", "CLOSED")]})
+    linked = Lake.for_job(spark, source, str(tmp_path / "linked"))
+    linked.create(INCIDENTS.log)
+    assert streaming.stream_landing_ingest(spark, linked.root, target).count() == 1
+    jobs.feed_status_changes(spark, source, linked.root)
+    ingested = streaming.stream_landing_ingest(spark, linked.root, target)
+    assert bag(ingested.select("status")) == bag([("OPEN",), ("CLOSED",)])
+
+
+def test_small_batches_neither_rewrite_nor_recount_a_table(spark, deliver, target, monkeypatch):
+    monkeypatch.setattr(lake_module, "MAX_PATCHES", 2)
+    source, lake = deliver(small_carrier.tables()), Lake(spark, target)
+    streaming.stream_kpi_refresh(spark, source, target)
+    stale = incident("INC-9005", status="CLOSED", updated_at=at("01-01 00:00"))
+    closed = incident("INC-9001", status="CLOSED", updated_at=NOON)
+    for version in (incident("A"), stale, closed, incident("B", "nobody", severity="P2")):
+        deliver({INCIDENTS.log: [version]})
+    with mock.patch.object(metrics, "executive_summary", wraps=metrics.executive_summary) as count:
+        figures = streaming.stream_kpi_refresh(spark, source, target, pace=FILE_BY_FILE)
+    assert figures.collect() == [(6, 2, 3, 5, 6)]
+    assert max(call.args[0].incidents.count() for call in count.call_args_list) == 1
+    for spec in (INCIDENTS.table, BOARD):
+        kinds = [folder.name[9:] for folder in sorted(Path(lake.path(spec.name)).glob("0*"))]
+        assert kinds == ["full", "patch", "patch", "patches", "patch"]
+
+
+def test_a_running_stream_takes_deliveries_and_appends_as_time_moves_on(spark, deliver, target):
+    just_after_the_start = NOON + timedelta(milliseconds=1)
+    source = deliver({INCIDENTS.log: [incident("A", updated_at=just_after_the_start)]})
+    lake = Lake(spark, target)
 
     def wait_for(rows: int) -> None:
         deadline = time.monotonic() + 120
@@ -129,11 +181,15 @@ def test_a_stream_with_an_interval_keeps_running(spark, deliver, target):
 
     pace = Pace(every=timedelta(milliseconds=200))
     with ThreadPoolExecutor() as pool:
-        pool.submit(streaming.stream_current_incidents, spark, source, target, pace=pace)
+        pool.submit(streaming.stream_current_incidents, spark, source, target, as_of=NOON, pace=pace)
         try:
             wait_for(1)
-            deliver({INCIDENTS.log: [incident("B")]})
+            deliver({INCIDENTS.log: [incident("B"), incident("A", status="CLOSED", updated_at=None)]})
             wait_for(2)
+            appended = rows_to_table(spark, [incident("C")], INCIDENTS.log)
+            Lake(spark, source).append(INCIDENTS.log, appended)
+            wait_for(3)
         finally:
             for query in spark.streams.active:
                 query.stop()
+    assert lake.read(INCIDENTS.table).where("incident_id = 'A'").first().status == "CLOSED"
