@@ -41,7 +41,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, and counts and a digest of the fixed shapes."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the shapes."""
     shapes = [kind for kind, _, _ in SHAPES]
 
     def of_kind(*kinds: str) -> Column:
@@ -84,7 +84,9 @@ def token_files(
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def sentence_pieces(spark: SparkSession, source: str, *, tokenizers: str | None = None) -> DataFrame:
+def sentence_pieces(
+    spark: SparkSession, source: str, *, tokenizers: str | None = None
+) -> DataFrame:
     """Each document's piece ids, their number, and whether they decode to its text."""
     docs = read_table(spark, source, "documents")
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL, tokenizers))
@@ -130,7 +132,7 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def contamination(spark: SparkSession, source: str) -> DataFrame:
-    """How many of each document's words lie in ten-word passages of benchmark items, and of which."""
+    """How many of each document's words lie in ten-word passages of which benchmark items."""
     docs, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
     items = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")

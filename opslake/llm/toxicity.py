@@ -1,6 +1,6 @@
 """Score documents for toxicity with gradient-boosted trees and isotonic calibration.
 
-Beside a fixed list of insults, the lexicons are learned from the labels, so they follow the corpus's
+Beside a fixed list of insults, lexicons are learned from the labels, so they follow the corpus's
 own languages. A lexicon fits the texts that it was learned from far too well. The examples are
 therefore split into folds, and each gets its features from a lexicon of the other folds. The trees
 learn from most folds, and their output is calibrated on the rest.

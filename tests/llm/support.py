@@ -36,7 +36,8 @@ def prose(seed: int, words: int) -> str:
     """Made-up words, the same for the same ``seed``."""
     choose = random.Random(seed)
     syllables = "ba de fi go hu ka le mi no pu ra se ti vo".split()
-    return " ".join("".join(choose.choices(syllables, k=choose.randint(1, 4))) for _ in range(words))
+    drawn = (choose.choices(syllables, k=choose.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def odd_rows() -> list[tuple]:

@@ -29,11 +29,11 @@ def held_out_rates(result, folder, column: str) -> list[float]:
     rows = result.collect()
     assert all(0 <= row.score <= 1 for row in rows)
     held = [row for row in rows if row.held_out]
-    return [np.mean([r.predicted for r in held if truth.get(r.doc_id) == label]) for label in (0, 1)]
+    return [np.mean([r.predicted for r in held if truth.get(r.doc_id) == n]) for n in (0, 1)]
 
 
 def test_examples_are_bounded_and_count_each_id_and_text_once(spark):
-    docs = documents(spark, [(1, "a"), (1, "a"), (2, "a"), (3, None), (4, "b"), (5, "c"), (None, "d")])
+    docs = documents(spark, zip([1, 1, 2, 3, 4, 5, None], ["a", "a", "a", None, "b", "c", "d"]))
     given = [(1, 0), (1, 0), (1, 1), (2, 1), (3, 0), (4, None), (5, 7), (None, 1), (9, 1)]
     given = labels(spark, given, "toxic")
     assert bag(training_examples(docs, given, "toxic", 10)) == bag([("a", 1), ("", 0)])

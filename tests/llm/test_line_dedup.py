@@ -47,15 +47,16 @@ def test_texts_of_few_distinct_lines(cluster, min_lines, min_words):
     choose = random.Random(min_lines)
     lines = ["", " ", *(prose(size, size) for size in range(1, 7))]
     rows = [(n, "\n".join(choose.choices(lines, k=choose.randint(0, 25)))) for n in range(120)]
-    expected = brute_force(rows, min_lines, min_words)
-    assert cleaned(cluster, rows, min_lines=min_lines, min_words=min_words) == expected != dict(rows)
+    result = cleaned(cluster, rows, min_lines=min_lines, min_words=min_words)
+    assert result == brute_force(rows, min_lines, min_words) != dict(rows)
 
 
 def test_a_hot_passage_and_a_text_of_very_many_lines(cluster):
     many = "\n".join(map(str, range(30_000)))
     rows = [(n, f"own {n}\nall\nrights\nreserved") for n in range(1000)]
     result = cleaned(cluster, [*rows, (1000, many), (1001, f"{many}\nlast")])
-    assert result == {n: f"own {n}" for n in range(1000)} | dict([rows[0], (1000, many), (1001, "last")])
+    shortened = {n: f"own {n}" for n in range(1, 1000)}
+    assert result == shortened | dict([rows[0], (1000, many), (1001, "last")])
 
 
 def test_odd_rows_and_empty_tables(spark):

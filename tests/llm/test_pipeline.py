@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from opslake.llm import queries
 from opslake.llm.batches import stored
 from tests.llm.support import documents, prose, sample_rows
 
@@ -64,7 +63,8 @@ def test_an_empty_table_passes_all_stages(spark, folder):
 
 
 def test_the_sample_keeps_most_good_documents_and_no_bad_one(spark, sample):
-    kept = {row.doc_id for row in corpus_pipeline.run(spark, str(sample)).select("doc_id").collect()}
+    encoded = corpus_pipeline.run(spark, str(sample))
+    kept = {row.doc_id for row in encoded.select("doc_id").collect()}
     texts = dict(sample_rows(sample, "documents", "doc_id", "text"))
     quality = dict(sample_rows(sample, "labels", "doc_id", "quality"))
     assert 0.7 * len(texts) < len(kept) == len({texts[doc_id] for doc_id in kept})

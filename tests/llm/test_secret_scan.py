@@ -78,7 +78,7 @@ def test_redaction_masks_overlapping_secrets_once_and_keeps_other_columns(spark)
 
 def test_the_query_keeps_all_shapes_of_the_sample(spark, sample):
     assign = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    shapes = {"assign": (assign, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)}
+    shapes = dict(assign=(assign, 2, 8), access=("AKIA[A-Z0-9]+", 0, 16), hex=("[0-9a-f]+", 0, 32))
     results = {row.doc_id: row for row in queries.secret_spans(spark, str(sample)).collect()}
     for doc_id, text in sample_rows(sample, "documents", "doc_id", "text"):
         spans = [

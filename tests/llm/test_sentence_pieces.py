@@ -70,5 +70,6 @@ def test_ids_that_spell_nothing_or_broken_bytes(spark, path, library):
 def test_the_query_on_the_sample(spark, sample, library):
     texts = dict(sample_rows(sample, "documents", "doc_id", "text"))
     rows = queries.sentence_pieces(spark, str(sample)).collect()
-    assert {row.doc_id: row.ids for row in rows} == dict(zip(texts, library.encode([*texts.values()])))
+    expected = dict(zip(texts, library.encode([*texts.values()])))
+    assert {row.doc_id: row.ids for row in rows} == expected
     assert all(row.round_trip and row.n_tokens == len(row.ids) for row in rows)

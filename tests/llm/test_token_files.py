@@ -47,7 +47,8 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, expected, te
 @given(strategies.lists(strategies.integers(1, 1000), min_size=1, max_size=6))
 def test_no_prefix_code_within_the_limit_is_shorter(counts):
     lengths = code_lengths(np.array([0, *counts]), 3).astype(int)
-    possible = [bits for bits in product((1, 2, 3), repeat=len(counts)) if sum(8 >> b for b in bits) <= 8]
+    tried = product((1, 2, 3), repeat=len(counts))
+    possible = [bits for bits in tried if sum(2**-length for length in bits) <= 1]
     assert lengths[0] == 0 and tuple(lengths[1:]) in possible
     assert lengths[1:] @ counts == min(np.dot(bits, counts) for bits in possible)
 
