@@ -20,7 +20,7 @@ from opslake.plans import metrics
 from opslake.plans.conform import current_versions, ops_mirror
 from opslake.runtime.scratch import materialize
 from opslake.runtime.threads import for_each, together
-from opslake.schema import BATCH_SEQS, BRIDGE, ENTITIES, INCIDENTS, MIRROR, Entity
+from opslake.schema import BATCH_SEQS, BRIDGE, ENTITIES, INCIDENTS, MIRROR, Entity, TableSpec
 from opslake.sources.lake import Lake
 from opslake.sources.progress import Progress
 from opslake.sources.store import Store, store_or_stand_in
@@ -146,14 +146,15 @@ class _Intake:
         """Publish the ``earlier`` rows of the log."""
         lake, entity, progress = self.lake, self.entity, self._progress()
         if not progress.can_resume:
-            current = current_versions(lake.read(entity.log).where(self.earlier), entity, self.as_of)
+            versions = lake.read(entity.log).where(self.earlier)
+            current = current_versions(versions, entity, self.as_of)
             self._mirror(lake.replace(entity.published, current))
             self.rebuilt = True
         elif progress.has_news(entity.log):
             self._merge(progress.news(entity.log).where(self.earlier))
 
     def take(self, batch: DataFrame | None) -> Progress:
-        """Append ``batch`` to the log, and publish it together with the rows that were held back."""
+        """Append ``batch`` to the log, and publish it with the rows that were held back."""
         log = self.entity.log
         unpublished = self.lake.read(log).where(~self.earlier)
         if batch is not None and not batch.isEmpty():
@@ -166,9 +167,12 @@ class _Intake:
 
     def complete_replicas(self) -> None:
         """Compare or fill in full the replicas that sending changes cannot have made current."""
-        lake, store = self.lake, self.store
-        due = [spec for spec in (INCIDENTS.table, MIRROR) if self.rebuilt or not store.has(spec)]
-        for_each(lake.spark, lambda spec: publishing.sync_replica(store, spec, lake.read(spec)), due)
+
+        def complete(spec: TableSpec) -> None:
+            if self.rebuilt or not self.store.has(spec):
+                publishing.sync_replica(self.store, spec, self.lake.read(spec))
+
+        for_each(self.lake.spark, complete, [INCIDENTS.table, MIRROR])
 
     def _progress(self) -> Progress:
         return Progress(self.lake, self.entity.published, [self.entity.log])

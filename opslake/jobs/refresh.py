@@ -138,8 +138,8 @@ def incremental_board_refresh(
                 publishing.send_incidents(lake, store, changed)
 
     if not lake.has(BOARD):
-        earlier = Model.from_logs(lambda spec: homes.get(spec, lake).read_before(spec, since), as_of)
-        lake.replace(BOARD, board.dispatch_board(earlier))
+        then = Model.from_logs(lambda spec: homes.get(spec, lake).read_before(spec, since), as_of)
+        lake.replace(BOARD, board.dispatch_board(then))
     for_each(spark, merge, [entity for entity in _ON_THE_BOARD if lake.owns(entity.published)])
     semantic.advance_clock(lake, as_of)
 

@@ -12,4 +12,5 @@ LEFT JOIN (
     FROM technician_versions SEMI JOIN raw_field_technicians USING (seq, updated_at)
 ) AS technician
     ON technician.technician_id = link.technician_id AND technician.updated_at <= assigned_at
-ORDER BY incident.updated_at DESC, incident.seq DESC, technician.updated_at DESC, technician.seq DESC
+ORDER BY incident.updated_at DESC, incident.seq DESC,
+    technician.updated_at DESC, technician.seq DESC

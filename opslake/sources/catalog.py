@@ -103,7 +103,8 @@ def _select(lake: Lake, spec: TableSpec) -> str:
     plain = " UNION ALL ".join(parts) or f"SELECT {_declared_columns(spec, {})} WHERE false"
     if not layout.patches:
         return plain
-    patches = (f"SELECT {columns}, _live, _version FROM parquet.{_quote(f)}" for f in layout.patches)
+    fields = f"{columns}, _live, _version"
+    patches = (f"SELECT {fields} FROM parquet.{_quote(folder)}" for folder in layout.patches)
     same_key = " AND ".join(f"stored.{key} <=> newest.{key}" for key in spec.key)
     return f"""
         WITH plain AS ({plain}),

@@ -161,7 +161,7 @@ def test_a_rare_fault_gets_its_own_theme_and_words(spark, deliver, sample_incide
         (f"Transformer fire — {(title or '').partition('—')[2]}", "Found on a routine sweep.")
         for title, _ in texts[:90]
     ]
-    rows = [incident(str(n), title=title, description=text) for n, (title, text) in enumerate(texts)]
+    rows = [incident(str(n), title=head, description=body) for n, (head, body) in enumerate(texts)]
     themes = reports.incident_themes(spark, deliver({INCIDENTS.log: rows}))
     fires = themes.where("title LIKE 'Transformer fire%'")["theme_words", "theme_incidents"]
     ((words, size),) = fires.distinct().collect()

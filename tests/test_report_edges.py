@@ -29,7 +29,7 @@ from tests.small_carrier import (
 )
 from tests.support import bag, in_position_order
 
-TICK = timedelta(microseconds=1)
+TICK, HOUR = timedelta(microseconds=1), timedelta(hours=1)
 
 
 def test_a_repeat_lies_within_seven_days_of_a_repair_both_ends_included(spark, deliver):
@@ -47,7 +47,7 @@ def test_a_repeat_lies_within_seven_days_of_a_repair_both_ends_included(spark, d
 def test_slowest_groups_round_halves_away_from_zero_and_tie_by_market(spark, deliver):
     hours = {"B": [1, 0, 0, 0], None: [1, 0, 0], "A": [-1, 0, 0, 0], "C": [23] + [0] * 19}
     rows = [
-        incident(f"{market}{n}", market=market, opened_at=NOON, resolved_at=NOON + timedelta(hours=h))
+        incident(f"{market}{n}", market=market, opened_at=NOON, resolved_at=NOON + h * HOUR)
         for market, spans in hours.items()
         for n, h in enumerate(spans)
     ]
@@ -172,7 +172,7 @@ def test_a_timeline_orders_one_instant_by_source_and_then_by_number(spark, deliv
     source = deliver(
         {
             INCIDENTS.log: [incident("I", seq=n, updated_at=None) for n in (10, 9, 9)],
-            STATUS_EDITS: [edit(2, "I", "closed", edited_at=NOON), edit(3, "I", None), edit(4, "", "")],
+            STATUS_EDITS: [edit(2, "I", "x", edited_at=NOON), edit(3, "I", None), edit(4, "", "")],
             BRIDGE: [assignment("I", "T", assigned_at=NOON)] * 2,
             AUDIT: [
                 dict(entry, query_text="x incident_id=I, incident_id=J"),
@@ -207,10 +207,10 @@ def test_an_assignment_sees_the_versions_up_to_its_own_instant(spark, deliver):
 
 def test_deliveries_are_judged_by_the_first_promise(spark, deliver):
     histories = {
-        "on time": [("01 00:00", "PENDING", None), ("02 00:00", "PENDING", 3), ("03 12:00", "active", 2)],
-        "slipped": [("01 00:00", "PENDING", 3), ("04 00:00", "ACTIVE", 9), ("05 00:00", "CANCELLED", 3)],
-        "no promise": [("01 00:00", "PENDING", None), ("01 12:00", "ACTIVE", None)],
-        "waiting": [("01 00:00", "PENDING", 3)],
+        "on time": [("01", "PENDING", None), ("02", "PENDING", 3), ("03 12:00", "active", 2)],
+        "slipped": [("01", "PENDING", 3), ("04", "ACTIVE", 9), ("05", "CANCELLED", 3)],
+        "no promise": [("01", "PENDING", None), ("01 12:00", "ACTIVE", None)],
+        "waiting": [("01", "PENDING", 3)],
     }
     rows = [
         order(name, status, updated_at=at(f"06-{time}"), promised_date=day and date(2026, 6, day))

@@ -6,7 +6,6 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
-from unittest import mock
 
 import pytest
 
@@ -159,10 +158,15 @@ def test_small_batches_neither_rewrite_nor_recount_a_table(spark, deliver, targe
     closed = incident("INC-9001", status="CLOSED", updated_at=NOON)
     for version in (incident("A"), stale, closed, incident("B", "nobody", severity="P2")):
         deliver({INCIDENTS.log: [version]})
-    with mock.patch.object(metrics, "executive_summary", wraps=metrics.executive_summary) as count:
-        figures = streaming.stream_kpi_refresh(spark, source, target, pace=FILE_BY_FILE)
-    assert figures.collect() == [(6, 2, 3, 5, 6)]
-    assert max(call.args[0].incidents.count() for call in count.call_args_list) == 1
+    summary, counted = metrics.executive_summary, []
+
+    def counting(model, board):
+        counted.append(model.incidents.count())
+        return summary(model, board)
+
+    monkeypatch.setattr(metrics, "executive_summary", counting)
+    figures = streaming.stream_kpi_refresh(spark, source, target, pace=FILE_BY_FILE)
+    assert figures.collect() == [(6, 2, 3, 5, 6)] and max(counted) == 1
     for spec in (INCIDENTS.table, BOARD):
         kinds = [folder.name[9:] for folder in sorted(Path(lake.path(spec.name)).glob("0*"))]
         assert kinds == ["full", "patch", "patch", "patches", "patch"]
@@ -179,12 +183,13 @@ def test_a_running_stream_takes_deliveries_and_appends_as_time_moves_on(spark, d
             assert time.monotonic() < deadline
             time.sleep(0.2)
 
-    pace = Pace(every=timedelta(milliseconds=200))
+    options = dict(as_of=NOON, pace=Pace(every=timedelta(milliseconds=200)))
+    undated = incident("A", status="CLOSED", updated_at=None)
     with ThreadPoolExecutor() as pool:
-        pool.submit(streaming.stream_current_incidents, spark, source, target, as_of=NOON, pace=pace)
+        pool.submit(streaming.stream_current_incidents, spark, source, target, **options)
         try:
             wait_for(1)
-            deliver({INCIDENTS.log: [incident("B"), incident("A", status="CLOSED", updated_at=None)]})
+            deliver({INCIDENTS.log: [incident("B"), undated]})
             wait_for(2)
             appended = rows_to_table(spark, [incident("C")], INCIDENTS.log)
             Lake(spark, source).append(INCIDENTS.log, appended)
