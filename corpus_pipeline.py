@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake.llm.batches import named, stored
+from opslake.llm.cli import run_command
 from opslake.llm.decontamination import drop_contaminated
 from opslake.llm.line_dedup import remove_repeated_runs
 from opslake.llm.near_duplicates import drop_near_duplicates
@@ -89,3 +90,7 @@ def _boxed(docs: DataFrame) -> DataFrame:
 def _unboxed(rows: DataFrame, like: DataFrame) -> DataFrame:
     columns = [name if name == "text" else F.col("box")[name].alias(name) for name in like.columns]
     return rows.select(*columns)
+
+
+if __name__ == "__main__":
+    run_command({"run": run})
