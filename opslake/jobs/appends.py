@@ -74,9 +74,11 @@ def append_and_refresh(
     target holds already, or reads through a link to the source, are not appended again.
     """
     lake = Lake.for_job(spark, source, target)
-    start_logs(lake, since)
+    started = start_logs(lake, since)
 
     def unlanded(entity: Entity) -> DataFrame | None:
+        if entity.log in started:
+            return lake.seed.read_since(entity.log, since)
         if lake.follows_seed(entity.log):
             return None
         taken = lake.read_since(entity.log, since).where(F.col("file_id").isNull()).select("seq")
@@ -86,11 +88,12 @@ def append_and_refresh(
     return _land(Lake(spark, lake.root), unlanded, earlier, as_of, store, namespace)
 
 
-def start_logs(lake: Lake, since: datetime) -> None:
-    """Give the target those logs that it lacks, as they stood at ``since``, and the assignments."""
+def start_logs(lake: Lake, since: datetime) -> list[TableSpec]:
+    """Give the target the assignments and, as of ``since``, the logs it lacks; return those."""
     missing = [entity.log for entity in ENTITIES if not lake.owns(entity.log)]
     for_each(lake.spark, lambda log: lake.replace(log, lake.seed.read_before(log, since)), missing)
     publishing.follow_source(lake, [BRIDGE])
+    return missing
 
 
 def _numbered(versions: DataFrame, log: DataFrame) -> DataFrame:

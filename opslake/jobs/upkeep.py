@@ -17,9 +17,10 @@ log = logging.getLogger(__name__)
 def compact_lake(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write each model table that is spread over appends and patches in full again.
 
-    The board is compacted too, but not a table that is linked to a source, which would then miss
-    its later deliveries. No row changes. The folders that are no longer needed are logged, for
-    whoever owns retention to remove. Returns each model table's size and newest time.
+    So is the board. A table that is linked to another lake is left alone, or it would miss later
+    deliveries there; a target other than the source gets full copies of all. No row changes. The
+    folders that are no longer needed are logged, for whoever owns retention to remove. Returns each
+    model table's size and newest time.
     """
     lake = Lake.for_job(spark, source, target)
     published = [entity.published for entity in ENTITIES if lake.seed.has(entity.table)]
@@ -27,7 +28,8 @@ def compact_lake(spark: SparkSession, source: str, target: str | None = None) ->
 
     def compact(spec: TableSpec) -> None:
         layout = lake.seed.layout(spec)
-        if not layout.linked and len(layout.plain) + len(layout.patches) > 1:
+        scattered = not layout.linked and len(layout.plain) + len(layout.patches) > 1
+        if scattered or (layout and lake.root != lake.seed.root):
             lake.replace(spec, lake.seed.read(spec))
         for folder in lake.superseded(spec):
             log.info("No longer needed: %s", folder)
