@@ -239,8 +239,10 @@ def _confirm(candidates: DataFrame, texts: DataFrame, width: int, least: Fractio
         roots = nodes[_similar_roots(*sets, left, right, least)]
         return pa.table({"node": nodes, "root": roots}).filter(nodes != roots)
 
-    needed = candidates.select(*_BLOCKS, F.explode(F.array_union("lefts", "rights")).alias("node"))
-    documents = lookup(stored(needed.distinct()), texts, ["node"], "inner")
+    involved = F.array_distinct(F.flatten(F.collect_set(F.array_union("lefts", "rights"))))
+    needed = candidates.groupBy(*_BLOCKS).agg(involved.alias("nodes"))
+    needed = stored(needed.select(*_BLOCKS, F.explode("nodes").alias("node")))
+    documents = lookup(needed, texts, ["node"], "inner")
     documents = documents.withColumn("text", F.make_valid_utf8("text"))
     together = candidates.groupBy(*_BLOCKS).cogroup(documents.groupBy(*_BLOCKS))
     return stored(together.applyInArrow(confirm, "node long, root long"))
