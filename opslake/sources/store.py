@@ -76,6 +76,9 @@ class JdbcStore:
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's rows, fetched in ranges of its key. Each action fetches them anew."""
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
+        if self.url.startswith("jdbc:derby:"):
+            # Derby keeps text as CLOB, which it cannot compare.
+            options["pushDownPredicate"] = "false"
         rows = self.spark.read.jdbc(
             self.url, _quote(spec.name), predicates=self._key_ranges(spec), properties=options
         )
@@ -110,13 +113,15 @@ class JdbcStore:
         parts = [align_to_schema(rows, spec.types).withColumn("live", F.lit(1))]
         if removed is not None:
             parts.append(removed.select(key, F.lit(0).alias("live")))
-        staged = union_all(parts).repartition(self.connections, key)
+        # Unlike uuid(), this gives a row another mark each time that a task stages it.
+        arrival = F.expr("reflect('java.util.UUID', 'randomUUID')")
+        staged = union_all(parts).repartition(self.connections, key).withColumn("arrival", arrival)
 
         staging = _quote(f"staging_{uuid.uuid4().hex}")
-        options = {"createTableColumnTypes": f"{key} {KEY_TYPE}", **self.properties}
+        types = f"{key} {KEY_TYPE}, arrival {KEY_TYPE}"
+        options = {"createTableColumnTypes": types, **self.properties}
         staged.limit(0).write.jdbc(self.url, staging, properties=options)
         try:
-            self._execute(f'ALTER TABLE {staging} ADD "row_no" BIGINT GENERATED ALWAYS AS IDENTITY')
             staged.write.jdbc(self.url, staging, "append", self.properties)
             yield staging
         finally:
@@ -168,15 +173,15 @@ class JdbcStore:
 
 
 def _insert_from(staging: str, spec: TableSpec) -> str:
-    """Each key's first arrival only, since a task that Spark retries stages its rows again."""
+    """One arrival of each key only, since a task that Spark retries stages its rows again."""
     columns = _column_list(spec)
     return f"""
         INSERT INTO {_quote(spec.name)} ({columns})
         SELECT {columns}
         FROM {staging} JOIN (
-            SELECT MIN("row_no") AS "first_no" FROM {staging}
+            SELECT MIN("arrival") AS "chosen" FROM {staging}
             WHERE "live" = 1 GROUP BY {_quote(*spec.key)}
-        ) AS "firsts" ON "row_no" = "first_no"
+        ) AS "choices" ON "arrival" = "chosen"
     """
 
 
