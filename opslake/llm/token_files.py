@@ -29,6 +29,7 @@ from opslake.llm.batches import even_ranges, map_batches, map_texts, stored
 from opslake.llm.huffman import HuffmanCode, code_lengths
 from opslake.llm.word_cache import WordCache
 from opslake.llm.words import lists, offsets_of, pack, unpack
+from opslake.runtime.session import shuffle_partitions
 
 _CODE = "id int, bits int"
 _PACKED = "doc_id long, n_tokens long, checkpoints array<long>, payload binary"
@@ -48,7 +49,8 @@ def write_token_files(
     """Tokenize all texts, append ``end_id`` to each and write them to the new ``folder``.
 
     ``tokenizer`` is the JSON file of a byte-level BPE tokenizer. Codes come from the counts of the
-    whole corpus and have at most ``max_bits``. A shard holds about ``shard_tokens`` ids.
+    whole corpus and have at most ``max_bits``. A shard holds about ``shard_tokens`` ids, or more
+    where there would be over four shards per shuffle partition.
 
     A null or empty text is just the end id. Every row is written, repeated ones too: null ids come
     first, and rows with equal ids are ordered by their packed bits.
@@ -68,7 +70,8 @@ def write_token_files(
     table = pa.table({"id": used.astype(np.int32), "bits": lengths[used].astype(np.int32)})
     spark.createDataFrame(table).coalesce(1).write.parquet(f"{folder}/code")
 
-    first_ids, bases = _plan_shards(plain, int(counts.sum()) // shard_tokens + 1)
+    shards = min(int(counts.sum()) // shard_tokens + 1, 4 * shuffle_partitions(spark))
+    first_ids, bases = _plan_shards(plain, shards)
     layout = spark.sparkContext.broadcast((HuffmanCode(lengths), first_ids, bases))
 
     def compress(batch: pa.RecordBatch) -> Iterator[list]:
