@@ -40,13 +40,13 @@ class Headlines:
 
     def __init__(self, lake: Lake):
         self._lake = lake
-        current = lake.owns(_STORED) and lake.read(_STORED).first().state == self._state()
-        self._before = {spec: lake.read(spec) for spec in _CHANGING} if current else None
+        self.current = lake.owns(_STORED) and lake.read(_STORED).first().state == self._state()
+        self._before = {spec: lake.read(spec) for spec in _CHANGING if self.current}
 
     def publish(self, incident_ids: DataFrame) -> None:
         """Store the figures, now that the rows of these distinct incidents have changed."""
         lake = self._lake
-        if self._before is None:
+        if not self.current:
             figures = metrics.executive_summary(Model.from_lake(lake), lake.read(BOARD))
         else:
             old = self._share(self._before, incident_ids)

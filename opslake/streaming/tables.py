@@ -27,6 +27,7 @@ from opslake.schema import (
     TableSpec,
 )
 from opslake.sources.lake import Lake
+from opslake.sources.rows import empty_table
 from opslake.sources.store import Store, store_or_stand_in
 from opslake.streaming.headlines import HEADLINE_FIGURES, Headlines
 from opslake.streaming.runner import CATCH_UP, Pace, Stream
@@ -119,10 +120,13 @@ def stream_kpi_refresh(
             if changed is not None:
                 publishing.update_mirrors(lake, store, changed)
                 propagate(changed, headlines)
+            elif not headlines.current:
+                propagate(nothing, headlines)
 
+    nothing = empty_table(spark, INCIDENTS.table)
     _each_incident_batch(lake, "kpi_refresh", as_of, pace, on_batch)
     if not lake.has(HEADLINE_FIGURES):
-        propagate(lake.read(INCIDENTS.table).limit(0), Headlines(lake))
+        propagate(nothing, Headlines(lake))
     return lake.read(HEADLINE_FIGURES)
 
 
