@@ -135,7 +135,8 @@ def _land(
 class _Intake:
     """One entity's way from its log to its published table and, for incidents, to their copies.
 
-    The table is ``rebuilt`` only if it is not known which of the log's files it has seen.
+    The table is rebuilt only if it is not known which of the log's files it has seen. ``rebuilt``
+    then holds the files that this took in.
     """
 
     lake: Lake
@@ -143,7 +144,7 @@ class _Intake:
     entity: Entity
     earlier: Column
     as_of: datetime
-    rebuilt: bool = False
+    rebuilt: Progress | None = None
 
     def catch_up(self) -> None:
         """Publish the ``earlier`` rows of the log."""
@@ -152,20 +153,21 @@ class _Intake:
             versions = lake.read(entity.log).where(self.earlier)
             current = current_versions(versions, entity, self.as_of)
             self._mirror(lake.replace(entity.published, current))
-            self.rebuilt = True
+            self.rebuilt = progress
         elif progress.has_news(entity.log):
             self._merge(progress.news(entity.log).where(self.earlier))
 
     def take(self, batch: DataFrame | None) -> Progress:
         """Append ``batch`` to the log, and publish it with the rows that were held back."""
         log = self.entity.log
-        unpublished = self.lake.read(log).where(~self.earlier)
+        held_back = self.lake.read(log).where(~self.earlier)
         if batch is not None and not batch.isEmpty():
             self.lake.append(log, batch)
-            unpublished = unpublished.unionByName(batch)
         progress = self._progress()
-        if self.rebuilt or progress.has_news(log):
-            self._merge(unpublished if self.rebuilt else progress.news(log))
+        if self.rebuilt:
+            self._merge(progress.after(self.rebuilt).news(log).unionByName(held_back))
+        elif progress.has_news(log):
+            self._merge(progress.news(log))
         return progress
 
     def complete_replicas(self) -> None:

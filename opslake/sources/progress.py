@@ -42,6 +42,11 @@ class Progress:
         folded = (posixpath.dirname(file).endswith(("-patch", "-patches")) for file in gone)
         return self._noted is not None and all(folded)
 
+    def after(self, earlier: Progress) -> Progress:
+        """This progress, with the files of an ``earlier`` one that is not saved yet as seen."""
+        self._noted = earlier._present
+        return self
+
     def has_news(self, spec: TableSpec) -> bool:
         """Whether one of the inputs has files that were not seen."""
         return not self._files[spec.name] <= self._noted
