@@ -18,6 +18,7 @@ from opslake.operators.joins import fan_out, hot_parent_test, lookup, union_all
 from opslake.operators.ordering import Order
 from opslake.plans.overlay import mirrored
 from opslake.runtime.scratch import materialize, materialized
+from opslake.runtime.session import fits_broadcast
 from opslake.schema import ACCOUNTS, BOARD, BRIDGE, INCIDENTS, MIRROR, TECHNICIANS, TableSpec
 
 _ACCOUNT = "customer_account_id"
@@ -64,7 +65,11 @@ def leading_board_rows(incidents: DataFrame, model: Model, order: Order, limit:
     owners = model.stored(ACCOUNTS.table).selectExpr(f"account_id AS {_ACCOUNT}").distinct()
     stored = model.stored(INCIDENTS.table)
     shown = lookup(incidents.drop("description"), owners, [_ACCOUNT], "semi", drawn_from=stored)
-    first = materialize(shown.orderBy(*order).limit(limit))
+    first = shown.orderBy(*order).limit(limit)
+    if all(fits_broadcast(model.stored(spec)) for spec in (BRIDGE, ACCOUNTS.table)):
+        return board_rows(first, model)
+    # Stored, the few incidents filter the large tables as those are scanned.
+    first = materialize(first)
 
     def matching(spec: TableSpec, wanted: DataFrame) -> DataFrame:
         return model.stored(spec).join(F.broadcast(wanted), wanted.columns, "left_semi")
