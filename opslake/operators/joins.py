@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslake.operators.skew import hot_key_test
-from opslake.runtime.session import fits_broadcast
+from opslake.runtime.session import fits_broadcast, shuffle_partitions
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -98,6 +98,22 @@ def lookup(
     return shuffled.unionByName(in_place)
 
 
+def salted_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which keys may repeat without bound on both sides.
+
+    A hot key's partners could be too many to broadcast. Its ``rows``, which should be stored ones,
+    are therefore dealt over the partitions by their content, and its partners are copied to each.
+    """
+    small = fits_broadcast(others) or fits_broadcast(rows)
+    hot = None if small else hot_key_test(rows, keys)
+    if hot is None:
+        return join_on(rows, others, keys)
+    salts = F.when(hot, shuffle_partitions(rows.sparkSession)).otherwise(1).cast("long")
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), salts))
+    copied = others.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(dealt, copied, [*keys, "_salt"]).drop("_salt")
+
+
 def fan_out(
     parents: DataFrame, children: DataFrame, keys: Sequence[str], hot: Column | None
 ) -> DataFrame:

@@ -71,5 +71,5 @@ def _is_among(keys: Sequence[str], values: list[tuple], types: dict[str, str]) -
         return F.struct(*keys).isin(literals)
     # Spelled out on the column itself, the test is one that Parquet can skip pages by.
     key = F.col(keys[0])
-    named = key.isNotNull() & key.isin([value for (value,) in values if value is not None])
+    named = key.isNotNull() & key.isin([F.lit(value) for (value,) in values if value is not None])
     return named | key.isNull() if (None,) in values else named

@@ -39,6 +39,11 @@ def test_only_keys_that_overload_a_partition_are_hot(cluster):
     assert skew.hot_key_test(rows.limit(0), ["key"]) is None
 
 
+def test_a_hot_key_may_be_an_array(cluster):
+    rows = cluster.range(600).selectExpr("array('a', string(if(id % 3 = 0, 0, id))) AS key")
+    assert rows.where(skew.hot_key_test(rows, ["key"])).count() == 200
+
+
 def test_hot_keys_are_found_in_a_table_too_large_to_count_whole(cluster):
     rows = cluster.range(6_000_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
     hot = skew.hot_key_test(rows, ["key"])
@@ -58,6 +63,16 @@ def test_keys_too_large_for_a_task_are_split_however_many_there_are(cluster, mon
     assert bag(runs["key", "length"]) == bag(index)
 
 
+def test_a_key_that_repeats_on_both_sides_of_a_join_is_dealt_over_the_tasks(cluster):
+    rows = frame(cluster, "n bigint, key string", list(enumerate(skewed_keys(900))))
+    others = frame(cluster, "m bigint, key string", list(enumerate(skewed_keys(90))))
+    with configured(cluster, MANY_SLICES):
+        joined = joins.salted_join(rows, others, ["key"])
+        assert bag(joined) == bag(rows.join(others, ["key"]))
+        tasks = bag(joined.select(F.spark_partition_id()))
+    assert max(tasks.values()) < tasks.total() / 3
+
+
 def test_an_as_of_join_gives_each_event_the_last_version_up_to_it(cluster):
     random = Random(7)
     versions = [(key, random.randrange(50), n) for n, key in enumerate(skewed_keys(300)) if key]
