@@ -24,7 +24,7 @@ from opslake.schema import (
     WRITEBACK,
     TableSpec,
 )
-from opslake.sources.lake import DAY, Lake, skip_days_before
+from opslake.sources.lake import DAY, MONTH, Lake, skip_days_before
 
 Reader = Callable[[TableSpec], DataFrame]
 
@@ -73,7 +73,8 @@ class Model:
         if spec not in self._current:
             rows, entity = self.stored(spec), _ENTITY_OF.get(spec)
             is_log = entity is not None and "seq" in rows.columns
-            self._current[spec] = conform(rows, entity, self.as_of) if is_log else rows.drop(DAY)
+            current = conform(rows, entity, self.as_of) if is_log else rows.drop(DAY, MONTH)
+            self._current[spec] = current
         return self._current[spec]
 
     def with_tables(self, tables: Mapping[TableSpec, DataFrame]) -> Model:

@@ -97,7 +97,7 @@ def _select(lake: Lake, spec: TableSpec) -> str:
     if not layout and lake.seed is not None:
         return _select(lake.seed, spec)
     columns, keys = ", ".join(spec.columns), ", ".join(spec.key)
-    parts = [_scan(lake, spec, folder) for folder in layout.plain]
+    parts = [_scan(lake, spec, folder) for folder in layout.plain if _has_files(lake, folder)]
     if layout.linked:
         parts.append(f"SELECT * FROM ({_select(lake.open(lake.spark, layout.linked), spec)})")
     plain = " UNION ALL ".join(parts) or f"SELECT {_declared_columns(spec, {})} WHERE false"
@@ -118,6 +118,11 @@ def _select(lake: Lake, spec: TableSpec) -> str:
     """
 
 
+def _has_files(lake: Lake, folder: str) -> bool:
+    """A partitioned write of no rows leaves only its marker, from which SQL gets no columns."""
+    return not folder.endswith("-full") or len(files.glob(lake.spark, f"{folder}/*")) > 1
+
+
 def _scan(lake: Lake, spec: TableSpec, folder: str) -> str:
     """Our own folders hold the declared columns. A delivery may lack some, or have zoned times."""
     delivered = folder.endswith(".parquet")

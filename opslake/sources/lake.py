@@ -4,7 +4,7 @@ Other systems deliver a table as ``<name>.parquet``, a file or a folder. Parquet
 updated nor be overwritten safely, so each write of ours goes to a new numbered folder instead::
 
     <name>/00000001-link      the table starts with whatever rows it has in another lake
-    <name>/00000002-full      all rows of the table
+    <name>/00000002-full      all rows of the table, partitioned by month if they are dated
     <name>/00000003-append    more rows
     <name>/00000004-patch     the new rows of some keys
     <name>/00000005-patches   all patches so far, folded into one
@@ -23,7 +23,7 @@ from datetime import date, datetime
 from itertools import groupby
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from opslake.functions.times import instant
@@ -43,6 +43,9 @@ MAX_PATCHES = 32
 # and pages by dates, but not by zoneless timestamps.
 DAY = "_day"
 
+# The first day of that date's month. Daily partitions would need a shuffle to avoid tiny files.
+MONTH = "_month"
+
 
 @dataclass
 class Layout:
@@ -120,8 +123,8 @@ class Lake:
         return skip_days_before(rows, moment).where(F.col(spec.clock) >= instant(moment))
 
     def read_dated(self, spec: TableSpec) -> DataFrame:
-        """:meth:`read` with the column that :func:`skip_days_before` goes by, if there is one."""
-        return self.read(spec.plus(**{DAY: "date"}) if spec.dated_by else spec)
+        """:meth:`read` with the columns that :func:`skip_days_before` goes by, if it is dated."""
+        return self.read(spec.plus(**{DAY: "date", MONTH: "date"}) if spec.dated_by else spec)
 
     def create(self, spec: TableSpec) -> None:
         """Give this lake the table unless it has it: linked to the seed's, or else empty."""
@@ -227,13 +230,8 @@ class Lake:
 
     def _write(self, spec: TableSpec, rows: DataFrame, version: int, kind: str) -> str:
         folder = self.path(spec.name, f"{version:08d}-{kind}")
-        rows = keyed.align_to_schema(rows, spec.types)
-        if spec.dated_by:
-            rows = rows.withColumn(DAY, F.col(spec.dated_by).cast("date"))
-            # Rows come in the order of the clock anyway, but need sorting by any other time.
-            rows = rows if spec.dated_by == spec.clock else rows.sortWithinPartitions(DAY)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder)
+        writer = _writer(spec, keyed.align_to_schema(rows, spec.types), by_month=kind == "full")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         log.info("Wrote %s", folder)
         catalog.renew_names(self, spec)
         return folder
@@ -247,10 +245,10 @@ class Lake:
         self._write(_patch_spec(spec), patch, version, "patch")
 
     def _scan(self, spec: TableSpec, folders: list[str]) -> DataFrame:
-        """A delivery is scanned apart from our own folders, since it may be partitioned."""
+        """A delivery and a full write are each scanned apart, since they may be partitioned."""
         return union_all(
             self.spark.read.schema(spec.ddl).parquet(*paths).selectExpr(*spec.columns)
-            for _, paths in groupby(folders, lambda folder: folder.endswith(".parquet"))
+            for _, paths in groupby(folders, lambda one: one.endswith((".parquet", "-full")) and one)
         )
 
     def _patched(self, spec: TableSpec, rows: DataFrame, patches: list[str]) -> DataFrame:
@@ -274,7 +272,22 @@ def skip_days_before(rows: DataFrame, moment: date) -> DataFrame:
     """Spare a scan the rows known to be from earlier days. Delivered rows have no day, and stay."""
     if DAY not in rows.columns:
         return rows
-    return rows.where(F.col(DAY).isNull() | (F.col(DAY) >= instant(moment).cast("date"))).drop(DAY)
+    day = instant(moment).cast("date")
+    for column, first in ((MONTH, F.trunc(day, "month")), (DAY, day)):
+        rows = rows.where(F.col(column).isNull() | (F.col(column) >= first))
+    return rows.drop(DAY, MONTH)
+
+
+def _writer(spec: TableSpec, rows: DataFrame, by_month: bool) -> DataFrameWriter:
+    """Lay dated rows out so that :func:`skip_days_before` has something to skip."""
+    if not spec.dated_by:
+        return rows.write
+    rows = rows.withColumn(DAY, F.col(spec.dated_by).cast("date"))
+    if by_month:
+        rows = rows.withColumn(MONTH, F.trunc(DAY, "month"))
+        return rows.sortWithinPartitions(MONTH, DAY).write.partitionBy(MONTH)
+    # Rows come in the order of the clock anyway, but need sorting by any other time.
+    return (rows if spec.dated_by == spec.clock else rows.sortWithinPartitions(DAY)).write
 
 
 def _patch_spec(spec: TableSpec) -> TableSpec:

@@ -37,7 +37,9 @@ def read_stream(lake: Lake, spec: TableSpec, pace: Pace) -> DataFrame:
     options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": _ANY_FILE_AGE}
 
     def stream(home: Lake, written: list[str]) -> DataFrame:
-        folders = home.path("{" + ",".join([f"{spec.name}.parquet", *written]) + "}")
+        # A stream cannot mix partitioned and flat folders, so each month counts as a flat one.
+        flat = (f"{folder}/*" if folder.endswith("-full") else folder for folder in written)
+        folders = home.path("{" + ",".join([f"{spec.name}.parquet", *flat]) + "}")
         return home.spark.readStream.schema(spec.ddl).options(**options).parquet(folders)
 
     return union_all(stream(*source).select(*spec.columns) for source in _sources(lake, spec))

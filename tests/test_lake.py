@@ -13,9 +13,11 @@ from opslake import Lake
 from opslake.runtime import files, scratch
 from opslake.runtime.session import configured
 from opslake.runtime.threads import together
-from opslake.schema import WRITEBACK, TableSpec
+from opslake.schema import INCIDENTS, WRITEBACK, TableSpec
 from opslake.sources import catalog
 from opslake.sources import lake as lake_module
+from opslake.sources.rows import rows_to_table
+from tests.small_carrier import at, incident
 from tests.support import bag, frame, physical_plan
 
 NOTES = TableSpec("notes", {"key": "string", "note": "string"}, ("key",))
@@ -148,6 +150,28 @@ def test_a_partitioned_delivery_can_be_appended_to(spark, tmp_path, notes):
     assert bag(lake.read(NOTES)) == bag([("a", "1"), ("b", "2"), ("c", "3")])
 
 
+def test_months_appends_and_patches_read_as_one_table_also_when_it_starts_empty(spark, lake):
+    spec = INCIDENTS.published
+
+    def opened(**times):
+        return rows_to_table(spark, [incident(key, opened_at=times[key]) for key in times], spec)
+
+    def ids(rows) -> list[str]:
+        return sorted(row.incident_id for row in rows.collect())
+
+    lake.replace(spec, opened())
+    catalog.publish_view(lake, spec, "monthly")
+    assert ids(lake.read(spec)) == ids(spark.newSession().table(f"monthly.{spec.name}")) == []
+
+    march, may = at("03-31 23:59"), at("05-01 00:00")
+    lake.replace(spec, opened(a=march, b=march, c=may, d=may, e=None))
+    lake.append(spec, opened(f=march, g=may))
+    lake.upsert(spec, opened(b=may, c=march))
+    named = spark.newSession().table(f"monthly.{spec.name}")
+    assert ids(lake.read(spec)) == ids(named) == list("abcdefg")
+    assert ids(lake_module.skip_days_before(lake.read_dated(spec), may)) == list("bdeg")
+
+
 def test_only_optional_tables_may_be_missing(spark, lake, tmp_path):
     assert lake.read(WRITEBACK).dtypes == list(WRITEBACK.types.items())
     with pytest.raises(FileNotFoundError, match="notes"):

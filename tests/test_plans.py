@@ -102,3 +102,4 @@ def test_reads_of_recent_days_skip_the_older_rows(spark, target):
         assert len(recent.collect()) == 2000
         scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
         assert scan.metrics().apply("numOutputRows").value() < 50_000
+        assert scan.metrics().apply("numFiles").value() == 1 < len(recent.inputFiles())
