@@ -1,30 +1,32 @@
 """Find the passages of benchmark items in documents, by a prefix-filtered set join.
 
 Each window of an item is a set of word shingles, ordered by how rare they are in the corpus. A
-document has to contain all of them, so the prefix that it must share (Xiao et al., "Efficient
-Similarity Joins for Near Duplicate Detection", WWW 2008) is the rarest shingle alone. Only that one
-is joined. Its place in the window fixes where the window would start and how many words must
-follow, and what passes these bounds is compared word by word.
+passage may lack some number of them, the window's *slack*, so it must hold one of the slack + 1
+rarest (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", WWW 2008). Only this
+prefix is joined. A shingle's place in the window bounds where the passage can start and how many
+words must follow, and what passes these bounds is verified on the words themselves.
 
 The corpus is read twice, to count and to probe, and never shuffled. The benchmark may be of any
-size: only Bloom filters of a bounded size are broadcast.
+size: only Bloom filters of a bounded size have to be broadcast, and a passage that many documents
+share is salted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opslake.llm.batches import DOCUMENT_KEY, keyed_rows, map_texts, scan_texts, stored, version
 from opslake.llm.bloom import BloomFilter, broadcast_filter
 from opslake.llm.words import Words, lists, offsets_of, ranges, run_hashes
-from opslake.operators.joins import join_on, lookup
+from opslake.operators.joins import join_on, lookup, salted_join
 
 SHINGLE_WORDS = 3
 
@@ -32,42 +34,43 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _ANCHORS = "array<struct<shingle long, position long, context array<string>>>"
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int = 10) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, unchanged, in which :func:`find_contamination` finds nothing."""
-    leaks = find_contamination(docs, benchmark, window=window).where(F.size("spans") > 0)
+    leaks = find_contamination(docs, benchmark, **options).where(F.size("spans") > 0)
     leaks = stored(leaks.select(*DOCUMENT_KEY).distinct()).hint("shuffle_hash")
     return join_on(keyed_rows(docs), leaks, DOCUMENT_KEY, "anti", match_nulls=True).select("row.*")
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 10) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, *, window: int = 10, containment: float = 1.0
+) -> DataFrame:
     """What each row of ``docs`` has in common with ``benchmark`` (``item_id``, ``text``).
 
     Words are runs of ASCII letters and digits and of all other scripts, with A to Z in lower case.
-    An item's windows are its runs of ``window`` words, or the whole of it if it is shorter. Returns
-    ``doc_id``, ``version``, ``n_words``, the ``spans`` of words that windows cover (merged, end
-    exclusive) and the sorted ``items`` that they come from.
+    An item's windows are its runs of ``window`` words, or the whole of it if it is shorter.
+
+    A passage as long as a window is a hit if it holds the share ``containment`` of the window's
+    shingles, none further from its own place than the number that may be missing. At 1 that is a
+    verbatim copy. Less finds copies with words changed, added or left out, and suits a ``window``
+    that takes in whole items. Returns ``doc_id``, ``version``, ``n_words``, the ``spans`` of words
+    that hits cover (merged, end exclusive) and the sorted ``items`` that they come from.
 
     Null and empty texts have no words, on either side. Repeated items count once, and an item with
     a null id gives spans but is not listed. Every row of ``docs`` gets a result of its own.
     """
+    if window < 1 or not 0 < containment <= 1:
+        raise ValueError("window must be positive, and containment above 0 and at most 1.")
     windows = stored(_item_windows(benchmark, window))
     sizes = windows.select(F.least(F.size("words"), F.lit(SHINGLE_WORDS))).distinct()
     widths = [width for (width,) in sizes.collect()] or [SHINGLE_WORDS]
-    prefixes = stored(_rarest_shingles(windows, docs, widths))
+    prefixes = stored(_prefixes(windows, docs, widths, 1 - Fraction(str(containment))))
     probed = _probe(docs, prefixes, widths, window)
     probed = stored(probed.withColumn("row", F.monotonically_increasing_id()))
 
-    start, size = F.col("position") - F.col("offset"), F.size("words")
-    in_context = F.least("position", F.lit(window - 1)) - F.col("offset") + 1
-    contained = F.when(
-        (start >= 0) & (start + size <= F.col("n_words")),
-        F.slice("context", in_context.cast("int"), size) == F.col("words"),
-    )
-    candidates = probed.select("row", "n_words", F.inline("anchors")).join(prefixes, "shingle")
-    hits = candidates.where(contained).withColumns({"start": start, "end": start + size})
-    hits = stored(hits.select("row", "start", "end", "words"))
+    anchors = probed.select("row", "n_words", F.inline("anchors"))
+    hits = stored(_verified(salted_join(anchors, prefixes, ["shingle"]), window, containment == 1))
 
-    found = hits.select("row", "words").join(windows.select("words", "item_id"), "words")
+    found = salted_join(hits.select("row", "words"), windows.select("words", "item_id"), ["words"])
     items = found.groupBy("row").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
     whole = probed.join(_merged_spans(hits), "row", "left").join(items, "row", "left")
     filled = (F.coalesce(name, F.array()).alias(name) for name in ("spans", "items"))
@@ -116,8 +119,13 @@ def _admitted_shingles(
     return np.concatenate(places)[order], np.concatenate(shingles)[order].view(np.int64)
 
 
-def _rarest_shingles(windows: DataFrame, docs: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Each distinct window's prefix, unless one of its shingles occurs nowhere in the corpus."""
+def _prefixes(
+    windows: DataFrame, docs: DataFrame, widths: Sequence[int], missing: Fraction
+) -> DataFrame:
+    """Each distinct window's ``slack``, and each ``offset`` that a prefix ``shingle`` may have.
+
+    Shingles that occur nowhere in the corpus fill the prefix first and are not worth joining.
+    """
     members = windows.select("words", F.posexplode("shingles").alias("offset", "shingle"))
     wanted = broadcast_filter(members, "shingle")
 
@@ -128,8 +136,14 @@ def _rarest_shingles(windows: DataFrame, docs: DataFrame, widths: Sequence[int])
     partial = scan_texts(docs, count, "shingle long, uses long")
     uses = stored(partial.groupBy("shingle").agg(F.sum("uses").alias("uses")))
     rarity = F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "shingle", "offset")
-    rarest = lookup(members, uses, ["shingle"]).groupBy("words").agg(F.min(rarity).alias("prefix"))
-    return rarest.where("prefix.uses > 0").select("words", "prefix.shingle", "prefix.offset")
+    by_window = lookup(members, uses, ["shingle"]).groupBy("words")
+    ranked = by_window.agg(F.array_sort(F.collect_set(rarity)).alias("ranked"))
+    slack = F.expr(f"int(decimal(size(ranked)) * {missing.numerator} div {missing.denominator})")
+    prefix = ranked.withColumn("slack", slack).selectExpr(
+        "words", "slack", "size(ranked) - 1 AS last", "inline(slice(ranked, 1, slack + 1))"
+    )
+    offsets = "explode(sequence(greatest(offset - slack, 0), least(offset + slack, last)))"
+    return prefix.where("uses > 0").selectExpr("words", "slack", "shingle", f"{offsets} AS offset")
 
 
 def _probe(docs: DataFrame, prefixes: DataFrame, widths: Sequence[int], window: int) -> DataFrame:
@@ -152,6 +166,34 @@ def _probe(docs: DataFrame, prefixes: DataFrame, widths: Sequence[int], window:
     return map_texts(versioned, probe, f"n_words long, anchors {_ANCHORS}", DOCUMENT_KEY)
 
 
+def _verified(candidates: DataFrame, window: int, verbatim: bool) -> DataFrame:
+    """``row``, ``start`` and ``end`` of the passages that contain their window's ``words``."""
+    start, size = F.col("position") - F.col("offset"), F.size("words")
+    in_context = F.least("position", F.lit(window - 1)) - F.col("offset") + 1
+    fits = (start >= 0) & (start + size <= F.col("n_words"))
+    passage = F.when(fits, F.slice("context", in_context.cast("int"), size))
+    passages = candidates.withColumns({"start": start, "end": start + size, "passage": passage})
+    if verbatim:
+        hits = passages.where("passage = words")
+    else:
+        # Several shingles of a prefix lead to the same passage, which is worth verifying once.
+        once = passages.dropna(subset="passage").dropDuplicates(["row", "start", "words"])
+        hits = once.where(_missing_shingles() <= F.col("slack"))
+    return hits.select("row", "start", "end", "words")
+
+
+def _missing_shingles() -> Column:
+    """How many shingles of ``words`` the ``passage`` lacks within ``slack`` of their places."""
+    last, slack = F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0)), F.col("slack")
+
+    def lacking(place: Column) -> Column:
+        shingle = F.slice("words", place + 1, SHINGLE_WORDS)
+        near = F.sequence(F.greatest(place - slack, F.lit(0)), F.least(place + slack, last))
+        return ~F.exists(near, lambda at: F.slice("passage", at + 1, SHINGLE_WORDS) == shingle)
+
+    return F.size(F.filter(F.sequence(F.lit(0), last), lacking))
+
+
 def _merged_spans(hits: DataFrame) -> DataFrame:
     """The hits of each row, joined where they overlap or touch."""
     in_order = Window.partitionBy("row").orderBy("start", "end")

@@ -1,6 +1,10 @@
 """The prefix-filtered join finds exactly the occurrences of benchmark windows."""
 
+import math
 import random
+from fractions import Fraction
+
+import pytest
 
 from opslake.llm import bloom, queries, statements
 from opslake.llm.decontamination import drop_contaminated, find_contamination
@@ -25,6 +29,13 @@ def brute_force(text: str, items: list[tuple], window: int) -> tuple[set, list]:
     return hit, sorted(found)
 
 
+def contains(passage: list[str], words: list[str], containment: float) -> bool:
+    places = range(max(len(words) - 2, 1))
+    needed = math.ceil(Fraction(str(containment)) * len(places))
+    near = [(i, j) for i in places for j in places if abs(i - j) <= len(places) - needed]
+    return len({i for i, j in near if words[i : i + 3] == passage[j : j + 3]}) >= needed
+
+
 def test_ten_words_in_a_row_count_whatever_their_case_and_punctuation(spark):
     item = "one two three four five six seven eight nine ten eleven"
     texts = [
@@ -59,6 +70,48 @@ def test_a_small_vocabulary_with_overfull_filters(cluster, monkeypatch):
         assert (set(hit), row["items"]) == brute_force(texts[row.doc_id], items, 5)
 
 
+def test_edited_copies_of_a_whole_item_are_found_by_containment(spark):
+    item = [f"w{number}" for number in range(42)]
+    copies = [
+        [*item[:10], "changed", *item[11:30], "changed", *item[31:]],
+        [*item[:10], "added", *item[10:30], *item[31:]],
+        [*item[:10], "changed", *item[11:20], "changed", *item[21:30], "changed", *item[31:]],
+        [*item[21:], *item[:21]],
+    ]
+    texts = (" ".join([prose(1, 30), *copy, prose(2, 30)]) for copy in copies)
+    docs, items = documents(spark, enumerate(texts)), benchmark(spark, [(1, " ".join(item))])
+    kept = drop_contaminated(docs, items, window=50, containment=0.8)
+    assert bag(kept.select("doc_id")) == bag([(2,), (3,)])
+
+
+@pytest.mark.parametrize("containment", [0.5, 0.8])
+def test_partial_containment_with_a_passage_in_a_third_of_the_texts(cluster, containment):
+    choose = random.Random(2)
+    items = [choose.choices("abcd", k=size) for size in (2, 3, 4, 7, 9, 12, 12)]
+    texts = [choose.choices("abcd", k=n % 30) + items[-1] * (n % 3 == 0) for n in range(120)]
+    docs = documents(cluster, enumerate(map(" ".join, texts)))
+    given = benchmark(cluster, enumerate(map(" ".join, items)))
+    rows = find_contamination(docs, given, window=12, containment=containment).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        words = texts[row.doc_id]
+        hits = [
+            (item_id, range(start, start + len(item)))
+            for item_id, item in enumerate(items)
+            for start in range(len(words) - len(item) + 1)
+            if contains(words[start : start + len(item)], item, containment)
+        ]
+        covered = sorted({word for _, span in hits for word in span})
+        assert [word for span in row.spans for word in range(*span)] == covered
+        assert row["items"] == sorted({item_id for item_id, _ in hits})
+
+
+@pytest.mark.parametrize("options", [{"window": 0}, {"containment": 0}, {"containment": 1.5}])
+def test_options_out_of_range_are_refused(spark, options):
+    with pytest.raises(ValueError, match="containment"):
+        find_contamination(documents(spark, []), benchmark(spark, []), **options)
+
+
 def test_odd_rows_on_both_sides(spark):
     ending = " ".join(prose(1, 60_000).split()[-2000:])
     items = [(1, None), (2, ""), (3, "?!"), (4, ending), (4, ending), (None, prose(3, 30))]
