@@ -13,6 +13,7 @@ def training_examples(docs: DataFrame, labels: DataFrame, column: str, limit: in
 
     ``labels`` has ``doc_id`` and ``column``. Rows whose id is null or whose label is not 0 or 1
     teach nothing. An id, and then a text, counts once, with its majority label; a tie gives 1.
+    Of several texts under one id, the one with the least hash stands for it.
     """
     majority = (F.avg("label") >= 0.5).cast("int").alias("label")
     valid = labels.select("doc_id", F.col(column).try_cast("double").alias("label"))
@@ -20,6 +21,6 @@ def training_examples(docs: DataFrame, labels: DataFrame, column: str, limit: in
     present = by_id.join(docs.select("doc_id").distinct(), "doc_id")
     chosen = stored(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ids = [F.size(F.collect_set(F.expr(f"if(label = {n}, doc_id, NULL)"))) for n in (0, 1)]
-    by_text = texts.join(F.broadcast(chosen), "doc_id").groupBy("text")
-    return stored(by_text.agg((ids[1] >= ids[0]).cast("int").alias("label")))
+    labelled = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label")
+    one_each = labelled.agg(F.min_by("text", F.xxhash64("text")).alias("text"))
+    return stored(one_each.groupBy("text").agg(majority))

@@ -40,6 +40,12 @@ def test_examples_are_bounded_and_count_each_id_and_text_once(spark):
     assert training_examples(docs, given, "toxic", 1).count() == 1
 
 
+def test_the_bound_on_examples_holds_where_one_id_has_many_texts(spark):
+    docs = documents(spark, [*((1, f"text {n}") for n in range(500)), (2, "two"), (3, "three")])
+    examples = training_examples(docs, labels(spark, [(1, 0), (2, 1), (3, 1)], "toxic"), "toxic", 5)
+    assert bag(examples.select("label")) == bag([(0,), (1,), (1,)])
+
+
 def test_quality_on_held_out_labels(spark, sample):
     bad, good = held_out_rates(queries.quality_scores(spark, str(sample)), sample, "quality")
     assert bad <= 0.1 and good >= 0.98
