@@ -34,7 +34,10 @@ from opslake.runtime.session import shuffle_partitions
 _CODE = "id int, bits int"
 _PACKED = "doc_id long, n_tokens long, checkpoints array<long>, payload binary"
 _SLICE_TOKENS = 1 << 19
-_LEAST_ID = np.iinfo(np.int64).min
+
+# No two rows have the same place, so a shard can end even among the copies of one document.
+_ORDER = ["has_id", "number", "content", "row"]
+_PLACE = np.dtype([(name, np.int64) for name in _ORDER])
 
 
 def write_token_files(
@@ -53,7 +56,7 @@ def write_token_files(
     where there would be over four shards per shuffle partition.
 
     A null or empty text is just the end id. Every row is written, repeated ones too: null ids come
-    first, and rows with equal ids are ordered by their packed bits.
+    first, and rows with equal ids are ordered by a hash of their tokens and may span shards.
     """
     spark = docs.sparkSession
     encoder = IdEncoder(tokenizer, end_id)
@@ -63,7 +66,7 @@ def write_token_files(
         ids, offsets = shared.value.encode(texts)
         return [np.diff(offsets), pack(ids, offsets)]
 
-    plain = stored(map_texts(docs, tokenize, "n_tokens long, ids binary"))
+    plain = stored(_with_places(map_texts(docs, tokenize, "n_tokens long, ids binary")))
     counts = _id_counts(plain, kind, encoder.size)
     lengths = code_lengths(counts, max_bits)
     used = np.flatnonzero(lengths)
@@ -71,23 +74,21 @@ def write_token_files(
     spark.createDataFrame(table).coalesce(1).write.parquet(f"{folder}/code")
 
     shards = min(int(counts.sum()) // shard_tokens + 1, 4 * shuffle_partitions(spark))
-    first_ids, bases = _plan_shards(plain, shards)
-    layout = spark.sparkContext.broadcast((HuffmanCode(lengths), first_ids, bases))
+    layout = spark.sparkContext.broadcast((HuffmanCode(lengths), *_plan_shards(plain, shards)))
 
     def compress(batch: pa.RecordBatch) -> Iterator[list]:
-        code, first_ids, bases = layout.value
-        for doc_ids, sizes, values in _slices(batch):
+        code, firsts, bases = layout.value
+        for doc_ids, sizes, values, *order in _slices(batch):
             data, offsets = unpack(values)
-            numbers = doc_ids.cast(pa.int64()).fill_null(_LEAST_ID).to_numpy()
-            shards = np.searchsorted(first_ids, numbers, side="right") - 1
+            shards = np.searchsorted(firsts, np.rec.fromarrays(order, _PLACE), side="right") - 1
             packed = code.encode(data.view(kind), offsets // kind.itemsize)
-            yield [doc_ids, sizes, *packed, shards, bases[shards]]
+            yield [doc_ids, sizes, *packed, shards, bases[shards], *order]
 
-    order = ["doc_id", "payload", "n_tokens"]
-    earlier = Window.partitionBy("shard").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    start = F.col("base") + F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))
-    packed = map_batches(plain, compress, f"{_PACKED}, shard long, base long")
-    placed = packed.withColumn("start", start).drop("base").sortWithinPartitions("shard", *order)
+    so_far = F.sum("n_tokens").over(Window.partitionBy("shard").orderBy(*_ORDER))
+    start = F.col("base") + so_far - F.col("n_tokens")
+    schema = ", ".join([_PACKED, *(f"{name} long" for name in ("shard", "base", *_ORDER))])
+    placed = map_batches(plain, compress, schema).withColumn("start", start)
+    placed = placed.sortWithinPartitions("shard", *_ORDER).drop("base", *_ORDER)
     placed.write.partitionBy("shard").parquet(f"{folder}/documents")
 
 
@@ -115,15 +116,23 @@ def _slices(batch: pa.RecordBatch) -> Iterator[list[pa.Array]]:
         yield batch.slice(start, end - start).columns
 
 
+def _with_places(rows: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``_ORDER``, which only stay the same once they are stored."""
+    number = F.col("doc_id").cast("long")
+    by_id = [number.isNotNull().cast("long"), F.coalesce(number, F.lit(0))]
+    place = [*by_id, F.xxhash64("ids"), F.monotonically_increasing_id()]
+    return rows.withColumns(dict(zip(_ORDER, place)))
+
+
 def _id_counts(plain: DataFrame, kind: np.dtype, size: int) -> np.ndarray:
     """How often each id occurs. The result is as large as the vocabulary."""
 
     def count(batch: pa.RecordBatch) -> Iterator[list]:
-        parts = (unpack(values)[0].view(kind) for _, _, values in _slices(batch))
+        parts = (unpack(values)[0].view(kind) for _, values in _slices(batch))
         counts = sum(np.bincount(ids, minlength=size) for ids in parts)
         yield [np.flatnonzero(counts), counts[counts > 0]]
 
-    partial = map_batches(plain, count, "id long, uses long")
+    partial = map_batches(plain.select("n_tokens", "ids"), count, "id long, uses long")
     totals = partial.groupBy("id").agg(F.sum("uses").alias("uses")).toArrow()
     counts = np.zeros(size, np.int64)
     counts[totals["id"].to_numpy()] = totals["uses"].to_numpy()
@@ -131,12 +140,11 @@ def _id_counts(plain: DataFrame, kind: np.dtype, size: int) -> np.ndarray:
 
 
 def _plan_shards(plain: DataFrame, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each shard's first ``doc_id``, and the number of ids in the shards before it."""
-    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LEAST_ID)).alias("number")
-    ranged = plain.select(number, "n_tokens").repartitionByRange(shards, "number")
-    totals = ranged.groupBy(F.spark_partition_id()).agg(F.min("number"), F.sum("n_tokens"))
-    plan = np.array(sorted(row[1:] for row in totals.collect()), np.int64).reshape(-1, 2)
-    return plan[:, 0], offsets_of(plan[:, 1])
+    """The place of each shard's first row, and the number of ids in the shards before it."""
+    ranged = plain.select(*_ORDER, "n_tokens").repartitionByRange(shards, *_ORDER)
+    totals = ranged.groupBy(F.spark_partition_id()).agg(F.min(F.struct(*_ORDER)), F.sum("n_tokens"))
+    plan = sorted((tuple(first), size) for _, first, size in totals.collect())
+    return np.array([first for first, _ in plan], _PLACE), offsets_of([size for _, size in plan])
 
 
 class IdEncoder:

@@ -93,6 +93,18 @@ def test_odd_rows_come_back_in_order_from_several_shards(spark, path, expected,
     assert in_files == [row.doc_id for row in read] == [None, *sorted(in_files[1:])]
 
 
+@pytest.mark.parametrize("doc_id", [None, 0])
+def test_very_many_rows_under_one_id_are_cut_into_shards(spark, path, target, doc_id):
+    rows = [*((n, prose(n, 20)) for n in range(-100, 100)), *[(doc_id, prose(0, 20))] * 200]
+    write_token_files(documents(spark, rows), path, target, shard_tokens=2000)
+    read = read_token_files(spark, target).orderBy("start").collect()
+    assert [row.start for row in read] == [0, *accumulate(row.n_tokens for row in read)][:-1]
+    in_order = sorted((n for n, _ in rows), key=lambda n: (n is not None, n))
+    assert [row.doc_id for row in read] == in_order
+    shards = Path(target).glob("documents/shard=*/*.parquet")
+    assert max(pq.read_metadata(shard).num_rows for shard in shards) < 80
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_corpora_with_no_id_or_a_single_one(spark, path, target, rows):
     write_token_files(documents(spark, rows), path, target)
