@@ -246,9 +246,10 @@ class Lake:
 
     def _scan(self, spec: TableSpec, folders: list[str]) -> DataFrame:
         """A delivery and a full write are each scanned apart, since they may be partitioned."""
+        groups = groupby(folders, lambda path: path if path.endswith((".parquet", "-full")) else "")
         return union_all(
             self.spark.read.schema(spec.ddl).parquet(*paths).selectExpr(*spec.columns)
-            for _, paths in groupby(folders, lambda one: one.endswith((".parquet", "-full")) and one)
+            for _, paths in groups
         )
 
     def _patched(self, spec: TableSpec, rows: DataFrame, patches: list[str]) -> DataFrame:
