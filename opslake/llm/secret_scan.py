@@ -1,9 +1,11 @@
 """Find credentials in texts, by their shape and by the names that they are assigned to.
 
 The lexer reads ``name = value`` in the spellings of source code, shells, JSON, YAML, INI, XML and
-command lines. A value is a concatenation of literals and of names assigned earlier. What is known
-about a value flows forward along those references, and the score of a sensitive name flows back,
-so ``a = "..."`` followed by ``password = a`` exposes the literal where it stands.
+command lines, as well as setter calls and entries with a ``name`` and a ``value`` field.
+
+A value is a concatenation of literals and of names assigned earlier. What is known about a value
+flows forward along those references, and the score of a sensitive name flows back, so ``a = "..."``
+followed by ``password = a`` exposes the literal where it stands.
 """
 
 from __future__ import annotations
@@ -52,6 +54,11 @@ _TARGET = re.compile(
       <(?P<element>[\w.-]++)>(?=[^<\s]++</)
     | (?m:^)[ \t]*+(?:\#define|ENV)[ \t]++(?P<directive>\w++)[ \t]++
     | (?<![\w.-])--(?P<option>\w[\w-]*+)[ ](?![-=])
+    | (?<!\w)(?i:define|config|option|(?:[gs]et|put|add)\w*+)
+      \(\s*+["'](?P<argument>[\w.:-]++)["'][ \t]*+,\s*+(?:default=)?(?!\w++\s*+[:=])
+    | (?<!\w)(?P<setter>[Ss]et[A-Z_]\w*+)\(\s*+(?!\w++\s*+[:=])
+    | (?<![\w.-])(?i:name|key)["']?[ \t]*+[:=][ \t]*+["']?(?P<entry>[\w.-]++)["']?[,\s]++
+      ["']?(?i:value)["']?[ \t]*+[:=][ \t]*+
     | (?<![\w.-])-{0,2}(?P<name>[^\W\d][\w.-]*+)["']?\]?[ \t]*+
       (?::[ \t]*+&?(?i:str|string|bytes|final)[ \t]*+(?==))?
       (?::=|=>|\+=|=(?!=)|:(?![:/]))[ \t]*+
@@ -62,6 +69,7 @@ _OPERAND = re.compile(
     r"""
       \(?[bfru]{0,2}(?P<quote>"{3}|'{3})(?P<block>(?s:.*?))(?P=quote)
     | \(?[bfru]{0,2}(?P<mark>["'`])(?P<quoted>(?:\\.|(?!(?P=mark))[^\\\n])*+)(?P=mark)
+    | [|>][+-]?[ \t]*+\r?\n(?P<indent>[ ]++)(?P<indented>[^\r\n]++(?:\r?\n(?P=indent)[^\r\n]*+)*+)
     | (?P<bare>(?:\$\{\w++\}|(?!&\w++=)[^\s"'`,;(){}\[\]<>])++)(?![(\[])
     """,
     re.VERBOSE,
@@ -70,7 +78,7 @@ _JOINER = re.compile(r"""[ \t]*+(?:\+|\|\||\.(?=[ \t]))\s*+|[ \t]++(?=["'])""")
 _VARIABLE = re.compile(r"\$\{([\w.]+)\}|\$([A-Za-z_]\w*)|\{([A-Za-z_]\w*)\}")
 
 # Every text with a shape or an assignment matches this, so the others need no closer look.
-_WORTH_READING = r"[:=]|</|--\pL|--[\d_]|#define|ENV[ \t]|AKIA|[0-9a-f]{32}"
+_WORTH_READING = r"[:=]|\w\(|</|--\pL|--[\d_]|#define|ENV[ \t]|AKIA|[0-9a-f]{32}"
 
 _SECRETS = "array<struct<kind string, start long, end long, name string, score double>>"
 
@@ -171,7 +179,7 @@ class _Assignment:
 
 def _scored_literals(text: str) -> Iterator[Secret]:
     """References only point back, so one pass from the end hands every score to its sources."""
-    for assignment in reversed(list(_assignments(text))):
+    for assignment in reversed(list(_assignments(text, 0, len(text), {}))):
         own = assignment.score()
         direct = own >= assignment.inherited[0]
         score, name = (own, assignment.name) if direct else assignment.inherited
@@ -181,24 +189,41 @@ def _scored_literals(text: str) -> Iterator[Secret]:
             yield Secret("literal" if direct else "propagated", start, end, name, score)
 
 
-def _assignments(text: str) -> Iterator[_Assignment]:
-    constants: dict[str, _Assignment] = {}
-    resume = 0
-    while target := _TARGET.search(text, resume):
+def _assignments(
+    text: str, start: int, end: int, constants: dict[str, _Assignment], nested: bool = False
+) -> Iterator[_Assignment]:
+    """The assignments in a range, each followed by those inside its literals."""
+    while target := _TARGET.search(text, start, end):
         assignment = _Assignment(target[target.lastgroup])
+        # A call binds no variable, and a bare word among its arguments is never a literal.
+        call = target.lastgroup in ("argument", "setter")
         if target[0].rstrip().endswith("+=") and assignment.name in constants:
             assignment.add_source(constants[assignment.name])
-        # Reading goes on inside a quoted value, which may hold assignments of its own.
-        resume = at = target.end()
-        while operand := _OPERAND.match(text, at):
-            resume = operand.end() if operand["bare"] else operand.start()
-            _read_operand(assignment, operand, constants)
-            if not (joiner := _JOINER.match(text, operand.end())):
-                break
-            at = joiner.end()
-        constants[assignment.name] = assignment
+        operands = list(_operands(text, target.end(), end))
+        for operand in operands:
+            if not (call and operand["bare"]) or operand["bare"] in constants:
+                _read_operand(assignment, operand, constants)
+        if not call:
+            constants[assignment.name] = assignment
         yield assignment
 
+        start = operands[-1].end() if operands else target.end()
+        # The last quote may have been an apostrophe, so the outer reading goes on inside it.
+        if operands and operands[-1].lastgroup in ("quoted", "block"):
+            start = operands.pop().start()
+        for operand in () if nested else operands:
+            if not operand["bare"]:
+                yield from _assignments(text, *operand.span(operand.lastgroup), constants, True)
+
+
+def _operands(text: str, start: int, end: int) -> Iterator[re.Match]:
+    """The parts of the concatenation that begins at ``start``."""
+    while operand := _OPERAND.match(text, start, end):
+        yield operand
+        if not (joiner := _JOINER.match(text, operand.end(), end)):
+            return
+        start = joiner.end()
+
 
 def _read_operand(into: _Assignment, operand: re.Match, constants: dict[str, _Assignment]) -> None:
     if operand["bare"] in constants:

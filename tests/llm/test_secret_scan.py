@@ -40,6 +40,21 @@ def found(text: str) -> list[tuple]:
         ('A=fr0nt\nexport DB_PWD="${A}-b4ck"', [("propagated", "fr0nt"), ("literal", "-b4ck")]),
         ("k = 'fr0nt'\nk += 'b4ck'\nauth = k", [("propagated", "fr0nt"), ("propagated", "b4ck")]),
         ("a = 'first111'\na = 'second22'\npwd = a", [("propagated", "second22")]),
+        ('link = "Host=db;Pwd=hunter22;" + more + "x"', [("literal", "hunter22")]),
+        ("define('DB_PASSWORD', 'h0rse!x');", [("literal", "h0rse!x")]),
+        ('found = os.getenv("DB_PWD", "hunter22")', [("literal", "hunter22")]),
+        ('source.setPassword("hunter22")', [("literal", "hunter22")]),
+        ("get('status', auth='hunter22')", [("literal", "hunter22")]),
+        ("user.set_login(pwd=hunter22)", [("literal", "hunter22")]),
+        ("user.set_login(pwd='hunter22')", [("literal", "hunter22")]),
+        ("a = 'fr0nt1'\nmap.put('a', 'other22')\nmap.put('pwd', a)", [("propagated", "fr0nt1")]),
+        ('props.put("password", input2); select("password", "user_name")', []),
+        ('<add key="ApiKey" value="k3y*k3y*"/>', [("literal", "k3y*k3y*")]),
+        ("- name: DB_PASSWORD\n  value: hunter22", [("literal", "hunter22")]),
+        ('{"name":"auth","value":"hunter22"}', [("literal", "hunter22")]),
+        ("- name: DB_HOST\n  value: db-01.local", []),
+        ("private_key: |\n  line 1\n  line 2\nport: 1", [("literal", "line 1\n  line 2")]),
+        ("app.ini: |-\n  user=me\n  pwd=hunter22\nport: 1", [("literal", "hunter22")]),
         ("pwd = a\na = 'later111'", []),
         ("pwd=${FROM_VAULT}\nauth = load(42)\npass: '<your password>'", []),
         ("public_key = 'abc123def'\nmax_tokens = 123456\nif pwd == other1:", []),
@@ -55,7 +70,13 @@ def test_a_propagated_literal_names_the_sensitive_target():
     assert (secret.name, secret.score) == ("apiKey", 1.0)
 
 
-@pytest.mark.parametrize("unit", ["a=", "a:", "a", 'a="', "a = a + a\n", "s += 'x1'\n", "<a>", "-"])
+@pytest.mark.parametrize(
+    "unit",
+    [
+        *("a=", "a:", "a", 'a="', "a = a + a\n", "s += 'x1'\n", "<a>", "-"),
+        *("a: |\n ", "key:", "setA(", "put('a', ", "a='b=1' + ", "set."),
+    ],
+)
 def test_hostile_texts_take_linear_time(unit):
     start = time.process_time()
     find_secrets("a = 'seed1'\n" + unit * 40_000)
@@ -70,6 +91,11 @@ def test_odd_rows_and_empty_tables(spark):
     assert scan_secrets(documents(spark, [])).isEmpty()
 
 
+def test_a_text_with_nothing_but_a_call_is_read(spark):
+    (row,) = scan_secrets(documents(spark, [(1, "setPwd('hunter22')")])).collect()
+    assert [(one.name, one.start, one.end) for one in row.secrets] == [("setPwd", 8, 16)]
+
+
 def test_redaction_masks_overlapping_secrets_once_and_keeps_other_columns(spark):
     rows = redact_secrets(documents(spark, [(1, f"é token={HEX} end"), (2, None)])).collect()
     assert [row.text for row in rows] == ["é token=[SECRET] end", ""]
