@@ -43,10 +43,13 @@ def run_command(
         command = choices.add_parser(name, help=summary.replace("%", "%%"))
         command.add_argument("source", help="folder of input tables")
         command.add_argument("--output", help="new folder for the whole result, as Parquet")
-    options = parser.parse_args(arguments)
-
-    result = commands[options.command](spark or build_session(), options.source)
-    if options.output:
-        result.write.parquet(options.output)
+        if "target" in inspect.signature(function).parameters:
+            command.add_argument("--target", help="folder for the files that outlast the run")
+    options = vars(parser.parse_args(arguments))
+
+    name, source, output = map(options.pop, ("command", "source", "output"))
+    result = commands[name](spark or build_session(), source, **options)
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=60)

@@ -3,6 +3,7 @@
 import pytest
 
 from opslake.llm.cli import COMMANDS, run_command
+from opslake.llm.token_files import read_token_files
 
 
 def test_the_help_lists_every_query(capsys):
@@ -17,3 +18,10 @@ def test_a_command_writes_its_whole_result(spark, data_dir, target):
     run_command(COMMANDS, ["secret_spans", str(folder), "--output", target], spark)
     documents = spark.read.parquet(str(folder / "documents.parquet"))
     assert spark.read.parquet(target).count() == documents.count()
+
+
+def test_token_files_go_to_the_target(spark, data_dir, target):
+    folder = data_dir / "sf0.001"
+    run_command(COMMANDS, ["token_files", str(folder), "--target", target], spark)
+    documents = spark.read.parquet(str(folder / "documents.parquet"))
+    assert read_token_files(spark, target).count() == documents.count()
