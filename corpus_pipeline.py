@@ -8,6 +8,8 @@ empty table passes through as one. ``sf_dir`` holds ``documents``, ``labels`` an
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from opslake.llm.line_dedup import remove_repeated_runs
 from opslake.llm.near_duplicates import drop_near_duplicates
 from opslake.llm.quality import score_quality
 from opslake.llm.queries import PIECE_MODEL, QUALITY_THRESHOLD, quality_model, read_table
+from opslake.llm.restarts import input_digest, stored_once
 from opslake.llm.sentence_pieces import encode_pieces
 from opslake.llm.vocabularies import tokenizer_file
 
@@ -72,12 +75,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The encoded documents that pass all stages."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """The encoded documents that pass all stages.
+
+    With a ``target``, what each filtering stage kept stays there, and a later run on the same input
+    files goes on after the last stage that finished. Take a new target after changing a stage.
+    """
     docs = read_table(spark, sf_dir, "documents")
+    if target:
+        others = (read_table(spark, sf_dir, name) for name in ("labels", "benchmark"))
+        target = f"{target}/inputs-{input_digest([docs, *others])}"
     *filters, (_, encode) = STAGES
-    for _, stage in filters:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in filters:
+        step = partial(stage, spark, docs, sf_dir)
+        docs = stored_once(spark, f"{target}/{name}", step) if target else stored(step())
     return encode(spark, docs, sf_dir)
 
 
