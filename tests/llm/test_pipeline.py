@@ -62,6 +62,30 @@ def test_an_empty_table_passes_all_stages(spark, folder):
     assert docs.isEmpty()
 
 
+def test_a_restart_skips_finished_stages_until_an_input_changes(spark, folder, target, monkeypatch):
+    started = []
+
+    def dropping(doc_id: int):
+        def stage(spark, docs, folder):
+            started.append(doc_id)
+            if started == [0, 1]:
+                raise RuntimeError("stopped by the test")
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"not_{n}", dropping(n)) for n in range(3)])
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        corpus_pipeline.run(spark, folder, target)
+    assert corpus_pipeline.run(spark, folder, target).count() == 57
+    assert started == [0, 1, 1, 2]
+
+    item = spark.sql("SELECT 2L AS item_id, 'one more' AS text")
+    item.write.mode("append").parquet(f"{folder}/benchmark.parquet")
+    corpus_pipeline.run(spark, folder, target)
+    assert started[4:] == [0, 1, 2]
+
+
 def test_the_sample_keeps_most_good_documents_and_no_bad_one(spark, sample):
     encoded = corpus_pipeline.run(spark, str(sample))
     kept = {row.doc_id for row in encoded.select("doc_id").collect()}
