@@ -13,7 +13,9 @@ from opslake.schema import (
     DISPATCH_REQUESTS,
     INCIDENTS,
     MIRROR,
+    ORDERS,
     STATUS_EDITS,
+    TECHNICIANS,
 )
 from opslake.semantic import METRIC_VIEWS
 from opslake.sources.rows import rows_to_table
@@ -116,6 +118,29 @@ def test_names_show_appends_and_dispatches(spark, deliver, lake, namespace):
         assert bag(read(name)) == bag(metric(Model.from_lake(lake, NOON)))
 
 
+def test_each_metric_view_moves_with_the_rows_that_land(spark, deliver, lake):
+    deliver(small_carrier.tables())
+    closure = ("INC-9004", "ACC-1004", "CHICAGO", "P4", "CLOSED")
+    later = {
+        INCIDENTS.log: [
+            incident(*closure, service_type="BROADBAND", **LATE),
+            incident("INC-L1", market="dallas", **LATE),
+            incident("INC-L2", service_type=None, **LATE),
+        ],
+        ORDERS.log: [small_carrier.order("ORD-5001", "ACTIVE", **LATE)],
+        TECHNICIANS.log: [small_carrier.technician("TECH-201", status="AVAILABLE", **LATE)],
+        BRIDGE: [assignment("INC-9005", "TECH-301", "PROPOSED")],
+    }
+    moved = jobs.current_metric_views(spark, deliver(later), lake.root, since=NOON, as_of=NOON)
+    assert {row.view_name: row[1:] for row in moved.collect()} == {
+        "open_incidents_by_market": (5, 4, 5, 6),
+        "incident_mttr": (4, 5, 5, 7),
+        "order_fulfillment_sla": (4, 5, 5, 5),
+        "technician_utilization": (7, 6, 8, 8),
+        "executive_summary": (1, 1, 5, 6),
+    }
+
+
 def test_the_metric_views_equal_the_reports_on_odd_tables(cluster, odd, lake):
     jobs.refresh_lake(cluster, odd, lake.root, namespace="certified")
     lake.replace(MIRROR, Lake(cluster, odd).read(MIRROR))
