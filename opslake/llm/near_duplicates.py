@@ -52,10 +52,9 @@ _CANDIDATES = "low_block long, high_block long, lefts array<long>, rights array<
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that come first in their :func:`group_near_duplicates`, unchanged.
 
-    Of rows that are equal in id and text, one stays.
+    Of rows that are equal in id and text one stays, and so does one of near copies under one id.
     """
-    groups = group_near_duplicates(docs, **options)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    firsts = group_near_duplicates(docs, **options).where("is_first")
     firsts = stored(firsts.groupBy(*DOCUMENT_KEY).count())
     # Dropping repeats sorts all texts, which is only worth it if there are any.
     rows = keyed_rows(docs)
@@ -73,7 +72,7 @@ def group_near_duplicates(
     miss_rate: float = 1e-6,
     tile_side: int = TILE_SIDE,
 ) -> DataFrame:
-    """``doc_id``, ``version``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
+    """``doc_id``, ``version``, ``n_shingles``, ``component_id`` and ``is_first`` for each row.
 
     Words are separated by ASCII white space, with A to Z in lower case. A text of fewer than
     ``shingle_words`` words is a single shingle. Two documents are linked if the Jaccard similarity
@@ -81,7 +80,8 @@ def group_near_duplicates(
     ``miss_rate`` bounds the chance that a pair just at the threshold is beyond the index's reach.
 
     A document without words, or with a null id, links with nothing and is its own component.
-    Every row gets a result, so repeated rows give repeated results.
+    Every row gets a result, so repeated rows give repeated results. One text of each component
+    ``is_first``: that with the least id and, among those, the least ``version``, which is a hash.
     """
     scheme = Scheme.for_similarity(similarity, miss_rate)
     rows = stored(_sign(docs, scheme, shingle_words))
@@ -102,12 +102,16 @@ def group_near_duplicates(
 
     root = F.coalesce("component", "node").alias("root")
     rooted = nodes.join(connected_components(links.union(families)), "node", "left")
-    rooted = stored(rooted.select("digest", "doc_id", root))
-    least = stored(rooted.groupBy("root").agg(F.min("doc_id").alias("least")))
+    rooted = stored(rooted.select("digest", *DOCUMENT_KEY, root))
+    place, named = F.struct(*DOCUMENT_KEY), F.col("doc_id").isNotNull()
+    least = stored(rooted.groupBy("root").agg(F.min(place).alias("least")))
     by_set = stored(lookup(rooted, least, ["root"]).select("digest", "least"))
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id"))
+    first = F.coalesce(F.when(named, F.col("least")), place)
     return lookup(rows, by_set, ["digest"]).select(
-        *DOCUMENT_KEY, "n_shingles", component.alias("component_id")
+        *DOCUMENT_KEY,
+        "n_shingles",
+        first.doc_id.alias("component_id"),
+        (first == place).alias("is_first"),
     )
 
 

@@ -101,8 +101,9 @@ def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group by 85% similarity of three-word shingles. Its first one is kept."""
     docs = read_table(spark, source, "documents")
-    groups = group_near_duplicates(docs, shingle_words=3, similarity=0.85).drop("version")
-    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    groups = group_near_duplicates(docs, shingle_words=3, similarity=0.85)
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
 
 def similar_embeddings(spark: SparkSession, source: str) -> DataFrame:

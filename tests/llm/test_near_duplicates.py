@@ -74,7 +74,8 @@ def test_copies_around_the_threshold_chains_and_a_common_passage(cluster, width,
     rows = list(enumerate(texts))
     options = dict(shingle_words=width, similarity=percent / 100, tile_side=16)
     groups = group_near_duplicates(documents(cluster, rows), **options)
-    assert bag(groups.drop("version")) == bag(brute_force(rows, width, percent))
+    expected = [(*row, row[0] == row[2]) for row in brute_force(rows, width, percent)]
+    assert bag(groups.drop("version")) == bag(expected)
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked_and_short_texts_are_one_shingle(spark):
@@ -94,6 +95,13 @@ def test_odd_rows_stay_but_for_repeats(spark):
     assert bag(drop_near_duplicates(docs)) == bag(list(set(expected)))
 
 
+def test_one_of_the_near_copies_under_one_id_stays(spark):
+    text, other = prose(1, 200), prose(2, 200)
+    rows = [(1, text), (1, text.upper()), (1, text + " more"), (1, other), (2, other)]
+    kept = drop_near_duplicates(documents(spark, rows)).collect()
+    assert sorted((row.doc_id, row.text == other) for row in kept) == [(1, False), (1, True)]
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
