@@ -14,7 +14,7 @@ from opslake.llm.embedding_dedup import group_similar_vectors
 from opslake.llm.line_dedup import remove_repeated_runs
 from opslake.llm.near_duplicates import group_near_duplicates
 from opslake.llm.quality import QualityModel, fit_quality, score_quality
-from opslake.llm.secret_scan import SHAPES, scan_secrets
+from opslake.llm.secret_scan import KINDS, SHAPES, scan_secrets
 from opslake.llm.sentence_pieces import encode_pieces
 from opslake.llm.token_counts import count_tokens
 from opslake.llm.token_files import read_token_files, write_token_files
@@ -41,9 +41,18 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the shapes."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the shapes.
+
+    A shape's span is its whole match, so that of an ``assign`` runs from keyword to end of value.
+    Spans are ordered by start and then as in ``KINDS``.
+    """
     shapes = [kind for kind, _, _ in SHAPES]
 
+    def whole_match(secret: Column) -> Column:
+        start = secret.match_start.alias("start")
+        rank = F.array_position(F.lit(list(KINDS)), secret.kind).alias("rank")
+        return F.struct(start, rank, secret.end.alias("end"), secret.kind.alias("kind"))
+
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
@@ -51,7 +60,8 @@ def secret_spans(spark: SparkSession, source: str) -> DataFrame:
         spans = F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
         return F.array_join(spans, ",")
 
-    return scan_secrets(read_table(spark, source, "documents")).select(
+    scanned = scan_secrets(read_table(spark, source, "documents"))
+    return scanned.withColumn("secrets", F.sort_array(F.transform("secrets", whole_match))).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in shapes),
         F.sha2(listed(of_kind(*shapes)), 256).alias("base_sha256"),

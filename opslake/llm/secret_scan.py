@@ -80,17 +80,23 @@ _VARIABLE = re.compile(r"\$\{([\w.]+)\}|\$([A-Za-z_]\w*)|\{([A-Za-z_]\w*)\}")
 # Every text with a shape or an assignment matches this, so the others need no closer look.
 _WORTH_READING = r"[:=]|\w\(|</|--\pL|--[\d_]|#define|ENV[ \t]|AKIA|[0-9a-f]{32}"
 
-_SECRETS = "array<struct<kind string, start long, end long, name string, score double>>"
+_SECRETS = (
+    "array<struct<kind string, start long, end long, name string, score double, match_start long>>"
+)
 
 
 class Secret(NamedTuple):
-    """Code points ``start`` to ``end`` (exclusive), and the name that they were assigned to."""
+    """Code points ``start`` to ``end`` (exclusive), and the name that they were assigned to.
+
+    The whole match begins at ``match_start``: the keyword of an ``assign``, otherwise ``start``.
+    """
 
     kind: str
     start: int
     end: int
     name: str | None
     score: float
+    match_start: int
 
 
 def scan_secrets(docs: DataFrame, *, min_score: float = 0.5) -> DataFrame:
@@ -129,7 +135,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", *, min_score: float
 def find_secrets(text: str, min_score: float = 0.5) -> list[Secret]:
     """The secrets of one text."""
     found = [
-        Secret(kind, *match.span(pattern.groups), None, 1.0)
+        Secret(kind, *match.span(pattern.groups), None, 1.0, match.start())
         for kind, pattern, least in SHAPES
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= least
@@ -186,7 +192,7 @@ def _scored_literals(text: str) -> Iterator[Secret]:
         for source in assignment.sources:
             source.inherited = max(source.inherited, (score, name))
         for start, end in assignment.literals:
-            yield Secret("literal" if direct else "propagated", start, end, name, score)
+            yield Secret("literal" if direct else "propagated", start, end, name, score, start)
 
 
 def _assignments(

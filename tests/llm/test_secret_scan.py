@@ -102,13 +102,31 @@ def test_redaction_masks_overlapping_secrets_once_and_keeps_other_columns(spark)
     assert all(rows[0][name] == name for name in CLASHING)
 
 
+def test_the_query_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    # Made up for the test: a text, its counts, its shapes and the spans that the lexer adds.
+    cases = [
+        (f'📶 TOKEN = "{HEX}"', (1, 0, 1), "assign:2:43,hex:11:43", ""),
+        ("my_api_key: AKIA0123456789AB", (1, 1, 0), "assign:3:28,access:12:28", ""),
+        ("secret=abcdefgh passwd':'12345678'", (2, 0, 0), "assign:0:15,assign:16:33", ""),
+        ('pwd = "token=abcdefgh"', (1, 0, 0), "assign:7:21", ",literal:7:21"),
+        ("token=abcdefg", (0, 0, 0), "", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    docs = documents(spark, enumerate(text for text, *_ in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(map(tuple, queries.secret_spans(spark, str(tmp_path)).collect())) == [
+        (doc_id, *counts, hashlib.sha256(base.encode()).hexdigest(), base + added)
+        for doc_id, (_, counts, base, added) in enumerate(cases)
+    ]
+
+
 def test_the_query_keeps_all_shapes_of_the_sample(spark, sample):
     assign = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     shapes = dict(assign=(assign, 2, 8), access=("AKIA[A-Z0-9]+", 0, 16), hex=("[0-9a-f]+", 0, 32))
     results = {row.doc_id: row for row in queries.secret_spans(spark, str(sample)).collect()}
     for doc_id, text in sample_rows(sample, "documents", "doc_id", "text"):
         spans = [
-            (match.start(group), f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), f"{kind}:{match.start()}:{match.end()}")
             for kind, (pattern, group, least) in shapes.items()
             for match in re.finditer(pattern, text)
             if len(match[group]) >= least
